@@ -1,0 +1,32 @@
+"""Text rules shared by the catalog and the code views, as column expressions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Characters HTML-escaped in code views, in the order they are replaced
+# ('&' first so that inserted entities are not escaped again).
+HTML_ESCAPES = [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#x27;")]
+
+
+def html_escape(text: Column) -> Column:
+    out = text
+    for raw, entity in HTML_ESCAPES:
+        out = F.replace(out, F.lit(raw), F.lit(entity))
+    return out
+
+
+def regex_quote(text: Column) -> Column:
+    """A Java regular expression matching ``text`` literally."""
+    return F.concat(F.lit("\\Q"), F.replace(text, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+
+
+def replacement_quote(text: Column) -> Column:
+    """``text`` as a literal replacement string for ``regexp_replace``."""
+    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("$"), F.lit("\\$"))
+
+
+def collapse_whitespace(text: Column) -> Column:
+    """Every run of white space as one space, ends trimmed."""
+    return F.trim(F.regexp_replace(text, r"\s+", " "))
