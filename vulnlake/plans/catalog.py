@@ -106,7 +106,7 @@ class CatalogRun:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        parsed = parse_entries(self.extracted.select("release_id", "xml"))
+        parsed = parse_entries(self.extracted.select("release_id", "xml", "error"))
         if self.materialize:
             parsed = parsed.checkpoint(eager=True)
         return parsed
@@ -124,12 +124,9 @@ class CatalogRun:
                 .agg(F.count(F.lit(1)).alias("n"),
                      F.count_distinct("weakness_id").alias("n_keys"),
                      F.count(F.when(F.col("weakness_id") == "", 1)).alias("n_blank")))
-        ext = self.extracted.select("release_id", F.col("error").alias("ext_error"))
-        r = (self.meta.join(ext, "release_id", "left").join(status, "release_id", "left")
-             .join(keys, "release_id", "left"))
+        r = self.meta.join(status, "release_id", "left").join(keys, "release_id", "left")
         bad_key = (F.col("n_blank") > 0) | (F.col("n_keys") < F.col("n"))
-        error = F.coalesce(F.col("ext_error"), F.col("parse_error"),
-                           F.when(bad_key, F.lit("bad_key")))
+        error = F.coalesce(F.col("parse_error"), F.when(bad_key, F.lit("bad_key")))
         r = r.withColumn("_error", error)
         earlier = _release_order().rowsBetween(Window.unboundedPreceding, -1)
         last_good = F.last(F.when(F.col("_error").isNull(), F.col("version_id")), ignorenulls=True).over(earlier)
@@ -139,11 +136,16 @@ class CatalogRun:
         r = r.withColumn("outcome", outcome)
         running = _release_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         seq = F.sum(F.when(F.col("outcome") == "completed", 1).otherwise(0)).over(running)
-        return r.select(
+        out = r.select(
             *RELEASE_META, "version_id", "outcome",
             F.when(F.col("outcome") == "failed", F.col("_error")).alias("error"),
             F.when(F.col("outcome") == "completed", F.col("n").cast("bigint")).alias("entries"),
             F.when(F.col("outcome") == "completed", seq.cast("int")).alias("seq"))
+        if self.materialize:
+            # One small row per release; every later branch reads it instead
+            # of re-running the per-source windows.
+            out = out.checkpoint(eager=True)
+        return out
 
     @cached_property
     def completed(self) -> DataFrame:

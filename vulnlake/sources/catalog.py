@@ -214,8 +214,12 @@ def _parse_batches(batches: Iterator[pa.RecordBatch], max_rows: int = 512) -> It
 
     for batch in batches:
         rows = []
-        for rid, xml in zip(batch.column("release_id").to_pylist(), batch.column("xml").to_pylist()):
-            for row in parse_document(rid, xml):
+        errors = (batch.column("error").to_pylist() if "error" in batch.schema.names
+                  else [None] * batch.num_rows)
+        for rid, xml, err in zip(batch.column("release_id").to_pylist(), batch.column("xml").to_pylist(),
+                                 errors):
+            parsed = parse_document(rid, xml) if err is None else [(rid, 0) + (None,) * 8 + (err,)]
+            for row in parsed:
                 rows.append(row)
                 if len(rows) >= max_rows:
                     yield flush(rows)
@@ -225,7 +229,8 @@ def _parse_batches(batches: Iterator[pa.RecordBatch], max_rows: int = 512) -> It
 
 
 def parse_entries(documents: DataFrame) -> DataFrame:
-    """Parse ``(release_id, xml)`` documents into entry rows plus one status
-    row per document (``entry_pos`` 0)."""
-    return (documents.filter(F.col("xml").isNotNull()).select("release_id", "xml")
-            .mapInArrow(_parse_batches, ENTRY_DDL))
+    """Parse ``(release_id, xml[, error])`` documents into entry rows plus
+    one status row per document (``entry_pos`` 0). A document that already
+    carries an extraction ``error`` keeps it as its status."""
+    cols = ["release_id", "xml"] + (["error"] if "error" in documents.columns else [])
+    return documents.select(*cols).mapInArrow(_parse_batches, ENTRY_DDL)
