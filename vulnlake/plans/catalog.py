@@ -89,10 +89,17 @@ class CatalogRun:
     plans the parse once.
     """
 
-    def __init__(self, releases: DataFrame, force: str = "false", materialize: bool = False):
+    def __init__(self, releases: DataFrame, force: str = "false", materialize: bool = False,
+                 history: DataFrame | None = None, base: DataFrame | None = None):
+        """``history`` holds the status rows (see :attr:`status`) of releases
+        handled by earlier runs and ``base`` the stored bronze rows with the
+        ``seq`` of the last release applied to them; both are empty for a
+        full run. Outcomes and sequence numbers then continue the history."""
         self.releases = releases
         self.force = parse_flag(force)
         self.materialize = materialize
+        self.history = history
+        self.base = base
 
     # ------------------------------------------------------------ releases
     @cached_property
@@ -116,31 +123,41 @@ class CatalogRun:
         return self.parsed.filter(F.col("entry_pos") > 0).drop("parse_error")
 
     @cached_property
-    def outcomes(self) -> DataFrame:
-        """One row per release: version, outcome, error, entries and, for
-        completed releases, their 1-based position ``seq`` in the source."""
-        status = self.parsed.filter(F.col("entry_pos") == 0).select("release_id", "parse_error")
+    def status(self) -> DataFrame:
+        """Per release: metadata, version, the first failure found inside the
+        archive (NULL when it parses cleanly) and the entry count."""
+        parse_status = self.parsed.filter(F.col("entry_pos") == 0).select("release_id", "parse_error")
         keys = (self.entries.groupBy("release_id")
                 .agg(F.count(F.lit(1)).alias("n"),
                      F.count_distinct("weakness_id").alias("n_keys"),
                      F.count(F.when(F.col("weakness_id") == "", 1)).alias("n_blank")))
-        r = self.meta.join(status, "release_id", "left").join(keys, "release_id", "left")
+        r = self.meta.join(parse_status, "release_id", "left").join(keys, "release_id", "left")
         bad_key = (F.col("n_blank") > 0) | (F.col("n_keys") < F.col("n"))
         error = F.coalesce(F.col("parse_error"), F.when(bad_key, F.lit("bad_key")))
-        r = r.withColumn("_error", error)
+        return r.select(*RELEASE_META, "version_id", error.alias("problem"),
+                        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """One row per release: version, outcome, error, entries and, for
+        completed releases, their 1-based position ``seq`` in the source."""
+        r = self.status if self.history is None else self.status.unionByName(
+            self.history.select(*self.status.columns))
         earlier = _release_order().rowsBetween(Window.unboundedPreceding, -1)
-        last_good = F.last(F.when(F.col("_error").isNull(), F.col("version_id")), ignorenulls=True).over(earlier)
+        last_good = F.last(F.when(F.col("problem").isNull(), F.col("version_id")), ignorenulls=True).over(earlier)
         skipped = F.lit(False) if self.force else F.coalesce(F.col("version_id") == last_good, F.lit(False))
-        outcome = (F.when(skipped, F.lit("skipped")).when(F.col("_error").isNotNull(), F.lit("failed"))
+        outcome = (F.when(skipped, F.lit("skipped")).when(F.col("problem").isNotNull(), F.lit("failed"))
                    .otherwise(F.lit("completed")))
         r = r.withColumn("outcome", outcome)
         running = _release_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         seq = F.sum(F.when(F.col("outcome") == "completed", 1).otherwise(0)).over(running)
         out = r.select(
             *RELEASE_META, "version_id", "outcome",
-            F.when(F.col("outcome") == "failed", F.col("_error")).alias("error"),
-            F.when(F.col("outcome") == "completed", F.col("n").cast("bigint")).alias("entries"),
+            F.when(F.col("outcome") == "failed", F.col("problem")).alias("error"),
+            F.when(F.col("outcome") == "completed", F.col("n")).alias("entries"),
             F.when(F.col("outcome") == "completed", seq.cast("int")).alias("seq"))
+        if self.history is not None:
+            out = out.join(self.releases.select("release_id"), "release_id", "left_semi")
         if self.materialize:
             # One small row per release; every later branch reads it instead
             # of re-running the per-source windows.
@@ -154,16 +171,25 @@ class CatalogRun:
 
     @cached_property
     def last_seq(self) -> DataFrame:
-        return self.completed.groupBy("source_id").agg(F.max("seq").alias("_last_seq"))
+        seqs = self.completed.select("source_id", "seq")
+        if self.base is not None:
+            seqs = seqs.unionByName(self.base.select("source_id", F.col("seq").cast("int")))
+        return seqs.groupBy("source_id").agg(F.max("seq").alias("_last_seq"))
 
     # --------------------------------------------------------------- bronze
     @cached_property
     def states(self) -> DataFrame:
         """Stored bronze row of every key after every completed release."""
+        payload = CONTENT + ["content_history_last_modified", "version_id", "landed_at"]
         rows = self.entries.join(
             self.completed.select("release_id", "source_id", "seq", "version_id", "landed_at"),
-            "release_id", "inner")
-        payload = CONTENT + ["content_history_last_modified", "version_id", "landed_at", "release_id"]
+            "release_id", "inner").select("source_id", "weakness_id", "seq", *payload)
+        if self.base is not None:
+            stored = self.base.select("source_id", "weakness_id", F.col("seq").cast("int"), *CONTENT,
+                                      "content_history_last_modified",
+                                      F.col("source_version_id").alias("version_id"),
+                                      F.col("ingested_at_utc").alias("landed_at"))
+            rows = rows.unionByName(stored)
         return replay_marker_merge(rows, ["source_id"], ["weakness_id"], "seq",
                                    "content_history_last_modified", payload)
 
@@ -173,6 +199,8 @@ class CatalogRun:
 
     @cached_property
     def bronze(self) -> DataFrame:
+        """Bronze after the run, all sources. A source whose last applied
+        release has no entry row left is empty."""
         final = self.states.join(self.last_seq, "source_id", "inner").filter(
             F.col("seq") == F.col("_last_seq"))
         return final.select(
