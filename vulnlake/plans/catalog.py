@@ -526,3 +526,18 @@ def search_text_quality_query(spark, base_dir):
 def silver_validation_query(spark, base_dir):
     run = _run(spark, base_dir, materialize=True)
     return silver_validation(run.bronze, run.silver)
+
+
+# Columns dropped from the catalog tables' earlier layout; a table still
+# holding one is reset before the write.
+RETIRED_COLUMNS = ["is_deprecated", "content_history_last_modified", "source_version_id",
+                   "ingested_at_utc"]
+
+
+def snapshot_table_write_query(spark, base_dir, target_table: str = "weakness_catalog",
+                               silver_table: str = ""):
+    from vulnlake.session import scratch_path
+    from vulnlake.sinks import write_catalog_tables
+    run = _run(spark, base_dir, materialize=True)
+    return write_catalog_tables(spark, run.bronze, run.silver, scratch_path(spark, "tables"),
+                                target_table, silver_table, retired=[])

@@ -66,3 +66,14 @@ def catalog_stream_sync_query(spark: SparkSession, base_dir: str) -> DataFrame:
     catalog_stream.catalog_sync_stream(spark, schema=releases.schema, out_dir=out, checkpoint=ck,
                                        **_source(base_dir, "catalog_releases"))
     return catalog_stream.read_outcomes(spark, out)
+
+
+def code_analysis_stream_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    from vulnlake.plans.catalog import CatalogRun
+    from vulnlake.streaming.analysis import analysis_stream, read_analysis
+    out, ck = _dirs(spark, "analysis-stream")
+    requests = read_table(spark, base_dir, "intake_requests")
+    silver = CatalogRun(read_table(spark, base_dir, "catalog_releases"), materialize=True).silver
+    analysis_stream(spark, silver=silver, schema=requests.schema, out_dir=out, checkpoint=ck,
+                    **_source(base_dir, "intake_requests"))
+    return read_analysis(spark, out)
