@@ -56,8 +56,9 @@ def score_snippets(snippets: DataFrame, model=None) -> DataFrame:
                     rows.append((rid, label, prob, conf, [float(v) for v in logits], len(tokens), None))
                 except Exception as exc:  # one bad snippet must not fail the batch
                     rows.append((rid, None, None, None, None, None, type(exc).__name__))
-            yield pd.DataFrame(rows, columns=["request_id", "label", "prob_vulnerable", "confidence",
-                                              "logits", "token_count", "error"])
+            if rows:
+                yield pd.DataFrame(rows, columns=["request_id", "label", "prob_vulnerable", "confidence",
+                                                  "logits", "token_count", "error"])
 
     return snippets.select("request_id", "code").mapInPandas(run, SCORE_DDL)
 
@@ -81,9 +82,13 @@ def _token_scores(model, tokens: list[str], methods: list[str], steps: int,
     if ATTENTION in methods:
         try:
             _, att = model.forward(x)
-            out[ATTENTION] = np.asarray(att).mean(axis=1).mean(axis=0)
         except (AttributeError, NotImplementedError, TypeError):
+            att = None
+        att = None if att is None else np.asarray(att, dtype=float)
+        if att is None or att.ndim != 3 or att.shape[-1] != n:
             out[ATTENTION] = np.full(n, 1.0 / n)
+        else:
+            out[ATTENTION] = att.mean(axis=1).mean(axis=0)
     return out
 
 
@@ -113,7 +118,8 @@ def attribute(snippets: DataFrame, model=None, methods: list[str] | None = None,
                     cols["pos"].extend(range(len(tokens)))
                     cols["token"].extend(tokens)
                     cols["score"].extend(float(v) for v in values)
-            yield pd.DataFrame(cols)
+            if cols["request_id"]:
+                yield pd.DataFrame(cols)
 
     return snippets.select("request_id", "code").mapInPandas(run, ATTRIBUTION_DDL)
 
