@@ -84,8 +84,10 @@ class StandInClassifier:
 
     # ---------------------------------------------------------- model
     def _gates(self, x: np.ndarray) -> np.ndarray:
-        """Attention of the first position over tokens: [layers, heads, n]."""
-        s = np.einsum("lhd,nd->lhn", self._weights()["gate"], x) / np.sqrt(self.dim)
+        """Attention of the first position over tokens: [..., layers, heads, n]."""
+        g = self._weights()["gate"]
+        s = np.swapaxes(x @ g.reshape(-1, self.dim).T, -1, -2) / np.sqrt(self.dim)   # [..., L*H, n]
+        s = s.reshape(s.shape[:-2] + g.shape[:2] + s.shape[-1:])
         s = s - s.max(axis=-1, keepdims=True)
         e = np.exp(s)
         return e / e.sum(axis=-1, keepdims=True)
@@ -98,28 +100,29 @@ class StandInClassifier:
         return w["head"] @ pooled, a
 
     def loss_gradient(self, x: np.ndarray) -> np.ndarray:
-        """Analytic d/dx of -log(p1 + 1e-8)."""
+        """Analytic d/dx of -log(p1 + 1e-8) for ``x`` of shape [n, d] or a
+        stack [s, n, d] of inputs (one gradient per stacked input)."""
         w = self._weights()
-        a = self._gates(x)                                   # [L, H, n]
-        weights = a.mean(axis=(0, 1))
-        m = weights @ x                                      # [d]
-        pooled = np.tanh(m @ w["value"])
-        logits = w["head"] @ pooled
-        p = np.exp(logits - logits.max())
-        p = p / p.sum()
-        dl_dlogits = -(p[1] / (p[1] + 1e-8)) * (np.eye(2)[1] - p)
-        dl_dpooled = w["head"].T @ dl_dlogits
-        dl_dm = w["value"] @ (dl_dpooled * (1 - pooled ** 2))    # [d]
-        # m = sum_i weights_i x_i ; weights = mean over (l, h) of softmax(g_lh . x / sqrt(d))
-        grad = np.outer(weights, dl_dm)                     # direct term
-        xm = x @ dl_dm                                      # [n]
-        g = w["gate"] / np.sqrt(self.dim)                   # [L, H, d]
-        n_lh = a.shape[0] * a.shape[1]
-        for l in range(a.shape[0]):
-            for h in range(a.shape[1]):
-                al = a[l, h]
-                c = al * (xm - al @ xm) / n_lh              # d(sum_i w_i x_i . dl_dm)/d score_i
-                grad += np.outer(c, g[l, h])
+        a = self._gates(x)                                   # [..., L, H, n]
+        lh = a.shape[-3] * a.shape[-2]
+        weights = a.mean(axis=(-3, -2))                      # [..., n]
+        m = np.einsum("...n,...nd->...d", weights, x)        # [..., d]
+        pooled = np.tanh(m @ w["value"])                     # [..., d]
+        logits = pooled @ w["head"].T                        # [..., 2]
+        p = np.exp(logits - logits.max(axis=-1, keepdims=True))
+        p = p / p.sum(axis=-1, keepdims=True)
+        onehot = np.array([0.0, 1.0])
+        dl_dlogits = -(p[..., 1:2] / (p[..., 1:2] + 1e-8)) * (onehot - p)
+        dl_dpooled = dl_dlogits @ w["head"]                  # [..., d]
+        dl_dm = (dl_dpooled * (1 - pooled ** 2)) @ w["value"].T
+        # m = sum_i weights_i x_i with weights the mean over (layer, head) of
+        # softmax(gate . x_i / sqrt(d)): a direct term plus one through the gates.
+        grad = weights[..., :, None] * dl_dm[..., None, :]
+        xm = np.einsum("...nd,...d->...n", x, dl_dm)         # [..., n]
+        centred = xm[..., None, None, :] - np.einsum("...lhn,...n->...lh", a, xm)[..., None]
+        c = (a * centred / lh).reshape(a.shape[:-3] + (lh, a.shape[-1]))   # [..., L*H, n]
+        gates = w["gate"].reshape(lh, self.dim) / np.sqrt(self.dim)
+        grad = grad + np.swapaxes(c, -1, -2) @ gates
         return grad
 
 

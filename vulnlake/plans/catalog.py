@@ -17,8 +17,9 @@ windows instead of a driver loop:
 
 The expensive steps (unzip and XML parse) run once per release in Python
 tasks and, in :class:`CatalogRun` with ``materialize=True``, are written
-once to the shared checkpoint folder so that every later branch reads the
-parsed rows instead of parsing again.
+once as Parquet to the shared checkpoint folder (as are the per-release
+outcomes and the silver snapshot), so every later branch reads them
+instead of parsing or replaying again.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from vulnlake.functions.catalog import (clean_title, is_deprecated, parse_flag, search_text,
                                         version_id)
 from vulnlake.functions.timefn import DEFAULT_AS_OF, DEFAULT_DAYS, DEFAULT_TZ, as_of_literal, days_before, wall_clock
+from vulnlake.session import materialize
 from vulnlake.operators.snapshot import dropped_keys, replay_marker_merge, view_change_feed
 from vulnlake.sources.catalog import extract_release_xml, parse_entries
 from vulnlake.sources.tables import read_table
@@ -115,7 +117,7 @@ class CatalogRun:
     def parsed(self) -> DataFrame:
         parsed = parse_entries(self.extracted.select("release_id", "xml", "error"))
         if self.materialize:
-            parsed = parsed.checkpoint(eager=True)
+            parsed = materialize(parsed, "catalog-parsed")
         return parsed
 
     @cached_property
@@ -161,7 +163,7 @@ class CatalogRun:
         if self.materialize:
             # One small row per release; every later branch reads it instead
             # of re-running the per-source windows.
-            out = out.checkpoint(eager=True)
+            out = materialize(out, "catalog-outcomes")
         return out
 
     @cached_property
@@ -221,7 +223,8 @@ class CatalogRun:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return silver_from_bronze(self.bronze)
+        silver = silver_from_bronze(self.bronze)
+        return materialize(silver, "catalog-silver") if self.materialize else silver
 
     @cached_property
     def silver_feed(self) -> DataFrame:

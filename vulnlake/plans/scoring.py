@@ -23,7 +23,8 @@ from vulnlake.models.classifier import StandInClassifier, softmax
 from vulnlake.models.generator import ExtractiveGenerator
 from vulnlake.plans.attribution import ATTENTION, IG, SALIENCY, importance_bands, token_importance
 from vulnlake.plans.catalog import CatalogRun
-from vulnlake.plans.search import context_assembly, vector_search
+from vulnlake.plans.search import assemble_context, vector_search
+from vulnlake.session import materialize
 from vulnlake.sources.intake import validate_submissions
 from vulnlake.sources.tables import read_table
 
@@ -32,6 +33,14 @@ SCORE_DDL = ("request_id bigint, label string, prob_vulnerable double, confidenc
 ATTRIBUTION_DDL = "request_id bigint, method string, pos int, token string, score double"
 
 
+def spread(snippets: DataFrame) -> DataFrame:
+    """Round-robin the snippets over the shuffle partitions before a model
+    stage: model time per row dwarfs the cost of moving the code text, and
+    a few large input files would otherwise leave most cores idle."""
+    n = int(snippets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return snippets.select("request_id", "code").repartition(n)
+
+
 def _labelled(logits: np.ndarray) -> tuple[str, float, float]:
     p = softmax(logits)
     label = "VULNERABLE" if len(p) > 1 and int(np.argmax(p)) == 1 else "SAFE"
@@ -60,7 +69,7 @@ def score_snippets(snippets: DataFrame, model=None) -> DataFrame:
                 yield pd.DataFrame(rows, columns=["request_id", "label", "prob_vulnerable", "confidence",
                                                   "logits", "token_count", "error"])
 
-    return snippets.select("request_id", "code").mapInPandas(run, SCORE_DDL)
+    return spread(snippets).mapInPandas(run, SCORE_DDL)
 
 
 def _token_scores(model, tokens: list[str], methods: list[str], steps: int,
@@ -75,10 +84,13 @@ def _token_scores(model, tokens: list[str], methods: list[str], steps: int,
             out[SALIENCY] = np.ones(n)
     if IG in methods:
         b = model.baseline(baseline, n)
-        total = np.zeros_like(x)
-        for k in range(steps):
-            total += model.loss_gradient(b + (k / steps) * (x - b))
-        out[IG] = np.linalg.norm(total / steps * (x - b), axis=1)
+        alphas = np.arange(steps, dtype=float)[:, None, None] / steps
+        try:
+            # All steps in one call when the adapter accepts a stack of inputs.
+            grads = np.asarray(model.loss_gradient(b + alphas * (x - b))).mean(axis=0)
+        except (ValueError, TypeError):
+            grads = sum(model.loss_gradient(b + (k / steps) * (x - b)) for k in range(steps)) / steps
+        out[IG] = np.linalg.norm(grads * (x - b), axis=1)
     if ATTENTION in methods:
         try:
             _, att = model.forward(x)
@@ -121,7 +133,7 @@ def attribute(snippets: DataFrame, model=None, methods: list[str] | None = None,
             if cols["request_id"]:
                 yield pd.DataFrame(cols)
 
-    return snippets.select("request_id", "code").mapInPandas(run, ATTRIBUTION_DDL)
+    return spread(snippets).mapInPandas(run, ATTRIBUTION_DDL)
 
 
 def accepted_snippets(requests: DataFrame) -> DataFrame:
@@ -187,9 +199,10 @@ def generate_explanations(prompts: DataFrame, generator=None, max_tokens: int =
 
 class CodeAnalysis:
     """The analysis job over accepted submissions. Stages are lazy
-    DataFrames; with ``materialize`` the two model stages are checkpointed
-    once to the shared checkpoint folder, so the later branches (tokens,
-    search, prompts) never run the model again."""
+    DataFrames; with ``materialize`` the model outputs, token importance
+    and search hits are written once to the shared checkpoint folder, so
+    the later branches (prompts, report) never run the model or the search
+    again."""
 
     def __init__(self, snippets: DataFrame, silver: DataFrame, model=None, generator=None, k: int = 10,
                  materialize: bool = False):
@@ -200,20 +213,20 @@ class CodeAnalysis:
         self.k = k
         self.materialize = materialize
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.materialize else df
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name) if self.materialize else df
 
     @cached_property
     def scores(self) -> DataFrame:
-        return self._keep(score_snippets(self.snippets, self.model))
+        return self._keep(score_snippets(self.snippets, self.model), "analysis-scores")
 
     @cached_property
     def attributions(self) -> DataFrame:
-        return self._keep(attribute(self.snippets, self.model))
+        return self._keep(attribute(self.snippets, self.model), "analysis-attributions")
 
     @cached_property
     def tokens(self) -> DataFrame:
-        return token_importance(self.attributions)
+        return self._keep(token_importance(self.attributions), "analysis-tokens")
 
     @cached_property
     def important(self) -> DataFrame:
@@ -226,11 +239,12 @@ class CodeAnalysis:
 
     @cached_property
     def related(self) -> DataFrame:
-        return vector_search(self.questions.select("query_id", "query_text"), self.silver, self.k)
+        return self._keep(vector_search(self.questions.select("query_id", "query_text"), self.silver, self.k),
+                          "analysis-related")
 
     @cached_property
     def prompts(self) -> DataFrame:
-        contexts = context_assembly(self.questions.select("query_id", "query_text"), self.silver, self.k)
+        contexts = assemble_context(self.related, self.silver, self.questions.select("query_id"))
         return build_prompts(self.questions, contexts, self.snippets)
 
     def report(self) -> DataFrame:

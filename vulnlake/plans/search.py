@@ -100,26 +100,31 @@ def routed_search(queries: DataFrame, silver: DataFrame, id_k: int = 5, k: int =
     return ids.unionByName(hybrid)
 
 
-def context_assembly(queries: DataFrame, silver: DataFrame, k: int = 10) -> DataFrame:
-    """Per searchable query, the context block handed to the explainer:
+def assemble_context(hits: DataFrame, silver: DataFrame, query_ids: DataFrame) -> DataFrame:
+    """Context block per query of ``query_ids`` from its ranked ``hits``:
     heading, then each hit in rank order as a numbered document listing
-    its non-blank fields."""
-    hits = vector_search(queries, silver, k).select("query_id", "rank", *KEYS)
-    rows = hits.join(silver, KEYS, "inner")
+    its non-blank fields (a query without hits gets the heading only)."""
+    rows = hits.select("query_id", "rank", *KEYS).join(silver, KEYS, "inner")
     lines = [F.when(~F.coalesce(F.col(c), F.lit("")).rlike(r"^\s*$"),
                     F.concat(F.lit(f"- {label(c)}: "), F.col(c), F.lit("\n"))) for c in CONTEXT_COLUMNS]
     doc = F.concat(F.lit("**Document "), F.col("rank").cast("string"), F.lit(":**\n"),
                    F.concat_ws("", *lines), F.lit("\n"))
     per_query = (rows.select("query_id", F.struct("rank", doc.alias("doc")).alias("d"))
                  .groupBy("query_id").agg(F.array_sort(F.collect_list("d")).alias("docs")))
-    searchable = query_terms(queries).select("query_id").distinct()
-    out = searchable.join(per_query, "query_id", "left")
+    out = query_ids.select("query_id").join(per_query, "query_id", "left")
     docs = F.coalesce(F.col("docs"), F.array())
     return out.select("query_id", F.size(docs).cast("int").alias("hits"),
                       F.concat(F.lit(CONTEXT_HEADING + "\n\n"),
                                F.array_join(F.transform(docs, lambda d: d["doc"]), "")).alias("context"))
 
 
+def context_assembly(queries: DataFrame, silver: DataFrame, k: int = 10) -> DataFrame:
+    """Per searchable query, the context block handed to the explainer,
+    built from its exact top-``k`` vector search hits."""
+    searchable = query_terms(queries).select("query_id").distinct()
+    return assemble_context(vector_search(queries, silver, k), silver, searchable)
+
+
 def index_incremental_sync(run: CatalogRun) -> DataFrame:
     """Per completed release: keys removed from and embedded into the index,
     and the source's index size afterwards."""

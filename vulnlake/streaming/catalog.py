@@ -16,13 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vulnlake.plans import catalog as C
+from vulnlake.session import materialize
 from vulnlake.streaming.runner import read_batches, read_stream, run_until_caught_up, write_batch
 
 
-def _empty_like(spark: SparkSession, df: DataFrame) -> StructType:
-    return df.schema
-
-
 def catalog_sync_stream(spark: SparkSession, source: str, schema: StructType, out_dir: str,
                         checkpoint: str, force: str = "false",
                         max_files_per_trigger: int | None = None, file_glob: str | None = None) -> None:
@@ -43,7 +40,7 @@ def catalog_sync_stream(spark: SparkSession, source: str, schema: StructType, ou
                            base=base)
         write_batch(run.status, f"{out_dir}/status", batch_id)
         write_batch(C.catalog_sync_outcomes(run), f"{out_dir}/outcomes", batch_id)
-        bronze = run.bronze.join(run.last_seq, "source_id").checkpoint()
+        bronze = materialize(run.bronze.join(run.last_seq, "source_id"), "stream-bronze")
         write_batch(bronze, f"{out_dir}/bronze", batch_id)
         write_batch(C.silver_from_bronze(bronze), f"{out_dir}/silver", batch_id)
         write_batch(C.silver_change_feed(run), f"{out_dir}/silver_feed", batch_id)
