@@ -107,3 +107,23 @@ def test_replay_equals_sequential_merges(spark, where, force):
     got_f = sorted(tuple(r) for r in C.silver_change_feed(run).select(
         "source_id", "weakness_id", "change_type", "commit_release_id", "commit_seq", "title").collect())
     assert got_f == sorted(feed)
+
+
+def test_sync_job_tables_and_rerun(spark, sf01, tmp_path):
+    from vulnlake.plans.catalog_job import read_table_version, run_catalog_sync
+    releases = spark.read.parquet(f"{sf01}/catalog_releases.parquet")
+    wh = str(tmp_path / "lake")
+    first = run_catalog_sync(spark, releases, wh).collect()
+    run = C.CatalogRun(releases)
+    assert sorted(first) == sorted(C.catalog_sync_outcomes(run).collect())
+    snapshot = {t: sorted(read_table_version(spark, wh, t).collect()) for t in
+                ["status", "outcomes", "bronze", "silver", "silver_feed", "alerts", "state"]}
+    assert snapshot["bronze"] == sorted(run.bronze.collect())
+    assert snapshot["silver"] == sorted(run.silver.collect())
+    assert snapshot["state"] == sorted(C.sync_state_log(run).collect())
+    raw = spark.read.parquet(f"{wh}/raw")
+    assert raw.count() == C.raw_release_landing(run).count()
+    # A second run on the same input changes nothing.
+    assert run_catalog_sync(spark, releases, wh).count() == 0
+    again = {t: sorted(read_table_version(spark, wh, t).collect()) for t in snapshot}
+    assert again == snapshot

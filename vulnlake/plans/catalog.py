@@ -458,7 +458,12 @@ def entry_section_items_query(spark, base_dir):
 
 
 def catalog_sync_outcomes_query(spark, base_dir):
-    return catalog_sync_outcomes(_run(spark, base_dir, materialize=True))
+    """Runs the sync job into a fresh warehouse folder and returns its outcomes."""
+    from vulnlake.plans.catalog_job import read_table_version, run_catalog_sync
+    from vulnlake.session import scratch_path
+    warehouse = scratch_path(spark, "catalog-warehouse")
+    run_catalog_sync(spark, read_table(spark, base_dir, "catalog_releases"), warehouse)
+    return read_table_version(spark, warehouse, "outcomes")
 
 
 def bronze_snapshot_query(spark, base_dir):

@@ -15,37 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vulnlake.plans import catalog as C
-from vulnlake.session import materialize
-from vulnlake.streaming.runner import read_batches, read_stream, run_until_caught_up, write_batch
+from vulnlake.plans.catalog_job import sync_step
+from vulnlake.streaming.runner import read_stream, run_until_caught_up
 
 
 def catalog_sync_stream(spark: SparkSession, source: str, schema: StructType, out_dir: str,
                         checkpoint: str, force: str = "false",
                         max_files_per_trigger: int | None = None, file_glob: str | None = None) -> None:
-    """Run the sync over every release landed so far, then stop."""
+    """Run the sync over every release landed so far, then stop. Each
+    micro-batch is one :func:`~vulnlake.plans.catalog_job.sync_step` keyed
+    by its batch id."""
     stream = read_stream(spark, source, schema, max_files_per_trigger, file_glob)
-    probe = C.CatalogRun(spark.createDataFrame([], schema))
-    status_schema = probe.status.schema
-    bronze_schema = StructType(list(probe.bronze.schema.fields)
-                               + [f for f in probe.last_seq.schema.fields if f.name == "_last_seq"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        history = read_batches(spark, f"{out_dir}/status", status_schema).filter(F.col("batch_id") < batch_id)
-        stored = read_batches(spark, f"{out_dir}/bronze", bronze_schema).filter(F.col("batch_id") < batch_id)
-        latest = stored.agg(F.max("batch_id")).first()[0]
-        base = (stored.filter(F.col("batch_id") == latest).withColumnRenamed("_last_seq", "seq")
-                if latest is not None else None)
-        run = C.CatalogRun(batch, force=force, materialize=True, history=history.drop("batch_id"),
-                           base=base)
-        write_batch(run.status, f"{out_dir}/status", batch_id)
-        write_batch(C.catalog_sync_outcomes(run), f"{out_dir}/outcomes", batch_id)
-        bronze = materialize(run.bronze.join(run.last_seq, "source_id"), "stream-bronze")
-        write_batch(bronze, f"{out_dir}/bronze", batch_id)
-        write_batch(C.silver_from_bronze(bronze), f"{out_dir}/silver", batch_id)
-        write_batch(C.silver_change_feed(run), f"{out_dir}/silver_feed", batch_id)
-        write_batch(C.sync_state_log(run), f"{out_dir}/state", batch_id)
-        write_batch(C.release_failure_alerts(run), f"{out_dir}/alerts", batch_id)
+        sync_step(spark, batch, out_dir, batch_id, force)
 
     run_until_caught_up(stream, on_batch, checkpoint)
 
