@@ -31,8 +31,14 @@ def terms_of(text: Column) -> Column:
 
 def term_vectors(docs: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     """``keys, term, tf, weight`` rows: term counts and unit-length weights.
-    A document without terms has no rows."""
-    exploded = docs.select(*keys, F.explode(terms_of(F.col(text))).alias("term"))
+    A document without terms has no rows.
+
+    The documents are hash-partitioned by their keys before the terms are
+    exploded, so the per-(document, term) count and the per-document norm
+    reuse that one shuffle of the raw text, and the result stays
+    partitioned by document."""
+    exploded = docs.select(*keys, text).repartition(*keys).select(
+        *keys, F.explode(terms_of(F.col(text))).alias("term"))
     counts = exploded.groupBy(*keys, "term").agg(F.count(F.lit(1)).cast("int").alias("tf"))
     norm = F.sqrt(F.sum(F.col("tf") * F.col("tf")).over(Window.partitionBy(*keys)))
     return counts.withColumn("weight", F.col("tf") / norm)
@@ -41,7 +47,7 @@ def term_vectors(docs: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
 def query_terms(queries: DataFrame, text: str = "query_text") -> DataFrame:
     """Query term vectors, hash-partitioned by ``query_id``."""
     return term_vectors(queries.select("query_id", text).filter(F.col(text).isNotNull()),
-                        ["query_id"], text).repartition("query_id")
+                        ["query_id"], text)
 
 
 def rank_within_query(scored: DataFrame, score: str, keys: Sequence[str], places: int,
