@@ -10,7 +10,7 @@ from vulnlake.plans import attribution as A
 
 
 @pytest.mark.parametrize("name", ["normalized_scores", "top_tokens", "token_importance",
-                                  "importance_bands", "score_histogram"])
+                                  "importance_bands", "score_histogram", "top_token_overlap"])
 def test_attribution_matches_sql(spark, sf01, name):
     query = getattr(A, f"{name}_query")
     sql = getattr(A, f"{name.upper()}_SQL")

@@ -274,3 +274,22 @@ SELECT request_id, method, bin, (bin - 1) / 20.0 AS bin_low, COUNT(*) AS tokens
   FROM (""" + NORMALIZED_SCORES_SQL + """) n) t
 GROUP BY request_id, method, bin
 """
+
+# Reference SQL (DuckDB): shared distinct top-5 tokens per method pair.
+TOP_TOKEN_OVERLAP_SQL = """
+WITH t AS (""" + TOP_TOKENS_SQL.replace("WHERE rank <= 10", "WHERE rank <= 5") + """),
+s AS (
+  SELECT request_id,
+         list_distinct(list(token) FILTER (WHERE method = 'saliency')) AS sal,
+         list_distinct(list(token) FILTER (WHERE method = 'integrated_gradients')) AS ig,
+         list_distinct(list(token) FILTER (WHERE method = 'attention')) AS attn,
+         COUNT(DISTINCT method) AS methods
+  FROM t GROUP BY request_id)
+SELECT request_id,
+       CAST(len(list_intersect(sal, ig)) AS INTEGER) AS sal_ig,
+       CAST(len(list_intersect(sal, attn)) AS INTEGER) AS sal_attn,
+       CAST(len(list_intersect(ig, attn)) AS INTEGER) AS ig_attn,
+       CAST(len(list_intersect(list_intersect(sal, ig), attn)) AS INTEGER) AS all_three,
+       list_sort(list_intersect(list_intersect(sal, ig), attn)) AS shared_tokens
+FROM s WHERE methods = 3
+"""

@@ -549,3 +549,23 @@ def snapshot_table_write_query(spark, base_dir, target_table: str = "weakness_ca
     run = _run(spark, base_dir, materialize=True)
     return write_catalog_tables(spark, run.bronze, run.silver, scratch_path(spark, "tables"),
                                 target_table, silver_table, retired=[])
+
+
+# Reference SQL (DuckDB): version id of every landed release.
+RELEASE_VERSIONS_SQL = """
+SELECT release_id, source_id,
+       substr(sha256(trim(COALESCE(etag, ''), '"') || '|' || COALESCE(last_modified, '')), 1, 16) AS version_id
+FROM catalog_releases
+"""
+
+# Reference SQL (DuckDB): process or skip by version, force off.
+SYNC_PLAN_SQL = """
+WITH v AS (""" + RELEASE_VERSIONS_SQL.replace("SELECT release_id, source_id,",
+                                             "SELECT release_id, source_id, landed_at,") + """)
+SELECT release_id, source_id, version_id,
+       CASE WHEN COALESCE(LAG(version_id) OVER w = version_id, false) THEN 'skip' ELSE 'process' END AS action,
+       CASE WHEN COALESCE(LAG(version_id) OVER w = version_id, false) THEN 'source_unchanged'
+            ELSE 'new_version' END AS reason
+FROM v
+WINDOW w AS (PARTITION BY source_id ORDER BY landed_at, release_id)
+"""
