@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from vulnlake.workers import ship_package
+
 
 def pearson(x: str, y: str) -> Column:
     """Sample Pearson correlation as an aggregate; NULL for a constant series.
@@ -104,4 +106,8 @@ def _p_value_batch(r: pd.Series, n: pd.Series) -> pd.Series:
 
 def correlation_p_value(r: Column, n: Column) -> Column:
     """Arrow-batched p-value of :func:`t_test_p_values` (NULL where undefined)."""
+    from pyspark.sql import SparkSession
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
     return pandas_udf(_p_value_batch, "double")(r, n)

@@ -27,6 +27,7 @@ from vulnlake.plans.search import assemble_context, vector_search
 from vulnlake.session import materialize
 from vulnlake.sources.intake import validate_submissions
 from vulnlake.sources.tables import read_table
+from vulnlake.workers import ship_package
 
 SCORE_DDL = ("request_id bigint, label string, prob_vulnerable double, confidence double, "
              "logits array<double>, token_count int, error string")
@@ -37,6 +38,7 @@ def spread(snippets: DataFrame) -> DataFrame:
     """Round-robin the snippets over the shuffle partitions before a model
     stage: model time per row dwarfs the cost of moving the code text, and
     a few large input files would otherwise leave most cores idle."""
+    ship_package(snippets.sparkSession)
     n = int(snippets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return snippets.select("request_id", "code").repartition(n)
 
@@ -193,6 +195,7 @@ def generate_explanations(prompts: DataFrame, generator=None, max_tokens: int =
             yield pd.DataFrame({"request_id": pdf["request_id"], "answer": answers,
                                 "error": [errors] * len(convs)})
 
+    ship_package(prompts.sparkSession)
     return prompts.select("request_id", "messages").mapInPandas(
         run, "request_id bigint, answer string, error string")
 

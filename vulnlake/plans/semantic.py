@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from vulnlake.models.embedder import HashingEmbedder
 from vulnlake.plans.catalog import CatalogRun
 from vulnlake.sources.tables import read_table
+from vulnlake.workers import ship_package
 
 KEYS = ["source_id", "weakness_id"]
 HITS_DDL = "query_id bigint, rank int, score double, source_id string, weakness_id string"
@@ -29,6 +30,7 @@ HITS_DDL = "query_id bigint, rank int, score double, source_id string, weakness_
 def embed_texts(df: DataFrame, key_cols: list[str], text: str, embedder=None) -> DataFrame:
     """``key_cols, vector`` with the embedder's unit vectors of ``text``."""
     embedder = embedder or HashingEmbedder()
+    ship_package(df.sparkSession)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*key_cols).schema.fields)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

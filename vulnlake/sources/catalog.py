@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vulnlake.workers import ship_package
+
 # Name of the catalog member preferred over any other XML member.
 PREFERRED_MEMBER = "cwec_latest.xml"
 
@@ -78,6 +80,7 @@ def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def extract_release_xml(releases: DataFrame) -> DataFrame:
     """Per release: chosen member name, its bytes, their length and SHA-256,
     or an error (``bad_archive``, ``no_xml_member``)."""
+    ship_package(releases.sparkSession)
     picked = releases.select("release_id", "archive").mapInArrow(
         _extract_batches, "release_id bigint, member string, xml binary, error string")
     return picked.select("release_id", "member", "xml",
@@ -232,5 +235,6 @@ def parse_entries(documents: DataFrame) -> DataFrame:
     """Parse ``(release_id, xml[, error])`` documents into entry rows plus
     one status row per document (``entry_pos`` 0). A document that already
     carries an extraction ``error`` keeps it as its status."""
+    ship_package(documents.sparkSession)
     cols = ["release_id", "xml"] + (["error"] if "error" in documents.columns else [])
     return documents.select(*cols).mapInArrow(_parse_batches, ENTRY_DDL)

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vulnlake.workers import ship_package
+
 SCRIPTS_ROUTE = "monitor/scripts"
 UPLOAD_ROUTE = "monitor/upload"
 GZIP_MAGIC = b"\x1f\x8b"
@@ -149,6 +151,7 @@ def _unpack_batches(carry: list[str], max_rows: int = 256, max_bytes: int = 64 <
 def unpack_archives(uploads: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """One row per archive member of each ``(request_id, body)`` upload,
     with the ``carry`` columns of its request copied onto every member."""
+    ship_package(uploads.sparkSession)
     carry = ["request_id"] + [c for c in (carry or []) if c != "request_id"]
     fields = {f.name: f.dataType.simpleString() for f in uploads.schema.fields}
     ddl = ", ".join(f"{c} {fields[c]}" for c in carry) + ", " + MEMBER_DDL
