@@ -15,5 +15,11 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """The landed table ``name`` under ``base_dir``."""
+    """The landed table ``name`` under ``base_dir``.
+
+    All stored times are UTC instants and every report's dates are UTC
+    dates, so the session time zone is pinned to UTC here, before any plan
+    that renders or truncates a time is built."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(base_dir, name))
