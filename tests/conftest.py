@@ -18,6 +18,4 @@ def sf01():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd")) \
-        else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")

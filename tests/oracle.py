@@ -6,7 +6,6 @@ import datetime as dt
 import decimal
 import math
 import os
-import re
 
 import duckdb
 import pandas as pd
@@ -66,13 +65,6 @@ def _norm(v):
     return v
 
 
-def _rows_of_records(records):
-    out = []
-    for r in records:
-        out.append(tuple(_norm(x) for x in r))
-    return out
-
-
 def spark_rows(df):
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from vulnlake.models.classifier import StandInClassifier, softmax
 from vulnlake.plans import scoring as S
