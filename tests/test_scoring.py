@@ -122,3 +122,11 @@ def test_generation_errors_are_rows(spark):
         return [c[-1]["content"] for c in convs]
 
     assert S.generate_explanations(prompts, echo).collect()[0]["answer"] == "u"
+
+
+def test_single_model_pass_equals_separate_stages(spark, snippets):
+    both = S.analyze_snippets(snippets)
+    scores = sorted(both.drop("attributions").collect())
+    assert scores == sorted(S.score_snippets(snippets).collect())
+    attrs = sorted(both.selectExpr("request_id", "inline(attributions)").collect())
+    assert attrs == sorted(S.attribute(snippets).collect())

@@ -138,6 +138,39 @@ def attribute(snippets: DataFrame, model=None, methods: list[str] | None = None,
     return spread(snippets).mapInPandas(run, ATTRIBUTION_DDL)
 
 
+ANALYSIS_DDL = (SCORE_DDL + ", attributions array<struct<method:string,pos:int,token:string,score:double>>")
+
+
+def analyze_snippets(snippets: DataFrame, model=None, methods: list[str] | None = None, steps: int = 20,
+                     baseline: str = "zero") -> DataFrame:
+    """Score and attribute each snippet in one model pass: the score
+    columns of :func:`score_snippets` plus an array of the per-token
+    attributions of :func:`attribute` (at most ``max_length`` positions per
+    method), so a job needing both tokenises and runs the model once."""
+    model = model or StandInClassifier()
+    methods = methods or [SALIENCY, IG, ATTENTION]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for rid, code in zip(pdf["request_id"], pdf["code"]):
+                try:
+                    tokens = model.tokenize(code)
+                    logits, _ = model.forward(model.embed(tokens))
+                    label, prob, conf = _labelled(np.asarray(logits, dtype=float))
+                    scores = _token_scores(model, tokens, methods, steps, baseline)
+                    attrs = [(m, i, t, float(v)) for m, vals in scores.items()
+                             for i, (t, v) in enumerate(zip(tokens, vals))]
+                    rows.append((rid, label, prob, conf, [float(v) for v in logits], len(tokens), None, attrs))
+                except Exception as exc:  # one bad snippet must not fail the batch
+                    rows.append((rid, None, None, None, None, None, type(exc).__name__, []))
+            if rows:
+                yield pd.DataFrame(rows, columns=["request_id", "label", "prob_vulnerable", "confidence",
+                                                  "logits", "token_count", "error", "attributions"])
+
+    return spread(snippets).mapInPandas(run, ANALYSIS_DDL)
+
+
 def accepted_snippets(requests: DataFrame) -> DataFrame:
     return (validate_submissions(requests).filter(F.col("status") == "accepted")
             .select("request_id", "code"))
@@ -219,13 +252,18 @@ class CodeAnalysis:
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return materialize(df, name) if self.materialize else df
 
+    @cached_property
+    def model_pass(self) -> DataFrame:
+        return self._keep(analyze_snippets(self.snippets, self.model), "analysis-model")
+
     @cached_property
     def scores(self) -> DataFrame:
-        return self._keep(score_snippets(self.snippets, self.model), "analysis-scores")
+        return self.model_pass.drop("attributions")
 
     @cached_property
     def attributions(self) -> DataFrame:
-        return self._keep(attribute(self.snippets, self.model), "analysis-attributions")
+        return (self.model_pass.select("request_id", F.explode("attributions").alias("a"))
+                .select("request_id", "a.method", "a.pos", "a.token", "a.score"))
 
     @cached_property
     def tokens(self) -> DataFrame:
