@@ -115,23 +115,41 @@ def pruned_cosine_top_k(qterms: DataFrame, postings: DataFrame, keys: Sequence[s
     return top.join(proven, "query_id", "left_semi").unionByName(exact)
 
 
-def bm25_scores(qterms: DataFrame, postings: DataFrame, keys: Sequence[str],
-                k1: float = 1.2, b: float = 0.75) -> DataFrame:
-    """BM25 of every (query, document) pair sharing a term, summed over the
-    query's distinct terms; corpus statistics come from the postings."""
+def bm25_postings(postings: DataFrame, keys: Sequence[str], k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """Postings with each term's BM25 contribution ``_part`` to its document:
+    ``idf * tf * (k1 + 1) / (tf + k1 * (1 - b + b * dl / avgdl))`` with
+    ``idf = ln(1 + (N - n + 0.5) / (n + 0.5))``. Corpus size and average
+    length are scalar subqueries, evaluated once."""
     doc_len = postings.groupBy(*keys).agg(F.sum("tf").alias("_dl"))
     stats = doc_len.agg(F.count(F.lit(1)).alias("_n_docs"), F.avg("_dl").alias("_avgdl"))
     df = postings.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
     n_docs = stats.select("_n_docs").scalar()
     avgdl = stats.select("_avgdl").scalar()
     idf = F.log(1 + (n_docs - F.col("_df") + 0.5) / (F.col("_df") + 0.5))
-    p = (postings.select(*keys, "term", "tf").join(doc_len, list(keys)).join(df, "term")
-         .withColumn("_part", idf * F.col("tf") * (k1 + 1)
-                     / (F.col("tf") + k1 * (1 - b + b * F.col("_dl") / avgdl))))
+    return (postings.join(doc_len, list(keys)).join(df, "term")
+            .withColumn("_part", idf * F.col("tf") * (k1 + 1)
+                        / (F.col("tf") + k1 * (1 - b + b * F.col("_dl") / avgdl))))
+
+
+def bm25_scores(qterms: DataFrame, postings: DataFrame, keys: Sequence[str],
+                k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """BM25 of every (query, document) pair sharing a term, summed over the
+    query's distinct terms; corpus statistics come from the postings."""
+    p = bm25_postings(postings, keys, k1, b)
     return (qterms.select("query_id", "term").join(p.select(*keys, "term", "_part"), "term")
             .groupBy("query_id", *keys).agg(F.sum("_part").alias("score")))
 
 
+def keyword_and_cosine_scores(qterms: DataFrame, postings: DataFrame, keys: Sequence[str],
+                              k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """``query_id, keys, bm25, cosine`` for every pair sharing a term, from
+    one join of the query terms with the postings."""
+    p = bm25_postings(postings, keys, k1, b).select(*keys, "term", F.col("weight").alias("_dw"), "_part")
+    return (qterms.select("query_id", "term", F.col("weight").alias("_qw")).join(p, "term")
+            .groupBy("query_id", *keys)
+            .agg(F.sum("_part").alias("bm25"), F.sum(F.col("_qw") * F.col("_dw")).alias("cosine")))
+
+
 def reciprocal_rank_fusion(lists: Sequence[DataFrame], keys: Sequence[str], c: int = 60) -> DataFrame:
     """``query_id, keys, fused``: sum over lists of 1 / (c + rank)."""
     parts = [l.select("query_id", *keys, (1.0 / (c + F.col("rank"))).alias("_rr")) for l in lists]

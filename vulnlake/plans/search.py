@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vulnlake.functions.catalog import is_deprecated
-from vulnlake.operators.textindex import (bm25_scores, cosine_scores, pruned_cosine_top_k,
-                                          query_terms, rank_within_query, reciprocal_rank_fusion,
-                                          term_vectors)
+from vulnlake.operators.textindex import (cosine_scores, keyword_and_cosine_scores, pruned_cosine_top_k,
+                                          query_terms, rank_within_query, term_vectors)
 from vulnlake.plans.catalog import CatalogRun
 from vulnlake.sources.tables import read_table
 
@@ -68,14 +67,26 @@ def vector_search_approx(queries: DataFrame, silver: DataFrame, k: int = 10,
 
 def hybrid_search(queries: DataFrame, silver: DataFrame, k: int = 10) -> DataFrame:
     """Top-``k`` per query by reciprocal-rank fusion of the BM25 ranking and
-    the full cosine ranking (every entry with a positive score)."""
-    qt = query_terms(queries)
-    index = search_index(silver)
-    keyword = rank_within_query(bm25_scores(qt, index, KEYS).filter(F.col("score") > 0), "score", KEYS, 6)
-    vector = rank_within_query(cosine_scores(qt, index, KEYS).filter(F.col("score") > 0), "score", KEYS, 6)
-    fused = reciprocal_rank_fusion([keyword, vector], KEYS).withColumn("score", F.round("fused", 9))
-    ranked = rank_within_query(fused, "score", KEYS, 9, k)
-    return (ranked.join(silver.select(*KEYS, "title"), KEYS, "left")
+    the full cosine ranking (every entry with a positive score).
+
+    Both scores come from one join of the query terms with the postings;
+    each ranking is a window over the same query partitioning, so fusion
+    needs no union and no further shuffle."""
+    both = keyword_and_cosine_scores(query_terms(queries), search_index(silver), KEYS)
+
+    def rank_of(score: str):
+        positive = F.col(score) > 0
+        w = Window.partitionBy("query_id", positive).orderBy(
+            F.round(F.col(score), 6).desc(), *[F.col(c).asc() for c in KEYS])
+        return F.when(positive, F.row_number().over(w))
+
+    ranked = both.withColumn("_rk", rank_of("bm25")).withColumn("_rv", rank_of("cosine"))
+    fused = (F.coalesce(1.0 / (60 + F.col("_rk")), F.lit(0.0))
+             + F.coalesce(1.0 / (60 + F.col("_rv")), F.lit(0.0)))
+    scored = ranked.filter(F.col("_rk").isNotNull() | F.col("_rv").isNotNull()).withColumn(
+        "score", F.round(fused, 9))
+    top = rank_within_query(scored, "score", KEYS, 9, k)
+    return (top.join(silver.select(*KEYS, "title"), KEYS, "left")
             .select("query_id", F.col("rank").cast("int").alias("rank"), "score", *KEYS, "title"))
 
 
