@@ -120,7 +120,9 @@ def test_sync_job_tables_and_rerun(spark, sf01, tmp_path):
                 ["status", "outcomes", "bronze", "silver", "silver_feed", "alerts", "state"]}
     assert snapshot["bronze"] == sorted(run.bronze.collect())
     assert snapshot["silver"] == sorted(run.silver.collect())
-    assert snapshot["state"] == sorted(C.sync_state_log(run).collect())
+    state_cols = C.sync_state_log(run).columns
+    assert sorted(read_table_version(spark, wh, "state").select(*state_cols).collect()) == \
+        sorted(C.sync_state_log(run).collect())
     raw = spark.read.parquet(f"{wh}/raw")
     assert raw.count() == C.raw_release_landing(run).count()
     # A second run on the same input changes nothing.

@@ -128,3 +128,25 @@ def test_upsert_matches_full_recompute(spark):
     updated = intake.upsert_files(stored, explode_workspace_archives(_requests(spark, second)))
     full = intake.workspace_files_current(_requests(spark, first + second))
     assert sorted(updated.collect()) == sorted(full.collect())
+
+
+def test_bare_text_upload_as_named_file(spark):
+    # Made-up upload bodies for the test.
+    rows = [(1, "monitor/upload", "m", "w", None, None, None, dt.datetime(2026, 12, 1), "let a = 1;".encode()),
+            (2, "monitor/upload", "m", "w", None, None, None, dt.datetime(2026, 12, 1), b"\xff\xfe"),
+            (3, "monitor/upload", "m", "w", None, None, None, dt.datetime(2026, 12, 1), _tar([("a.js", "file", b"A")]))]
+    got = sorted((r["request_id"], r["path"], r["reason"]) for r in
+                 __import__("vulnlake.sources.intake", fromlist=["x"]).explode_workspace_archives(
+                     _requests(spark, rows), text_member="work.js").collect())
+    assert got == [(1, "workspaces/w/work.js", None), (2, None, "not_targz"), (3, "workspaces/w/a.js", None)]
+
+
+def test_documents_reader(spark, tmp_path):
+    from vulnlake.sources.documents import read_documents
+    (tmp_path / "a.xml").write_bytes("<a>한국어</a>".encode())
+    (tmp_path / "b.bin").write_bytes(b"\xff\xfe\x00")
+    rows = {r["path"].rsplit("/", 1)[1]: r for r in read_documents(spark, f' "{tmp_path}" ').collect()}
+    assert rows["a.xml"]["text"] == "<a>한국어</a>" and rows["b.bin"]["text"] is None
+    import pytest
+    with pytest.raises(Exception):
+        read_documents(spark, str(tmp_path / "none-*.xml"))

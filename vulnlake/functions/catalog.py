@@ -53,3 +53,9 @@ def search_text(weakness_id: Column, title: Column, description: Column,
                        F.coalesce(extended_description, F.lit("")),
                        F.coalesce(potential_mitigations, F.lit("")))
     return F.trim(F.regexp_replace(text, r"\s+", " "))
+
+
+def mask_uri(uri: Column) -> Column:
+    """An http(s) URI without its query and fragment (which may hold
+    access tokens); other schemes and plain paths stay as they are."""
+    return F.when(uri.rlike(r"^https?://"), F.regexp_replace(uri, r"^([^?#]*)[?#].*$", "$1")).otherwise(uri)

@@ -54,22 +54,24 @@ def top_tokens(scores: DataFrame, k: int = 10) -> DataFrame:
             .select("request_id", "method", "rank", "pos", "token", "score"))
 
 
-def clean_token(token):
+def clean_token(token, markers=SUBWORD_MARKERS):
     """Lower-cased token with every subword marker removed."""
     out = token
-    for marker in SUBWORD_MARKERS:
+    for marker in markers:
         out = F.replace(out, F.lit(marker), F.lit(""))
     return F.lower(out)
 
 
-def token_importance(scores: DataFrame) -> DataFrame:
+def token_importance(scores: DataFrame, markers=SUBWORD_MARKERS, special=SPECIAL_TOKENS) -> DataFrame:
     """Combined importance per distinct cleaned token of a submission.
 
     The mean of the normalised integrated-gradients and attention scores at
     each position both cover is divided by its maximum over the submission
     (special tokens included); special tokens and cleaned tokens shorter
     than two characters are then dropped, and each cleaned token keeps its
-    greatest importance and its first position.
+    greatest importance and its first position. ``markers`` are the
+    subword markers to strip (``##`` for word-piece vocabularies; pass
+    others for other tokenisers) and ``special`` the boundary tokens.
     """
     norm = normalized_scores(scores).filter(F.col("method").isin(IG, ATTENTION))
     per_pos = (norm.groupBy("request_id", "pos")
@@ -80,8 +82,8 @@ def token_importance(scores: DataFrame) -> DataFrame:
                .withColumn("avg", (F.col("ig") + F.col("attn")) / 2.0))
     m = F.max("avg").over(Window.partitionBy("request_id"))
     imp = per_pos.withColumn("importance", F.when(m == 0, F.lit(0.0)).otherwise(F.col("avg") / m))
-    kept = (imp.filter(~F.trim(F.col("token")).isin(*SPECIAL_TOKENS))
-            .withColumn("clean", clean_token(F.col("token")))
+    kept = (imp.filter(~F.trim(F.col("token")).isin(*special))
+            .withColumn("clean", clean_token(F.col("token"), markers))
             .filter(F.char_length("clean") >= 2))
     return (kept.groupBy("request_id", F.col("clean").alias("token"))
             .agg(F.max("importance").alias("importance"), F.min("pos").alias("first_pos"))

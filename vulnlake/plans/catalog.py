@@ -33,6 +33,7 @@ from vulnlake.functions.catalog import (clean_title, is_deprecated, parse_flag,
                                         version_id)
 from vulnlake.functions.timefn import DEFAULT_AS_OF, DEFAULT_DAYS, DEFAULT_TZ, as_of_literal, days_before, wall_clock
 from vulnlake.session import materialize
+from vulnlake.operators.alerts import failure_alerts
 from vulnlake.operators.snapshot import dropped_keys, replay_marker_merge, view_change_feed
 from vulnlake.sources.catalog import extract_release_xml, parse_entries
 from vulnlake.sources.tables import read_table
@@ -308,17 +309,16 @@ def sync_state_log(run: CatalogRun) -> DataFrame:
 
 
 def release_failure_alerts(run: CatalogRun) -> DataFrame:
-    """One alert row per failed release."""
+    """One alert row per failed release (no job run exists for it)."""
     messages = F.create_map(*[x for code, msg in FAILURES for x in (F.lit(code), F.lit(msg))])
-    failed = run.outcomes.filter(F.col("outcome") == "failed")
-    msg = F.coalesce(F.nullif(F.trim(F.element_at(messages, F.col("error"))), F.lit("")), F.col("error"))
-    return failed.select(
+    failed = run.outcomes.filter(F.col("outcome") == "failed").select(
         "release_id", F.col("source_id").alias("source"), F.lit("catalog_sync").alias("component"),
-        F.col("error").alias("error_type"), msg.alias("error_message"),
-        F.col("landed_at").alias("occurred_at_utc"),
+        F.col("error").alias("error_type"), F.element_at(messages, F.col("error")).alias("error_message"),
+        F.col("landed_at").alias("occurred_at"),
         F.create_map(F.lit("release_id"), F.col("release_id").cast("string"),
-                     F.lit("file_name"), F.col("file_name")).alias("context"),
-        F.lit(None).cast("string").alias("run_id"))
+                     F.lit("file_name"), F.col("file_name")).alias("context"))
+    return failure_alerts(failed).select("release_id", "source", "component", "error_type", "error_message",
+                                         "occurred_at_utc", "context", "run_id")
 
 
 def raw_release_landing(run: CatalogRun) -> DataFrame:

@@ -159,27 +159,41 @@ def unpack_archives(uploads: DataFrame, carry: list[str] | None = None) -> DataF
         _unpack_batches(carry), ddl)
 
 
-def explode_workspace_archives(requests: DataFrame) -> DataFrame:
+def explode_workspace_archives(requests: DataFrame, text_member: str | None = None) -> DataFrame:
     """Unpack every upload request into rows at their workspace storage path.
 
     Requests without a machine id or workspace id header are rejected with
-    one ``member_pos`` 0 row. Only the needed columns enter the Python
-    stage; the header checks and path rules stay column expressions.
+    one ``member_pos`` 0 row. A body without the gzip magic is rejected as
+    ``not_targz``, unless ``text_member`` names a file for bare text
+    uploads (``work.js`` in the code monitor): a UTF-8 body is then stored
+    as that single file. Only gzip bodies enter the Python stage; the header
+    checks and path rules stay column expressions.
     """
     uploads = requests.filter(F.col("route") == UPLOAD_ROUTE)
     reason = (F.when(F.col("machine_id").isNull(), F.lit("missing_machine_id"))
               .when(F.col("workspace_id").isNull(), F.lit("missing_workspace_id")))
     judged = uploads.select("request_id", "workspace_id", "received_at", "body",
-                            reason.alias("reason"))
+                            reason.alias("reason"),
+                            (F.substring(F.col("body"), 1, 2) == F.lit(GZIP_MAGIC)).alias("_gz"))
+    if text_member:
+        as_text = (F.col("reason").isNull() & ~F.col("_gz")
+                   & F.is_valid_utf8(F.col("body").cast("string")))
+        text_rows = judged.filter(as_text).select(
+            "request_id", F.lit(1).alias("member_pos"), "workspace_id",
+            F.concat(workspace_root(F.col("workspace_id")), F.lit("/" + text_member)).alias("path"),
+            F.col("body").alias("content"), F.octet_length("body").cast("bigint").alias("size"),
+            F.lit(None).cast("string").alias("reason"), "received_at")
+        judged = judged.filter(~as_text)
     rejected = judged.filter(F.col("reason").isNotNull()).select(
         "request_id", F.lit(0).alias("member_pos"), "workspace_id",
         F.lit(None).cast("string").alias("path"), F.lit(None).cast("binary").alias("content"),
         F.lit(None).cast("bigint").alias("size"), "reason", "received_at")
     good = judged.filter(F.col("reason").isNull())
-    members = unpack_archives(good, carry=["request_id", "workspace_id", "received_at"])
+    members = unpack_archives(good.drop("_gz"), carry=["request_id", "workspace_id", "received_at"])
     placed = members.select(
         "request_id", "member_pos", "workspace_id",
         F.when(F.col("member_path").isNotNull(),
                F.concat(workspace_root(F.col("workspace_id")), F.lit("/"), F.col("member_path"))).alias("path"),
         "content", "size", "reason", "received_at")
-    return placed.unionByName(rejected)
+    out = placed.unionByName(rejected)
+    return out.unionByName(text_rows) if text_member else out
