@@ -129,3 +129,18 @@ def test_sync_job_tables_and_rerun(spark, sf01, tmp_path):
     assert run_catalog_sync(spark, releases, wh).count() == 0
     again = {t: sorted(read_table_version(spark, wh, t).collect()) for t in snapshot}
     assert again == snapshot
+
+
+def test_forced_rerun_after_plain_run_keeps_history(spark, sf01, tmp_path):
+    from pyspark.sql import functions as F
+
+    from vulnlake.plans.catalog_job import read_table_version, run_catalog_sync
+    releases = spark.read.parquet(f"{sf01}/catalog_releases.parquet")
+    order = releases.orderBy("landed_at", "release_id").select("release_id").collect()
+    half = [r[0] for r in order[: len(order) // 2]]
+    wh = str(tmp_path / "lake")
+    run_catalog_sync(spark, releases.filter(F.col("release_id").isin(half)), wh)
+    run_catalog_sync(spark, releases, wh)
+    outcomes = sorted(read_table_version(spark, wh, "outcomes").collect())
+    assert outcomes == sorted(C.catalog_sync_outcomes(C.CatalogRun(releases)).collect())
+    assert sorted(read_table_version(spark, wh, "bronze").collect()) == sorted(C.CatalogRun(releases).bronze.collect())

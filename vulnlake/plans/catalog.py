@@ -94,8 +94,9 @@ class CatalogRun:
 
     def __init__(self, releases: DataFrame, force: str = "false", materialize: bool = False,
                  history: DataFrame | None = None, base: DataFrame | None = None):
-        """``history`` holds the status rows (see :attr:`status`) of releases
-        handled by earlier runs and ``base`` the stored bronze rows with the
+        """``history`` holds the status rows (see :attr:`status`, with the
+        outcome decided then in ``decided``) of releases handled by earlier
+        runs and ``base`` the stored bronze rows with the
         ``seq`` of the last release applied to them; both are empty for a
         full run. Outcomes and sequence numbers then continue the history."""
         self.releases = releases
@@ -138,7 +139,8 @@ class CatalogRun:
         bad_key = (F.col("n_blank") > 0) | (F.col("n_keys") < F.col("n"))
         error = F.coalesce(F.col("parse_error"), F.when(bad_key, F.lit("bad_key")))
         return r.select(*RELEASE_META, "version_id", error.alias("problem"),
-                        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+                        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+                        F.lit(None).cast("string").alias("decided"))
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -151,7 +153,9 @@ class CatalogRun:
         skipped = F.lit(False) if self.force else F.coalesce(F.col("version_id") == last_good, F.lit(False))
         outcome = (F.when(skipped, F.lit("skipped")).when(F.col("problem").isNotNull(), F.lit("failed"))
                    .otherwise(F.lit("completed")))
-        r = r.withColumn("outcome", outcome)
+        # Releases of earlier runs keep the outcome decided then (a later run
+        # may use another force setting); only new releases are decided now.
+        r = r.withColumn("outcome", F.coalesce(F.col("decided"), outcome))
         running = _release_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         seq = F.sum(F.when(F.col("outcome") == "completed", 1).otherwise(0)).over(running)
         out = r.select(
