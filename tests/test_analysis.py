@@ -36,6 +36,7 @@ def test_highlight_code_matches_python(spark, sf01):
 
 
 def test_highlight_handles_special_characters(spark):
+    # Code and tokens made up for the test.
     subs = spark.createDataFrame(
         [(1, "accepted", "let $a = b\\c; $A + A_b + a <x>")], "request_id long, status string, code string")
     bands = spark.createDataFrame(

@@ -71,6 +71,7 @@ def _requests(spark, rows):
 
 
 def test_archive_members_rules(spark):
+    # Archives, headers and the .env secret below are made up for the test.
     t0 = dt.datetime(2026, 12, 1)
     archive = _tar([("./a.js", "file", b"A1"), ("/lib/b.js", "file", b"B"), ("lib/", "dir", b""),
                     ("ln.js", "link", b""), (".env", "file", b"SECRET=made-up-for-test"),
@@ -94,6 +95,7 @@ def test_archive_members_rules(spark):
 
 
 def test_truncated_archive_reports_bad_member(spark):
+    # A deliberately truncated archive, made up for the test.
     big = bytes(range(256)) * 400
     archive = _tar([("a.js", "file", b"ok"), ("b.js", "file", big), ("c.js", "file", big)],
                    truncate=True)

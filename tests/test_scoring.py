@@ -106,6 +106,7 @@ def test_code_analysis_report(spark, sf01):
 
 
 def test_generation_errors_are_rows(spark):
+    # Chat turns made up for the test.
     prompts = spark.createDataFrame(
         [(1, [("system", "s"), ("user", "u")])],
         "request_id long, messages array<struct<role:string,content:string>>")
