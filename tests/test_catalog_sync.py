@@ -144,3 +144,17 @@ def test_forced_rerun_after_plain_run_keeps_history(spark, sf01, tmp_path):
     outcomes = sorted(read_table_version(spark, wh, "outcomes").collect())
     assert outcomes == sorted(C.catalog_sync_outcomes(C.CatalogRun(releases)).collect())
     assert sorted(read_table_version(spark, wh, "bronze").collect()) == sorted(C.CatalogRun(releases).bronze.collect())
+
+
+def test_catalog_source_health(spark, sf01):
+    run = C.CatalogRun(spark.read.parquet(f"{sf01}/catalog_releases.parquet"))
+    health = {r["source_id"]: r for r in C.catalog_source_health(run).collect()}
+    outcomes = C.catalog_sync_outcomes(run).collect()
+    for src, h in health.items():
+        mine = [o for o in outcomes if o["source_id"] == src]
+        assert h["releases"] == len(mine)
+        assert h["completed"] + h["skipped"] + h["failed"] == len(mine)
+        assert h["completed"] == sum(o["outcome"] == "completed" for o in mine)
+    bronze = run.bronze.collect()
+    assert sum(h["bronze_rows"] for h in health.values()) == len(bronze)
+    assert sum(h["silver_rows"] for h in health.values()) == run.silver.count()

@@ -573,3 +573,33 @@ SELECT release_id, source_id, version_id,
 FROM v
 WINDOW w AS (PARTITION BY source_id ORDER BY landed_at, release_id)
 """
+
+
+def catalog_source_health(run: CatalogRun, as_of: str = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per catalog source: releases landed, completed, skipped and failed,
+    the last completed version with its landing time and age in hours at
+    ``as_of``, and the bronze and silver sizes after the run."""
+    o = run.outcomes
+    counts = o.groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("releases"),
+        F.count(F.when(F.col("outcome") == "completed", 1)).alias("completed"),
+        F.count(F.when(F.col("outcome") == "skipped", 1)).alias("skipped"),
+        F.count(F.when(F.col("outcome") == "failed", 1)).alias("failed"),
+        F.max("landed_at").alias("last_landed_utc"))
+    last = sync_state_log(run).select("source_id", F.col("version_id").alias("last_version_id"),
+                                      F.col("processed_at_utc").alias("last_completed_utc"))
+    sizes = (run.bronze.groupBy("source_id")
+             .agg(F.count(F.lit(1)).alias("bronze_rows"),
+                  F.count(F.when(~is_deprecated(F.col("title")), 1)).alias("silver_rows")))
+    age = (F.unix_seconds(as_of_literal(as_of)) - F.unix_seconds(F.col("last_completed_utc"))) / 3600.0
+    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    return (counts.join(last, "source_id", "left").join(sizes, "source_id", "left")
+            .select("source_id", "releases", "completed", "skipped", "failed", "last_landed_utc",
+                    "last_version_id", "last_completed_utc",
+                    wall_clock(F.col("last_completed_utc"), tz).alias("last_completed_kst"),
+                    F.round(age, 2).alias("hours_since_last_completed"),
+                    z("bronze_rows"), z("silver_rows")))
+
+
+def catalog_source_health_query(spark, base_dir):
+    return catalog_source_health(_run(spark, base_dir, materialize=True))
