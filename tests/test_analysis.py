@@ -68,3 +68,30 @@ def test_attribution_summary(spark, sf01):
         for m, short in attribution.SHORT.items():
             t = top.get((rid, m))
             assert r[f"top_token_{short}"] == (t["token"] if t else None)
+
+
+def test_attribution_drift_brute_force(spark, sf01):
+    import datetime as dt
+    import statistics
+    got = {(r["week_start"], r["method"]): r for r in analysis.attribution_drift_query(spark, sf01).collect()}
+    con = duck(sf01)
+    norm = {}
+    for r in attribution.normalized_scores_query(spark, sf01).collect():
+        norm.setdefault((r["request_id"], r["method"]), []).append(r["norm_score"])
+    arrivals = dict(con.execute("SELECT request_id, received_at FROM intake_requests").fetchall())
+    groups = {}
+    for (rid, m), vals in norm.items():
+        if rid not in arrivals:
+            continue
+        t = arrivals[rid].astimezone(dt.timezone.utc).date()
+        week = t - dt.timedelta(days=t.weekday())
+        groups.setdefault((week, m), []).append(vals)
+    assert set(got) == set(groups)
+    for k, subs in groups.items():
+        r = got[k]
+        means = [sum(v) / len(v) for v in subs]
+        assert r["submissions"] == len(subs)
+        assert abs(r["mean_norm_score"] - sum(means) / len(means)) < 1e-9
+        assert abs(r["top_bin_share"] - sum(sum(x >= 0.95 for x in v) for v in subs) / sum(len(v) for v in subs)) < 1e-9
+        assert min(means) - 1e-12 <= r["median_norm_score"] <= max(means) + 1e-12
+        assert abs(r["mean_positions"] - statistics.mean(len(v) for v in subs)) < 1e-9

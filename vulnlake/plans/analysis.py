@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions.text import html_escape, regex_quote, replacement_quote
-from vulnlake.plans.attribution import (METHODS, SHORT, band_of, color_of, token_importance,
-                                        top_tokens)
+from vulnlake.plans.attribution import (METHODS, SHORT, band_of, color_of, normalized_scores,
+                                        token_importance, top_tokens)
 from vulnlake.sources.intake import validate_submissions
 from vulnlake.sources.tables import read_table
 
@@ -77,3 +77,33 @@ def attribution_summary_query(spark: SparkSession, base_dir: str) -> DataFrame:
     scores = read_table(spark, base_dir, "token_attributions")
     subs = validate_submissions(read_table(spark, base_dir, "intake_requests"))
     return attribution_summary(scores, subs)
+
+
+def attribution_drift(scores: DataFrame, requests: DataFrame) -> DataFrame:
+    """Week-by-week profile of each attribution method, to spot a model or
+    tokeniser change: per UTC week (Monday start) of the submission's
+    arrival and method, the number of attributed submissions, their mean
+    and median per-submission mean normalised score, the share of positions
+    in the top score bin (normalised score of 0.95 or more), and the mean
+    series length.
+
+    Positions are first folded per (submission, method) on the request
+    partitioning of the normalised scores; only those small per-submission
+    rows are joined with the arrival times and grouped by week."""
+    norm = normalized_scores(scores)
+    per_sub = (norm.groupBy("request_id", "method")
+               .agg(F.avg("norm_score").alias("_mean"), F.count(F.lit(1)).alias("_n"),
+                    F.count(F.when(F.col("norm_score") >= 0.95, 1)).alias("_top")))
+    arrivals = requests.select("request_id", F.to_date(F.date_trunc("week", "received_at")).alias("week_start"))
+    rows = per_sub.join(arrivals, "request_id", "inner")
+    return (rows.groupBy("week_start", "method")
+            .agg(F.count(F.lit(1)).alias("submissions"),
+                 F.avg("_mean").alias("mean_norm_score"),
+                 F.percentile_approx("_mean", 0.5, 10000).alias("median_norm_score"),
+                 (F.sum("_top") / F.sum("_n")).alias("top_bin_share"),
+                 F.avg("_n").alias("mean_positions")))
+
+
+def attribution_drift_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return attribution_drift(read_table(spark, base_dir, "token_attributions"),
+                             read_table(spark, base_dir, "intake_requests"))
