@@ -152,3 +152,14 @@ def test_documents_reader(spark, tmp_path):
     import pytest
     with pytest.raises(Exception):
         read_documents(spark, str(tmp_path / "none-*.xml"))
+
+
+def test_script_intake_sink_splits_quarantine(spark, sf01, tmp_path):
+    requests = spark.read.parquet(f"{sf01}/intake_requests.parquet")
+    intake.write_script_intake(requests, str(tmp_path / "ok"), str(tmp_path / "bad"))
+    ok = spark.read.parquet(str(tmp_path / "ok"))
+    bad = spark.read.parquet(str(tmp_path / "bad"))
+    judged = intake.script_intake_validation(requests)
+    assert ok.count() == judged.filter("status = 'accepted'").count()
+    assert bad.count() == judged.filter("status = 'rejected'").count()
+    assert bad.filter("reject_reason is null").count() == 0 and "code" not in bad.columns

@@ -205,3 +205,23 @@ def test_incremental_index_equals_rebuild(spark, sf01):
             index = sync_index(index, changes, docs, ["source_id", "weakness_id"], "search_text")
         index = index.checkpoint()
     assert sorted(index.collect()) == sorted(S.search_index(run.silver).collect())
+
+
+def test_bm25_alone_equals_combined_pass(setup):
+    from vulnlake.operators.textindex import bm25_scores, keyword_and_cosine_scores, query_terms
+    silver, queries, _, _ = setup
+    qt, index = query_terms(queries), S.search_index(silver)
+    alone = {(r["query_id"], r["source_id"], r["weakness_id"]): r["score"]
+             for r in bm25_scores(qt, index, S.KEYS).collect()}
+    both = {(r["query_id"], r["source_id"], r["weakness_id"]): r["bm25"]
+            for r in keyword_and_cosine_scores(qt, index, S.KEYS).collect()}
+    assert alone.keys() == both.keys()
+    assert all(abs(alone[k] - both[k]) < 1e-12 for k in alone)
+
+
+def test_index_sink_has_synced_columns(setup, tmp_path):
+    silver, _, _, _ = setup
+    S.write_index(silver, str(tmp_path / "index"))
+    written = silver.sparkSession.read.parquet(str(tmp_path / "index"))
+    assert set(written.columns) == {"source_id", "weakness_id", "term", "tf", "weight", "title", "description"}
+    assert written.count() == S.search_index(silver).count()

@@ -150,15 +150,6 @@ def keyword_and_cosine_scores(qterms: DataFrame, postings: DataFrame, keys: Sequ
             .agg(F.sum("_part").alias("bm25"), F.sum(F.col("_qw") * F.col("_dw")).alias("cosine")))
 
 
-def reciprocal_rank_fusion(lists: Sequence[DataFrame], keys: Sequence[str], c: int = 60) -> DataFrame:
-    """``query_id, keys, fused``: sum over lists of 1 / (c + rank)."""
-    parts = [l.select("query_id", *keys, (1.0 / (c + F.col("rank"))).alias("_rr")) for l in lists]
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    return allp.groupBy("query_id", *keys).agg(F.sum("_rr").alias("fused"))
-
-
 def sync_index(index: DataFrame, changes: DataFrame, docs: DataFrame, keys: Sequence[str],
                text: str) -> DataFrame:
     """Refresh a postings index from a change feed instead of rebuilding it.

@@ -21,12 +21,13 @@ def script_intake_validation(requests: DataFrame) -> DataFrame:
 
 def write_script_intake(requests: DataFrame, accepted_path: str, quarantine_path: str) -> None:
     """Sink: accepted submissions and rejected ones (with their reason) as
-    two Parquet tables. Both are computed from one cached judgement so the
-    body is decoded once."""
-    judged = validate_submissions(requests).select(*VALIDATION_COLUMNS)
+    two Parquet tables. Both are written from one persisted judgement, so
+    the bodies are decoded once."""
+    judged = validate_submissions(requests).select(*VALIDATION_COLUMNS).persist()
     judged.filter(F.col("status") == "accepted").write.mode("overwrite").parquet(accepted_path)
     (judged.filter(F.col("status") == "rejected").drop("code", "code_chars")
      .write.mode("overwrite").parquet(quarantine_path))
+    judged.unpersist()
 
 
 def workspace_archive_members(requests: DataFrame) -> DataFrame:
