@@ -3,9 +3,10 @@ checkpoint folder that cluster jobs must use to cut lineage."""
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with
@@ -17,6 +18,7 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -29,37 +31,37 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     builder = builder.config("spark.sql.shuffle.partitions",
                              str(shuffle_partitions or cores))
     builder = builder.config("spark.driver.memory", "16g")
+    if not SparkContext._active_spark_context and not SparkConf().get("spark.checkpoint.dir", None):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="vulnlake-ckpt-"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session.
+    """The folder, shared by driver and executors, for intermediate tables.
 
-    On a cluster ``spark.checkpoint.dir`` must point at shared storage; this
-    function only reads it. When it is unset (a local run or a test) a fresh
-    folder is made and registered, so local callers still get a place to
-    write checkpoints and stream state.
+    It is the one that ``spark.checkpoint.dir`` names. Only a local session
+    without that setting gets a fresh folder of its own; on a cluster a
+    missing setting is an error, because files on one machine's disk are
+    invisible to the others.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="vulnlake-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    context = spark.sparkContext
+    known = context._jsc.sc().getCheckpointDir()
+    if known.isDefined():
+        return known.get().rstrip("/")
+    if not context.master.startswith("local[") and context.master != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="vulnlake-ckpt-"))
+    return context._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:") or "://" not in base:
-        root = base[5:] if base.startswith("file:") else base
-        os.makedirs(root, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
-    import uuid
-    return f"{base}/{name}-{uuid.uuid4().hex}"
+    """A new, unique path under the shared folder; whoever writes makes it."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -68,5 +70,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     of recomputing the lineage (and a lost executor cannot force the
     recomputation either); columnar files keep later scans pruned."""
     path = scratch_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
