@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from vulnlake.session import scratch_path
 
 
+BATCH_BYTES = 32 << 20
+
+
 class Scratch:
     """A new folder under the session's shared checkpoint folder.
 
@@ -18,6 +21,8 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
+        # Rows of these jobs can hold whole texts or matrices.
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
         self.folder = scratch_path(spark, name)
         self._made = 0
         self._paths: dict[int, str] = {}
