@@ -323,6 +323,24 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (doc_id and text among its columns) without those
+    similar to a row that stays: one row of each group, with the smallest
+    doc_id. Of a row repeated in full, one stays."""
+    scratch = Scratch(docs.sparkSession, "distinct")
+    key = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    found = scratch.keep(similar_documents(docs.select(key.alias("doc_id"), "text")), "found")
+    # Few rows go, so their keys are looked up instead of those of all that stay.
+    gone = found.where("not doc_id <=> component_id").select("doc_id").distinct()
+    twice = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    listed = scratch.keep(gone.withColumn("stays", F.lit(False)).union(
+        twice.join(gone, "doc_id", "left_anti").withColumn("stays", F.lit(True))), "listed")
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.xxhash64("text")))
+    names = listed.select(F.xxhash64("doc_id.doc_id", "doc_id.text").alias("_key"), "stays")
+    once = keyed.join(names.where("stays"), "_key", "left_semi").dropDuplicates(["_key"])
+    return keyed.join(names, "_key", "left_anti").union(once).drop("_key")
+
+
 def similar_documents_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: 80% of the five-word shingles."""
     return similar_documents(read_table(spark, base_dir, "documents"))

@@ -166,6 +166,14 @@ def language_report(docs: DataFrame) -> DataFrame:
     return predict(docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text"), model)
 
 
+def identified_documents(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` (text and lang among its columns) whose language is
+    clear: one language holds at least half of the probability of all words."""
+    model = fit(docs.where(~held_out(F.col("doc_id"))).where("lang is not null and text is not null"))
+    rows = predict(docs.select(F.struct(*docs.columns).alias("row"), "text"), model)
+    return rows.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select("row.*")
+
+
 def language_id_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of every whole document."""
     return language_report(read_table(spark, base_dir, "documents"))
