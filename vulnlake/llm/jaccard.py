@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vulnlake.llm.components import connected_components
@@ -234,11 +234,19 @@ def with_leaders(entries: DataFrame) -> DataFrame:
         quality = np.where(rows[0] & 1, rows[3] & 0xFFFFFFFF, 0)
         order = np.lexsort((chance, quality, number))
         first = order[np.r_[True, number[order][1:] != number[order][:-1]]]
-        leader = rows[2][first][np.cumsum(np.r_[True, number[1:] != number[:-1]]) - 1]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (rows[0], rows[2], rows[3], leader)],
-                                         names=["key", "set_id", "place", "leader"])
+        own = first[np.cumsum(np.r_[True, number[1:] != number[:-1]]) - 1]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (rows[0], rows[2], rows[3], rows[2][own], rows[3][own])],
+                                         names=["key", "set_id", "place", "leader", "leader_place"])
 
-    return spread.mapInArrow(lead, "key long, set_id long, place long, leader long")
+    return spread.mapInArrow(lead, "key long, set_id long, place long, leader long, leader_place long")
+
+
+def may_link(x: Column, y: Column) -> Column:
+    """Whether two sets that share an element can be similar enough, going by
+    their sizes and the element's position in each (both packed in a place)."""
+    size, position = (lambda c: F.shiftright(c, 32)), (lambda c: c.bitwiseAND(F.lit(0xFFFFFFFF)))
+    shared = F.least(position(x), position(y)) + F.least(size(x) - position(x), size(y) - position(y))
+    return 100 * shared >= PERCENT * (size(x) + size(y) - shared)
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
@@ -254,6 +262,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFr
               .where(F.col("bits").bitwiseAND(bit("set_id")) != 0)
               .dropDuplicates(["set_id"]).select("set_id", "shingles"))
     wanted = scratch.keep(wanted, "wanted")
+    scratch.free_shuffles()
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -268,6 +277,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFr
             .where(100 * F.least(F.length("x"), F.length("y")) >= PERCENT * F.greatest(F.length("x"), F.length("y"))))
     found = scratch.keep(both.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long"), "similar")
     scratch.drop(pairs, wanted)
+    scratch.free_shuffles()
     return found
 
 
@@ -282,12 +292,9 @@ def open_pairs(entries: DataFrame, components: DataFrame, scratch: Scratch) -> D
                                         F.count("*").alias("parts")).where("parts > 1").select("key", "main")
     mixed = scratch.keep(placed.join(largest, "key"), "mixed")
     x, y = mixed.where("component != main").alias("x"), mixed.alias("y")
-    size = lambda side: F.shiftright(f"{side}.place", 32)
-    position = lambda side: F.col(f"{side}.place").bitwiseAND(F.lit(0xFFFFFFFF))
-    shared = F.least(position("x"), position("y")) + F.least(size("x") - position("x"), size("y") - position("y"))
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.set_id") < F.col("y.set_id"))
     return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & once
-                   & (100 * shared >= PERCENT * (size("x") + size("y") - shared)))
+                   & may_link(F.col("x.place"), F.col("y.place")))
             .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")))
 
 
@@ -304,11 +311,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sets = scratch.keep(shingle_sets(docs), "sets")
     order = spark.sparkContext.broadcast(Order(*frequent_shingles(sets)))
     entries = scratch.keep(with_leaders(list_entries(sets, order, small_limit(sets, order))), "entries")
+    scratch.free_shuffles()
     # Parts of a long list have their own leaders; these meet the list's first.
-    leaders = entries.select("key", "leader").distinct()
-    chief = Window.partitionBy("key")
-    stars = (entries.select(F.col("leader").alias("a"), F.col("set_id").alias("b"))
-             .union(leaders.select(F.min("leader").over(chief), "leader")))
+    chief = F.min(F.struct("leader", "leader_place")).over(Window.partitionBy("key")).alias("chief")
+    leaders = entries.select("key", "leader", "leader_place").distinct().select(chief, "leader", "leader_place")
+    stars = (entries.where(may_link(F.col("place"), F.col("leader_place"))).select("leader", "set_id")
+             .union(leaders.where(may_link(F.col("chief.leader_place"), F.col("leader_place"))).select("chief.leader", "leader"))
+             .toDF("a", "b"))
     links = similar_pairs(stars, sets, scratch)
     more = similar_pairs(open_pairs(entries, connected_components(links, scratch), scratch), sets, scratch)
     components = connected_components(links.union(more), scratch)

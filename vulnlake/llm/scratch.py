@@ -38,6 +38,12 @@ class Scratch:
         self._paths[id(kept)] = path
         return kept
 
+    def free_shuffles(self) -> None:
+        """Let executors delete the shuffle files of finished steps. Spark does
+        so once the driver's garbage collector finds that no plan needs them,
+        which on a driver with little to do can take very long."""
+        self.spark._jvm.System.gc()
+
     def drop(self, *tables: DataFrame) -> None:
         jvm = self.spark._jvm
         for table in tables:
