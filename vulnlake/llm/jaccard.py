@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.llm.components import connected_components
 from vulnlake.llm.scratch import Scratch
-from vulnlake.llm.shingles import WordHashes, common, from_bytes, to_bytes
+from vulnlake.llm.shingles import WordHashes, common, differing_bits, from_bytes, sketch, to_bytes
 from vulnlake.sources.tables import read_table
 from vulnlake.workers import ship_package
 
@@ -52,28 +52,31 @@ def can_link(size: int) -> bool:
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, set_id (a 64-bit hash of the set; null if empty) and
-    the packed shingles, which a task writes only for the first of equal sets."""
+    """doc_id, n_shingles, set_id (a 64-bit hash of the set; null if empty), the
+    packed shingles and their sketch; a task writes these two only for the
+    first of equal sets."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = WordHashes(), set()
         for batch in batches:
-            sizes, ids, packed = [], [], []
+            sizes, ids, packed, sketches = [], [], [], []
             for text in batch["text"].cast(pa.binary()):
                 found = hashes.shingles(text.as_py() or b"")
                 data = to_bytes(found)
                 set_id = xxhash.xxh3_64_intdigest(data) - (1 << 63) if data else None
                 sizes.append(len(found))
                 ids.append(set_id)
-                packed.append(data if data and set_id not in seen else None)
+                new = bool(data) and set_id not in seen
+                packed.append(data if new else None)
+                sketches.append(sketch(found) if new else None)
                 seen.add(set_id)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(packed, pa.binary())],
-                names=["doc_id", "n_shingles", "set_id", "shingles"])
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(packed, pa.binary()),
+                 pa.array(sketches, pa.binary())], names=["doc_id", "n_shingles", "set_id", "shingles", "sketch"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        build, f"doc_id {kind}, n_shingles long, set_id long, shingles binary")
+        build, f"doc_id {kind}, n_shingles long, set_id long, shingles binary, sketch binary")
 
 
 def frequent_shingles(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -249,9 +252,23 @@ def may_link(x: Column, y: Column) -> Column:
     return 100 * shared >= PERCENT * (size(x) + size(y) - shared)
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """Those of the distinct ``pairs`` (a, b) whose sets are similar enough."""
-    pairs = scratch.keep(pairs.where("a != b").distinct(), "pairs")
+def likely_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) that the sets' sketches allow to be similar."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = [differing_bits(x, y) for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist())]
+            together = batch["size"].to_numpy()
+            keep = (100 + PERCENT) * np.array(apart, np.int64) <= (100 - PERCENT) * together
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    both = pairs.join(sketches.toDF("a", "m", "x"), "a").join(sketches.toDF("b", "n", "y"), "b")
+    return both.select("a", "b", (F.col("m") + F.col("n")).alias("size"), "x", "y").mapInArrow(compare, "a long, b long")
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, sketches: DataFrame, scratch: Scratch) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets are similar enough."""
+    pairs = scratch.keep(likely_pairs(pairs.where("a != b").distinct(), sketches), "pairs")
     # A bitmap of fixed size (at most 2^18 rows) spares sets in no pair the shuffle.
     mark = lambda c: F.pmod(c, F.lit(1 << MARK_BITS))
     bit = lambda c: F.expr(f"shiftleft(1L, int(pmod({c}, 64)))")
@@ -309,6 +326,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     ship_package(spark)
     scratch = Scratch(spark, "jaccard")
     sets = scratch.keep(shingle_sets(docs), "sets")
+    sketches = scratch.keep(sets.where("sketch is not null").select("set_id", "n_shingles", "sketch")
+                            .dropDuplicates(["set_id"]), "sketches")
     order = spark.sparkContext.broadcast(Order(*frequent_shingles(sets)))
     entries = scratch.keep(with_leaders(list_entries(sets, order, small_limit(sets, order))), "entries")
     scratch.free_shuffles()
@@ -318,8 +337,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     stars = (entries.where(may_link(F.col("place"), F.col("leader_place"))).select("leader", "set_id")
              .union(leaders.where(may_link(F.col("chief.leader_place"), F.col("leader_place"))).select("chief.leader", "leader"))
              .toDF("a", "b"))
-    links = similar_pairs(stars, sets, scratch)
-    more = similar_pairs(open_pairs(entries, connected_components(links, scratch), scratch), sets, scratch)
+    links = similar_pairs(stars, sets, sketches, scratch)
+    unlinked = open_pairs(entries, connected_components(links, scratch), scratch)
+    more = similar_pairs(unlinked, sets, sketches, scratch)
     components = connected_components(links.union(more), scratch)
 
     classes = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))

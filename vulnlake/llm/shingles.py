@@ -54,3 +54,21 @@ def common(a: np.ndarray, b: np.ndarray) -> int:
     """Size of the intersection of two sorted sets."""
     both = np.sort(np.concatenate([a, b]), kind="stable")
     return int(np.count_nonzero(both[1:] == both[:-1]))
+
+
+def sketch(shingles: np.ndarray) -> bytes:
+    """A bitmap of about one bit a shingle, each of which flips its bit. Two
+    sets differ in at least as many elements as their bitmaps do in bits."""
+    bits = max(64, 1 << (len(shingles) - 1).bit_length())
+    flips = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(flips.astype(np.uint8)).tobytes()
+
+
+def differing_bits(a: bytes, b: bytes) -> int:
+    """Bits in which two sketches differ, the longer folded to the other's length."""
+    size = min(len(a), len(b))
+    folded = [0, 0]
+    for side, data in enumerate((a, b)):
+        for start in range(0, len(data), size):
+            folded[side] ^= int.from_bytes(data[start:start + size])
+    return (folded[0] ^ folded[1]).bit_count()
