@@ -97,7 +97,7 @@ def frequent_shingles(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             for packed in batch["shingles"].to_pylist():
                 held.append(from_bytes(packed))
                 size += len(held[-1])
-                if size > 4_000_000:
+                if size > 1_500_000:
                     yield report()
                     held, size = [], 0
         if held:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vulnlake.session import scratch_path
 
 
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 8 << 20
 
 
 class Scratch:

@@ -14,7 +14,7 @@ class WordHashes(dict):
     """Hashes of words, each computed once. Words are runs of bytes other than
     ASCII white space, with A-Z in lower case."""
 
-    limit = 500_000
+    limit = 200_000
 
     def __missing__(self, word: bytes) -> int:
         self[word] = value = xxhash.xxh3_64_intdigest(word)

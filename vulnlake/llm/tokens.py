@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from vulnlake.workers import ship_package
@@ -16,8 +19,23 @@ END = np.zeros(1, "<u4").tobytes()
 ID_BYTES = 4
 
 
+def stem_and_marks(word: str) -> tuple[str, str]:
+    """A word in lower case without the punctuation marks at its end, and these.
+
+    The tokenizer ignores case and never joins a letter or digit with a mark,
+    so both parts encode as they do together. Words where that could fail stay
+    whole: those with special tokens, or with letters whose lower case depends
+    on their neighbours.
+    """
+    if "<|" in word or "\u03a3" in word or "\u0130" in word:
+        return word, ""
+    lower = word.lower()
+    stem = lower.rstrip(punctuation)
+    return (stem, lower[len(stem):]) if stem[-1:].isalnum() else (lower, "")
+
+
 class WordTokens(dict):
-    """Ids of words as little-endian unsigned 32-bit bytes, each word encoded
+    """Ids of words as little-endian unsigned 32-bit bytes, each stem encoded
     once. Only blanks and line feeds separate words here, and the tokenizer
     splits at them too, so a text's ids are its words' ids in a row. The memo
     starts afresh at ``limit`` words."""
@@ -32,9 +50,12 @@ class WordTokens(dict):
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self) > self.limit:
             self.clear()
-        new = list({word for words in split for word in words if word not in self})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+        new = {word: stem_and_marks(word) for words in split for word in words if word not in self}
+        parts = list({part for pair in new.values() for part in pair if part not in self})
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+            self[part] = array("I", found.ids).tobytes()
+        for word, (stem, marks) in new.items():
+            self[word] = self[stem] + self[marks]
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
@@ -68,8 +89,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = word_tokens(tokenizer)
         for batch in batches:
-            sizes = batch["text"].cast(pa.binary()).fill_null(b"")
-            sizes = np.array([len(x) for x in sizes.to_pylist()], np.int64)
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
             for part in slices(sizes, 2_000_000):
                 rows = batch.slice(part.start, part.stop - part.start)
                 encoded = [ids + END for ids in memo.encode(rows["text"].to_pylist())]
