@@ -6,6 +6,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from string import punctuation
 
 import numpy as np
@@ -50,8 +51,8 @@ class WordTokens(dict):
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self) > self.limit:
             self.clear()
-        new = {word: stem_and_marks(word) for words in split for word in words if word not in self}
-        parts = list({part for pair in new.values() for part in pair if part not in self})
+        new = {word: stem_and_marks(word) for word in set(chain.from_iterable(split)).difference(self)}
+        parts = list(set(chain.from_iterable(new.values())).difference(self))
         for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
             self[part] = array("I", found.ids).tobytes()
         for word, (stem, marks) in new.items():
