@@ -41,7 +41,7 @@ class WordTokens(dict):
     splits at them too, so a text's ids are its words' ids in a row. The memo
     starts afresh at ``limit`` words."""
 
-    def __init__(self, path: str, limit: int = 700_000):
+    def __init__(self, path: str, limit: int = 1_500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
