@@ -125,6 +125,21 @@ def test_generation_errors_are_rows(spark):
     assert S.generate_explanations(prompts, echo).collect()[0]["answer"] == "u"
 
 
+def test_one_bad_prompt_leaves_the_others_answered(spark):
+    # Chat turns made up for the test.
+    prompts = spark.createDataFrame(
+        [(i, [("system", "s"), ("user", "bad" if i == 3 else "good")]) for i in range(8)],
+        "request_id long, messages array<struct<role:string,content:string>>").coalesce(1)
+
+    def picky(convs, max_tokens, temperature):
+        if any(c[-1]["content"] == "bad" for c in convs):
+            raise ValueError("made-up failure")
+        return ["fine"] * len(convs)
+
+    got = {r["request_id"]: (r["answer"], r["error"]) for r in S.generate_explanations(prompts, picky).collect()}
+    assert got == {i: (None, "ValueError") if i == 3 else ("fine", None) for i in range(8)}
+
+
 def test_single_model_pass_equals_separate_stages(spark, snippets):
     both = S.analyze_snippets(snippets)
     scores = sorted(both.drop("attributions").collect())

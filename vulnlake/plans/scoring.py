@@ -217,16 +217,26 @@ def generate_explanations(prompts: DataFrame, generator=None, max_tokens: int =
     NULL answer and its error."""
     generator = generator or ExtractiveGenerator()
 
+    def ask(convs: list) -> list:
+        return generator(convs, max_tokens=max_tokens, temperature=temperature)
+
+    def ask_alone(conv: list) -> tuple:
+        try:
+            return ask([conv])[0], None
+        except Exception as exc:
+            return None, type(exc).__name__
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             convs = [[{"role": m["role"], "content": m["content"]} for m in msgs]
                      for msgs in pdf["messages"]]
             try:
-                answers, errors = generator(convs, max_tokens=max_tokens, temperature=temperature), None
-            except Exception as exc:
-                answers, errors = [None] * len(convs), type(exc).__name__
-            yield pd.DataFrame({"request_id": pdf["request_id"], "answer": answers,
-                                "error": [errors] * len(convs)})
+                found = [(answer, None) for answer in ask(convs)]
+            except Exception:
+                # Some prompt of the batch fails; ask one by one to keep the others.
+                found = [ask_alone(conv) for conv in convs]
+            answers, errors = zip(*found) if found else ((), ())
+            yield pd.DataFrame({"request_id": pdf["request_id"], "answer": answers, "error": errors})
 
     ship_package(prompts.sparkSession)
     return prompts.select("request_id", "messages").mapInPandas(

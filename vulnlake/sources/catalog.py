@@ -180,12 +180,10 @@ ENTRY_DDL = ("release_id bigint, entry_pos int, weakness_id string, title string
 def parse_document(release_id: int, xml: bytes) -> Iterator[tuple]:
     """Rows for one XML document: a status row (``entry_pos`` 0, with
     ``parse_error`` ``bad_xml`` or ``no_entries`` or NULL) and one row per
-    ``Weakness`` element at any depth, in document order. Documents with a
-    DOCTYPE are refused as ``bad_xml`` (no entity expansion)."""
+    ``Weakness`` element at any depth, in document order. Only documents that
+    are not well-formed are ``bad_xml``; the parser itself refuses entities
+    that expand out of proportion."""
     empty = (None,) * 8
-    if b"<!DOCTYPE" in xml[:4096] or b"<!ENTITY" in xml:
-        yield (release_id, 0, *empty, "bad_xml")
-        return
     try:
         root = ET.fromstring(xml)
     except ET.ParseError:
@@ -194,8 +192,6 @@ def parse_document(release_id: int, xml: bytes) -> Iterator[tuple]:
     _strip_namespaces(root)
     pos = 0
     for entry in root.iter("Weakness"):
-        if entry is root:
-            continue
         pos += 1
         dates = [clean_text(m.text) for m in entry.findall("./Content_History/Modification/Modification_Date")]
         items = section_items(entry)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import io
 import tarfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -76,6 +77,10 @@ def clean_member_name(name: str) -> str:
     return name.strip().lstrip("./").rstrip("/")
 
 
+# What reading a damaged archive can raise.
+UNREADABLE = (tarfile.TarError, OSError, EOFError, ValueError, zlib.error)
+
+
 def archive_members(request_id: int, body: bytes) -> Iterator[tuple]:
     """Rows ``(request_id, member_pos, member_path, content, size, reason)``
     for one upload body: a single ``not_targz`` row when it is not a gzip
@@ -86,7 +91,7 @@ def archive_members(request_id: int, body: bytes) -> Iterator[tuple]:
         return
     try:
         archive = tarfile.open(fileobj=io.BytesIO(body), mode="r:gz")
-    except (tarfile.TarError, OSError, EOFError, ValueError):
+    except UNREADABLE:
         yield (request_id, 0, None, None, None, "not_targz")
         return
     pos = 0
@@ -94,7 +99,7 @@ def archive_members(request_id: int, body: bytes) -> Iterator[tuple]:
         while True:
             try:
                 member = archive.next()
-            except (tarfile.TarError, OSError, EOFError, ValueError):
+            except UNREADABLE:
                 yield (request_id, pos + 1, None, None, None, "bad_archive")
                 return
             if member is None:
@@ -110,7 +115,7 @@ def archive_members(request_id: int, body: bytes) -> Iterator[tuple]:
                 content = handle.read() if handle is not None else b""
                 if len(content) != member.size:
                     raise EOFError("short member")
-            except (tarfile.TarError, OSError, EOFError, ValueError):
+            except UNREADABLE:
                 yield (request_id, pos, None, None, None, "bad_archive")
                 return
             yield (request_id, pos, path, content, len(content), None)
