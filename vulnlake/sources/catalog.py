@@ -13,11 +13,11 @@ import io
 import json
 import zipfile
 from collections.abc import Iterator
-from datetime import datetime
+from itertools import islice
 import xml.etree.ElementTree as ET
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnlake.workers import ship_package
@@ -67,14 +67,14 @@ def choose_member(archive: bytes) -> tuple[str | None, bytes | None, str | None]
 
 
 def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One batch per archive, so a task holds one unpacked document."""
     for batch in batches:
-        ids = batch.column("release_id")
-        out = [choose_member(a) for a in batch.column("archive").to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [ids, pa.array([o[0] for o in out], pa.string()),
-             pa.array([o[1] for o in out], pa.binary()),
-             pa.array([o[2] for o in out], pa.string())],
-            names=["release_id", "member", "xml", "error"])
+        for release_id, archive in zip(batch.column("release_id"), batch.column("archive")):
+            member, xml, error = choose_member(archive.as_py())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([release_id.as_py()], pa.int64()), pa.array([member], pa.string()),
+                 pa.array([xml], pa.binary()), pa.array([error], pa.string())],
+                names=["release_id", "member", "xml", "error"])
 
 
 def extract_release_xml(releases: DataFrame) -> DataFrame:
@@ -90,141 +90,114 @@ def extract_release_xml(releases: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------- parsing
 
-def clean_text(text: str | None) -> str:
-    """White space runs (Unicode) collapsed to one space, ends trimmed."""
-    return " ".join(text.split()) if text else ""
-
-
-def node_text(node: ET.Element | None) -> str:
-    """All descendant text pieces joined by one space, then cleaned."""
-    if node is None:
-        return ""
-    return clean_text(" ".join(node.itertext()))
-
-
-def latest_modification(dates: list[str]) -> str:
-    """Greatest date that reads as year-month-day (printed zero-padded),
-    else the greatest raw text, else ''."""
-    parsed = []
-    for d in dates:
-        try:
-            parsed.append(datetime.strptime(d, "%Y-%m-%d"))
-        except ValueError:
-            continue
-    if parsed:
-        return max(parsed).strftime("%Y-%m-%d")
-    return max(dates) if dates else ""
-
-
-def _local(tag) -> str | None:
-    if not isinstance(tag, str):
-        return None
-    return tag.split("}", 1)[1] if tag.startswith("{") else tag
-
-
-def _strip_namespaces(root: ET.Element) -> None:
-    for el in root.iter():
-        local = _local(el.tag)
-        if local is not None:
-            el.tag = local
-        if el.attrib:
-            attrs = {(k.split("}", 1)[1] if k.startswith("{") else k): v for k, v in el.attrib.items()}
-            el.attrib.clear()
-            el.attrib.update(attrs)
-
-
-def section_items(entry: ET.Element) -> list[tuple[str, int, dict[str, str]]]:
-    """``(section, item_pos, fields)`` for the five nested sections, in
-    document order; a missing child or attribute gives ''."""
-    out = []
-    for section, container, item_tag, fields in SECTIONS:
-        for pos, item in enumerate(entry.findall(f"./{container}/{item_tag}"), start=1):
-            values = {}
-            for name, kind, source in fields:
-                if kind == "attr":
-                    values[name] = item.get(source, "")
-                elif kind == "text":
-                    values[name] = node_text(item.find(source))
-                elif kind == "texts":
-                    values[name] = "\n".join(t for t in (node_text(n) for n in item.findall(source)) if t)
-                else:
-                    values[name] = node_text(item)
-            out.append((section, pos, values))
-    return out
-
-
-def mitigations_json(items: list[tuple[str, int, dict[str, str]]]) -> str:
-    """The mitigation items as a JSON array with ', ' and ': ' separators,
-    non-ASCII kept, keys in their fixed order."""
-    keys = [f[0] for f in SECTIONS[1][3]]
-    rows = [{k: fields[k] for k in keys} for s, _, fields in items if s == "potential_mitigations"]
-    return json.dumps(rows, ensure_ascii=False)
-
-
-ENTRY_FIELDS = [
+def local_name(name) -> str:
+    """A tag or attribute name without its namespace; comments and
+    processing instructions have none."""
+    return name.rpartition("}")[2] if isinstance(name, str) else ""
+
+
+def children(element: ET.Element, path: str) -> list[ET.Element]:
+    """Descendants along a ``/``-separated path of local names."""
+    found = [element]
+    for step in path.split("/"):
+        found = [child for parent in found for child in parent if local_name(child.tag) == step]
+    return found
+
+
+def attribute(element: ET.Element, name: str) -> str:
+    return next((value for key, value in element.items() if local_name(key) == name), "")
+
+
+def words(element: ET.Element) -> str:
+    """The words of an element and all its descendants, one space apart."""
+    return " ".join(word for piece in element.itertext() for word in piece.split())
+
+
+def first_words(element: ET.Element, path: str) -> str:
+    return next(map(words, children(element, path)), "")
+
+
+# How each kind of section field reads its value from an item.
+FIELD_READERS = {
+    "attr": attribute,
+    "text": first_words,
+    "texts": lambda item, tag: "\n".join(filter(None, map(words, children(item, tag)))),
+    "self": lambda item, _: words(item),
+}
+
+
+def section_items(entry: ET.Element) -> list[dict]:
+    """The items of the five nested sections in document order, each with its
+    position in its section; a missing child or attribute gives ''."""
+    return [{"section": section, "item_pos": pos,
+             "fields": {name: FIELD_READERS[kind](item, source) for name, kind, source in fields}}
+            for section, container, item_tag, fields in SECTIONS
+            for pos, item in enumerate(children(entry, f"{container}/{item_tag}"), start=1)]
+
+
+ITEM_TYPE = pa.struct([("section", pa.string()), ("item_pos", pa.int32()),
+                       ("fields", pa.map_(pa.string(), pa.string()))])
+PARSED_SCHEMA = pa.schema([
     ("release_id", pa.int64()), ("entry_pos", pa.int32()), ("weakness_id", pa.string()),
     ("title", pa.string()), ("description", pa.string()), ("extended_description", pa.string()),
-    ("likelihood_of_exploit", pa.string()), ("content_history_last_modified", pa.string()),
-    ("potential_mitigations", pa.string()),
-    ("sections", pa.list_(pa.struct([("section", pa.string()), ("item_pos", pa.int32()),
-                                     ("fields", pa.map_(pa.string(), pa.string()))]))),
-    ("parse_error", pa.string()),
-]
-ENTRY_DDL = ("release_id bigint, entry_pos int, weakness_id string, title string, "
-             "description string, extended_description string, likelihood_of_exploit string, "
-             "content_history_last_modified string, potential_mitigations string, "
-             "sections array<struct<section:string,item_pos:int,fields:map<string,string>>>, "
-             "parse_error string")
-
-
-def parse_document(release_id: int, xml: bytes) -> Iterator[tuple]:
-    """Rows for one XML document: a status row (``entry_pos`` 0, with
-    ``parse_error`` ``bad_xml`` or ``no_entries`` or NULL) and one row per
-    ``Weakness`` element at any depth, in document order. Only documents that
-    are not well-formed are ``bad_xml``; the parser itself refuses entities
-    that expand out of proportion."""
-    empty = (None,) * 8
+    ("likelihood_of_exploit", pa.string()), ("modification_dates", pa.list_(pa.string())),
+    ("potential_mitigations", pa.string()), ("sections", pa.list_(ITEM_TYPE)), ("parse_error", pa.string()),
+])
+PARSED_DDL = ("release_id bigint, entry_pos int, weakness_id string, title string, "
+              "description string, extended_description string, likelihood_of_exploit string, "
+              "modification_dates array<string>, potential_mitigations string, "
+              "sections array<struct<section:string,item_pos:int,fields:map<string,string>>>, "
+              "parse_error string")
+
+
+def entry_row(entry: ET.Element) -> dict:
+    """One ``Weakness`` element as a row. The mitigations are also given as a
+    JSON array with ``, `` and ``: `` separators and non-ASCII text kept."""
+    items = section_items(entry)
+    mitigations = [item["fields"] for item in items if item["section"] == "potential_mitigations"]
+    dates = map(words, children(entry, "Content_History/Modification/Modification_Date"))
+    return {"weakness_id": attribute(entry, "ID"), "title": attribute(entry, "Name"),
+            "description": first_words(entry, "Description"),
+            "extended_description": first_words(entry, "Extended_Description"),
+            "likelihood_of_exploit": first_words(entry, "Likelihood_Of_Exploit"),
+            "modification_dates": [date for date in dates if date],
+            "potential_mitigations": json.dumps(mitigations, ensure_ascii=False),
+            "sections": [item | {"fields": list(item["fields"].items())} for item in items]}
+
+
+def document_rows(xml: bytes) -> Iterator[dict]:
+    """One row per ``Weakness`` element at any depth, in document order, then
+    a status row (``entry_pos`` 0) whose ``parse_error`` is ``bad_xml``,
+    ``no_entries`` or NULL. Only documents that are not well-formed are
+    ``bad_xml``; the parser itself refuses entities that expand out of
+    proportion."""
     try:
         root = ET.fromstring(xml)
     except ET.ParseError:
-        yield (release_id, 0, *empty, "bad_xml")
+        yield {"entry_pos": 0, "parse_error": "bad_xml"}
         return
-    _strip_namespaces(root)
     pos = 0
-    for entry in root.iter("Weakness"):
-        pos += 1
-        dates = [clean_text(m.text) for m in entry.findall("./Content_History/Modification/Modification_Date")]
-        items = section_items(entry)
-        yield (release_id, pos, entry.get("ID", ""), entry.get("Name", ""),
-               node_text(entry.find("Description")), node_text(entry.find("Extended_Description")),
-               node_text(entry.find("Likelihood_Of_Exploit")),
-               latest_modification([d for d in dates if d]), mitigations_json(items),
-               [{"section": s, "item_pos": p, "fields": list(f.items())} for s, p, f in items], None)
-    yield (release_id, 0, *empty, None if pos else "no_entries")
+    for pos, entry in enumerate((e for e in root.iter() if local_name(e.tag) == "Weakness"), start=1):
+        yield {"entry_pos": pos} | entry_row(entry)
+    yield {"entry_pos": 0, "parse_error": None if pos else "no_entries"}
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch], max_rows: int = 512) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema(ENTRY_FIELDS)
+    for batch in batches:
+        for i in range(batch.num_rows):
+            document = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+            error = document.get("error")
+            rows = iter([{"entry_pos": 0, "parse_error": error}]) if error else document_rows(document["xml"])
+            while block := [{"release_id": document["release_id"]} | row for row in islice(rows, max_rows)]:
+                yield pa.RecordBatch.from_pylist(block, schema=PARSED_SCHEMA)
 
-    def flush(rows):
-        cols = list(zip(*rows))
-        return pa.RecordBatch.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(cols, schema)],
-                                          schema=schema)
 
-    for batch in batches:
-        rows = []
-        errors = (batch.column("error").to_pylist() if "error" in batch.schema.names
-                  else [None] * batch.num_rows)
-        for rid, xml, err in zip(batch.column("release_id").to_pylist(), batch.column("xml").to_pylist(),
-                                 errors):
-            parsed = parse_document(rid, xml) if err is None else [(rid, 0) + (None,) * 8 + (err,)]
-            for row in parsed:
-                rows.append(row)
-                if len(rows) >= max_rows:
-                    yield flush(rows)
-                    rows = []
-        if rows:
-            yield flush(rows)
+def latest_modification(dates: Column) -> Column:
+    """The greatest text that reads as year-month-day, zero-padded; if none
+    reads, the greatest text; '' for an empty array."""
+    readable = F.filter(dates, lambda text: text.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"))
+    latest = F.array_max(F.transform(readable, lambda text: text.try_cast("date")))
+    return F.coalesce(latest.cast("string"), F.array_max(dates), F.lit(""))
 
 
 def parse_entries(documents: DataFrame) -> DataFrame:
@@ -233,4 +206,8 @@ def parse_entries(documents: DataFrame) -> DataFrame:
     carries an extraction ``error`` keeps it as its status."""
     ship_package(documents.sparkSession)
     cols = ["release_id", "xml"] + (["error"] if "error" in documents.columns else [])
-    return documents.select(*cols).mapInArrow(_parse_batches, ENTRY_DDL)
+    parsed = documents.select(*cols).mapInArrow(_parse_batches, PARSED_DDL)
+    modified = F.when(F.col("entry_pos") > 0, latest_modification(F.col("modification_dates")))
+    return parsed.select("release_id", "entry_pos", "weakness_id", "title", "description", "extended_description",
+                         "likelihood_of_exploit", modified.alias("content_history_last_modified"),
+                         "potential_mitigations", "sections", "parse_error")
