@@ -87,13 +87,54 @@ def test_label_rules_and_failures(spark):
     assert (r["label"], r["prob_vulnerable"]) == ("SAFE", 1.0)
 
 
-def test_tokens_bounded_and_marked(spark):
+def test_tokens_marked():
     m = StandInClassifier()
     toks = m.tokenize("x " * 2000 + "averyveryverylongidentifier")
-    assert len(toks) == 512 and toks[0] == "<s>" and toks[-1] == "</s>"
+    assert len(toks) == 2007 and toks[0] == "<s>" and toks[-1] == "</s>"
     assert m.tokenize("averyveryverylongidentifier")[2].startswith("##")
 
 
+@pytest.mark.parametrize("count", [2, 3, 511, 512, 513, 767, 768, 2007])
+def test_windows_cover_every_token_within_the_model_input(count):
+    cut = S.windows(count, 512)
+    assert set(np.concatenate(cut)) == set(range(count))
+    assert all(len(w) <= 512 and len(set(w)) == len(w) and w[0] == 0 and w[-1] == count - 1 for w in cut)
+    assert (len(cut) == 1) == (count <= 512)
+
+
+def test_code_past_the_model_input_counts(spark):
+    class Spotter(StandInClassifier):
+        """Finds code vulnerable where the word "danger" stands."""
+
+        def embed(self, tokens):
+            assert len(tokens) <= self.max_length
+            return np.array([[float(t == "danger")] for t in tokens])
+
+        def forward(self, x):
+            return np.array([1.0, 5.0 * x.max()]), None
+
+        def loss_gradient(self, x):
+            return x
+
+    df = spark.createDataFrame([(1, "x " * 1500 + "danger"), (2, "x " * 1500)], "request_id long, code string")
+    assert {r["request_id"]: r["label"] for r in S.score_snippets(df, Spotter()).collect()} == {1: "VULNERABLE", 2: "SAFE"}
+    scored = S.attribute(df, Spotter(), methods=[SALIENCY])
+    assert [tuple(r) for r in scored.where("score > 0").select("request_id", "pos", "token").collect()] == [(1, 1501, "danger")]
+    assert scored.where("request_id = 2").count() == 1502
+
+
+def test_failed_attribution_leaves_an_error_row(spark, snippets):
+    class Broken(StandInClassifier):
+        def embed(self, tokens):
+            if "SELECT" in tokens:
+                raise RuntimeError("made-up model failure")
+            return super().embed(tokens)
+
+    got = S.attribute(snippets, Broken())
+    assert [tuple(r) for r in got.where("error is not null").collect()] == [(0, None, None, None, None, "RuntimeError")]
+    assert {r[0] for r in got.where("error is null").select("request_id").collect()} == {1, 2}
+
+
 def test_code_analysis_report(spark, sf01):
     report = S.code_analysis_query(spark, sf01).collect()
     accepted = S.accepted_snippets(spark.read.parquet(f"{sf01}/intake_requests.parquet")).count()
@@ -145,4 +186,4 @@ def test_single_model_pass_equals_separate_stages(spark, snippets):
     scores = sorted(both.drop("attributions").collect())
     assert scores == sorted(S.score_snippets(snippets).collect())
     attrs = sorted(both.selectExpr("request_id", "inline(attributions)").collect())
-    assert attrs == sorted(S.attribute(snippets).collect())
+    assert attrs == sorted(S.attribute(snippets).drop("error").collect())

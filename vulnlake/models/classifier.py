@@ -2,8 +2,8 @@
 
 An adapter provides:
 
-* ``tokenize(code) -> list[str]``: tokens including the boundary markers,
-  at most ``max_length`` of them;
+* ``tokenize(code) -> list[str]``: all tokens, between two boundary markers;
+* ``max_length``: the most tokens the model takes at once;
 * ``embed(tokens) -> array[n, d]``: input embeddings;
 * ``forward(x) -> (logits[c], attention[layers, heads, n])``: class logits
   and the attention paid by the first position to every token;
@@ -63,7 +63,6 @@ class StandInClassifier:
             pieces = [word[i:i + self.piece] for i in range(0, len(word), self.piece)]
             tokens.append(pieces[0])
             tokens.extend(SUBWORD + p for p in pieces[1:])
-        tokens = tokens[: self.max_length - 1]
         tokens.append(EOS)
         return tokens
 

@@ -6,7 +6,8 @@ explanation).
 Models run inside ``mapInPandas`` tasks: rows stream through in Arrow
 batches, each task tokenises and scores its own rows with the adapter
 (loaded once per Python worker), and only the per-token results come back
-to Spark, where every later step is a DataFrame operation.
+to Spark, where every later step is a DataFrame operation. Code longer than
+the model's input is scored in overlapping windows that cover all of it.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from vulnlake.workers import ship_package
 
 SCORE_DDL = ("request_id bigint, label string, prob_vulnerable double, confidence double, "
              "logits array<double>, token_count int, error string")
-ATTRIBUTION_DDL = "request_id bigint, method string, pos int, token string, score double"
+ATTRIBUTION_DDL = "request_id bigint, method string, pos int, token string, score double, error string"
 
 
 def spread(snippets: DataFrame) -> DataFrame:
@@ -50,10 +51,27 @@ def _labelled(logits: np.ndarray) -> tuple[str, float, float]:
     return label, prob, float(p.max())
 
 
+def windows(count: int, size: int) -> list[np.ndarray]:
+    """Positions of ``count`` tokens in windows of at most ``size``. Each holds
+    both boundary markers and overlaps the next by about half."""
+    last, inner = count - 1, size - 2
+    step = max(1, inner // 2)
+    more = -(-max(0, last - 1 - inner) // step)
+    return [np.r_[0, start:min(start + inner, last), last] for start in range(1, 2 + more * step, step)]
+
+
+def _classify(model, tokens: list[str]) -> np.ndarray:
+    """Logits of the window most likely vulnerable: one weak spot makes the
+    whole snippet vulnerable."""
+    found = [np.asarray(model.forward(model.embed([tokens[i] for i in window]))[0], dtype=float)
+             for window in windows(len(tokens), model.max_length)]
+    return max(found, key=lambda logits: _labelled(logits)[1])
+
+
 def score_snippets(snippets: DataFrame, model=None) -> DataFrame:
     """Label (VULNERABLE only when class 1 wins), probability of class 1
-    and confidence per ``(request_id, code)`` row; a row the model cannot
-    score gets NULLs and its error."""
+    and confidence per ``(request_id, code)`` row, from its window most likely
+    vulnerable; a row the model cannot score gets NULLs and its error."""
     model = model or StandInClassifier()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -62,8 +80,8 @@ def score_snippets(snippets: DataFrame, model=None) -> DataFrame:
             for rid, code in zip(pdf["request_id"], pdf["code"]):
                 try:
                     tokens = model.tokenize(code)
-                    logits, _ = model.forward(model.embed(tokens))
-                    label, prob, conf = _labelled(np.asarray(logits, dtype=float))
+                    logits = _classify(model, tokens)
+                    label, prob, conf = _labelled(logits)
                     rows.append((rid, label, prob, conf, [float(v) for v in logits], len(tokens), None))
                 except Exception as exc:  # one bad snippet must not fail the batch
                     rows.append((rid, None, None, None, None, None, type(exc).__name__))
@@ -76,6 +94,17 @@ def score_snippets(snippets: DataFrame, model=None) -> DataFrame:
 
 def _token_scores(model, tokens: list[str], methods: list[str], steps: int,
                   baseline: str) -> dict[str, np.ndarray]:
+    """Per method, each token's mean score over the windows that hold it."""
+    held, total = np.zeros(len(tokens)), {method: np.zeros(len(tokens)) for method in methods}
+    for window in windows(len(tokens), model.max_length):
+        held[window] += 1
+        for method, scores in _window_scores(model, [tokens[i] for i in window], methods, steps, baseline).items():
+            total[method][window] += scores
+    return {method: scores / held for method, scores in total.items()}
+
+
+def _window_scores(model, tokens: list[str], methods: list[str], steps: int,
+                   baseline: str) -> dict[str, np.ndarray]:
     x = model.embed(tokens)
     n = len(tokens)
     out = {}
@@ -113,18 +142,21 @@ def attribute(snippets: DataFrame, model=None, methods: list[str] | None = None,
     saliency is the L2 norm of the loss gradient per token, integrated
     gradients the L2 norm of the mean gradient at ``alpha = k / steps``
     (k = 0 .. steps-1) times the input minus the baseline, attention the
-    first position's attention averaged over heads, then layers."""
+    first position's attention averaged over heads, then layers. A snippet
+    that the model cannot attribute has one row with only its ``error``."""
     model = model or StandInClassifier()
     methods = methods or [SALIENCY, IG, ATTENTION]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            cols = {"request_id": [], "method": [], "pos": [], "token": [], "score": []}
+            cols = {"request_id": [], "method": [], "pos": [], "token": [], "score": [], "error": []}
             for rid, code in zip(pdf["request_id"], pdf["code"]):
                 try:
                     tokens = model.tokenize(code)
                     scores = _token_scores(model, tokens, methods, steps, baseline)
-                except Exception:  # an unscorable snippet yields no attribution rows
+                except Exception as exc:  # one bad snippet must not fail the batch
+                    for name, value in zip(cols, (rid, None, None, None, None, type(exc).__name__)):
+                        cols[name].append(value)
                     continue
                 for method, values in scores.items():
                     cols["request_id"].extend([rid] * len(tokens))
@@ -132,8 +164,9 @@ def attribute(snippets: DataFrame, model=None, methods: list[str] | None = None,
                     cols["pos"].extend(range(len(tokens)))
                     cols["token"].extend(tokens)
                     cols["score"].extend(float(v) for v in values)
+                    cols["error"].extend([None] * len(tokens))
             if cols["request_id"]:
-                yield pd.DataFrame(cols)
+                yield pd.DataFrame(cols).astype({"pos": "Int32"})
 
     return spread(snippets).mapInPandas(run, ATTRIBUTION_DDL)
 
@@ -145,8 +178,7 @@ def analyze_snippets(snippets: DataFrame, model=None, methods: list[str] | None
                      baseline: str = "zero") -> DataFrame:
     """Score and attribute each snippet in one model pass: the score
     columns of :func:`score_snippets` plus an array of the per-token
-    attributions of :func:`attribute` (at most ``max_length`` positions per
-    method), so a job needing both tokenises and runs the model once."""
+    attributions of :func:`attribute`, so a job needing both tokenises once."""
     model = model or StandInClassifier()
     methods = methods or [SALIENCY, IG, ATTENTION]
 
@@ -156,8 +188,8 @@ def analyze_snippets(snippets: DataFrame, model=None, methods: list[str] | None
             for rid, code in zip(pdf["request_id"], pdf["code"]):
                 try:
                     tokens = model.tokenize(code)
-                    logits, _ = model.forward(model.embed(tokens))
-                    label, prob, conf = _labelled(np.asarray(logits, dtype=float))
+                    logits = _classify(model, tokens)
+                    label, prob, conf = _labelled(logits)
                     scores = _token_scores(model, tokens, methods, steps, baseline)
                     attrs = [(m, i, t, float(v)) for m, vals in scores.items()
                              for i, (t, v) in enumerate(zip(tokens, vals))]
