@@ -131,6 +131,28 @@ def test_sync_job_tables_and_rerun(spark, sf01, tmp_path):
     assert again == snapshot
 
 
+@pytest.mark.parametrize("table", ["bronze", "state", "status"])
+def test_run_after_a_crash_completes_the_tables(spark, sf01, tmp_path, monkeypatch, table):
+    from vulnlake.plans.catalog_job import read_table_version, run_catalog_sync
+    from vulnlake.streaming import runner
+    releases = spark.read.parquet(f"{sf01}/catalog_releases.parquet")
+    wh, write = str(tmp_path / "lake"), runner.write_batch
+
+    def failing(df, folder, batch_id):
+        if folder.endswith(f"/{table}"):
+            raise OSError("made-up outage")
+        write(df, folder, batch_id)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(runner, "write_batch", failing)
+        with pytest.raises(OSError):
+            run_catalog_sync(spark, releases, wh)
+    assert run_catalog_sync(spark, releases, wh).count() == releases.count()
+    run = C.CatalogRun(releases)
+    assert sorted(read_table_version(spark, wh, "outcomes").collect()) == sorted(C.catalog_sync_outcomes(run).collect())
+    assert sorted(read_table_version(spark, wh, "bronze").collect()) == sorted(run.bronze.collect())
+
+
 def test_forced_rerun_after_plain_run_keeps_history(spark, sf01, tmp_path):
     from pyspark.sql import functions as F
 
