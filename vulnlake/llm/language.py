@@ -31,6 +31,7 @@ LETTERS = re.compile(r"[^\W\d_]{1,%d}" % crf.LONGEST)
 LEXICON_SHARE = 2e-5
 SPAN_WORDS = 40
 SPANS_PER_TEXT = 4
+SHARE_TEXTS = 500
 
 
 def letter_words(text: str | None) -> list[str]:
@@ -60,10 +61,16 @@ def build_lexicon(labelled: DataFrame, scratch: Scratch) -> tuple[list[str], dic
 
 def sample_spans(labelled: DataFrame, per_language: int) -> DataFrame:
     """One span of words from each of at most ``per_language`` texts a
-    language, chosen by a hash of the text, at a place the hash chooses."""
+    language, chosen by a hash of the text, at a place the hash chooses.
+
+    A language is drawn in shares of at most ``SHARE_TEXTS``, few enough for
+    Spark to apply the limit before the shuffle as well, so that a frequent
+    language does not send all of its texts to one task."""
+    shares = -(-per_language // SHARE_TEXTS)
     chosen = (labelled.select("lang", "text", F.xxhash64("text").alias("_order"))
-              .withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_order")))
-              .where(F.col("_rank") <= per_language))
+              .withColumn("_share", F.pmod("_order", F.lit(shares)))
+              .withColumn("_rank", F.row_number().over(Window.partitionBy("lang", "_share").orderBy("_order")))
+              .where(F.col("_rank") <= per_language // shares))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
