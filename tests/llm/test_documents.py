@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vulnlake.llm import licenses
+from vulnlake.llm import jaccard, licenses
 from vulnlake.llm.crf import forward_backward
 from vulnlake.llm.jaccard import distinct_documents, similar_documents
 from vulnlake.llm.language import held_out, language_report
@@ -64,7 +64,9 @@ def shingle_set(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("split_rows", [jaccard.SPLIT_ROWS, 1])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, split_rows):
+    monkeypatch.setattr(jaccard, "SPLIT_ROWS", split_rows)
     rng = random.Random(2)
     base = [[rng.choice("abcdefghijklmnop") * rng.randint(1, 3) for _ in range(n)] for n in (4, 9, 14, 60, 200) for _ in range(4)]
     texts = [None, "", " \n", "one"]

@@ -164,7 +164,7 @@ def small_limit(sets: DataFrame, order) -> int:
 
 def list_entries(sets: DataFrame, order, small: int) -> DataFrame:
     """One row per set and list: the list's key, the part of it (long lists are
-    dealt over several), the set, its size and the element's position."""
+    dealt over several, numbered from 1; others are part 0), the set, its size and the element's position."""
 
     def keys(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         size = len(packed) // 6
@@ -197,7 +197,7 @@ def list_entries(sets: DataFrame, order, small: int) -> DataFrame:
                 many = [len(key) for key, _, _ in columns]
                 key, position, met = (np.concatenate(part) for part in zip(*columns))
                 ids = np.repeat(np.array(ids, np.int64), many)
-                part = np.where(met > SPLIT_ROWS, ids % (met // SPLIT_ROWS + 1), 0)
+                part = np.where(met > SPLIT_ROWS, 1 + ids % (met // SPLIT_ROWS + 1), 0)
                 place = np.repeat(np.array(sizes, np.int64), many) << 32 | position
                 yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (key, part, ids, place)],
                                                  names=["key", "part", "set_id", "place"])
@@ -209,7 +209,8 @@ def list_entries(sets: DataFrame, order, small: int) -> DataFrame:
 def with_leaders(entries: DataFrame) -> DataFrame:
     """Entries of lists with several sets, each with a leader of its list: in
     half of the lists the set with the fewest rare elements, which near copies
-    are likely to resemble, in the others one that a hash chooses."""
+    are likely to resemble, in the others one that a hash chooses. A set alone
+    in its part leads itself, as other parts of the list can hold sets."""
     spread = entries.repartition("key", "part").sortWithinPartitions("key", "part")
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,11 +226,11 @@ def with_leaders(entries: DataFrame) -> DataFrame:
             yield from leaders(rest)
 
     def leaders(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-        if rows.shape[1] < 2:
+        if not rows.shape[1]:
             return
         new = np.r_[True, (rows[0, 1:] != rows[0, :-1]) | (rows[1, 1:] != rows[1, :-1])]
         number = np.cumsum(new) - 1
-        several = (np.bincount(number) > 1)[number]
+        several = (np.bincount(number) > 1)[number] | (rows[1] > 0)
         rows, number = rows[:, several], number[several]
         if not rows.shape[1]:
             return
