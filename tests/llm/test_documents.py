@@ -125,3 +125,12 @@ def test_licenses_are_found_anywhere_in_a_text(spark):
     texts = [f"{filler} {text} {filler}" for text in long] + [filler, None, "", "MIT License"]
     found = {(r.doc_id, r.license) for r in licenses.find_licenses(documents(spark, texts), templates).collect()}
     assert found == {(i, name) for i, name in enumerate(long.values())}
+
+
+def test_notices_of_few_words_are_found_whole(spark):
+    templates = spark.createDataFrame(licenses.TEMPLATES, "license string, text string")
+    texts = ["one two. All rights reserved.", "ALL RIGHTS RESERVED", "All rights are reserved.", "rights reserved",
+             "// SPDX-License-Identifier: MIT\nimport x", "SPDX-License-Identifier: other"]
+    found = {tuple(r) for r in licenses.find_licenses(documents(spark, texts), templates).collect()}
+    reserved = "LicenseRef-All-Rights-Reserved"
+    assert found == {(0, reserved, 1.0, 2), (1, reserved, 1.0, 0), (4, "MIT", 1.0, 0)}

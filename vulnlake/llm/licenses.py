@@ -1,7 +1,8 @@
 """Find license notices inside documents, with DataFrame functions alone.
 
 Texts are sequences of five-word shingles, cut into overlapping windows of a
-few widths. A window's minima under 32 permutations are its bands, of one row
+few widths. A template of fewer words is a single shingle of its own length,
+and meets the texts' shingles of that length. A window's minima under 32 permutations are its bands, of one row
 each; it is compared with the templates of its width that share a band. A
 window at least holds a quarter as many shingles of a template that it
 covers to 80% as both have together, so it misses all bands with a chance of
@@ -27,6 +28,7 @@ TEMPLATES = [
             "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
             "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
             "the Software"),
+    ("MIT", "SPDX-License-Identifier: MIT"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
@@ -35,6 +37,7 @@ TEMPLATES = [
             "that the following conditions are met"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 ]
 
 WORDS = 5
@@ -42,10 +45,10 @@ BANDS = 32
 CONTAINED = 0.8
 
 
-def shingles(words: Column) -> Column:
-    """Hashes of all runs of five words, in order."""
-    run = lambda i: F.xxhash64(*(F.get(words, i + j) for j in range(WORDS)))
-    return F.when(F.size(words) >= WORDS, F.transform(F.sequence(F.lit(0), F.size(words) - WORDS), run)).otherwise(
+def shingles(words: Column, length: int) -> Column:
+    """Hashes of all runs of ``length`` words, in order."""
+    run = lambda i: F.xxhash64(*(F.get(words, i + j) for j in range(length)))
+    return F.when(F.size(words) >= length, F.transform(F.sequence(F.lit(0), F.size(words) - length), run)).otherwise(
         F.array().cast("array<long>"))
 
 
@@ -63,10 +66,13 @@ def minima(window: Column) -> list[Column]:
 
 
 def template_bands(templates: DataFrame) -> DataFrame:
-    """Each template's shingles, width (the next power of two) and bands."""
-    held = templates.select("license", F.array_distinct(shingles(F.col("words"))).alias("template")).where("size(template) > 0")
+    """Each template's shingles, their length in words, the template's width
+    (the next power of two) and bands."""
+    length = F.least(F.size("words"), F.lit(WORDS))
+    own = F.coalesce(*(F.when(length == n, shingles(F.col("words"), n)) for n in range(1, WORDS + 1)))
+    held = templates.select("license", length.alias("length"), F.array_distinct(own).alias("template")).where("size(template) > 0")
     width = F.pow(F.lit(2), F.ceil(F.log2(F.size("template")))).cast("int")
-    return held.select("license", "template", width.alias("width"), F.posexplode(F.array(*minima(F.col("template"))))
+    return held.select("license", "length", "template", width.alias("width"), F.posexplode(F.array(*minima(F.col("template"))))
                        .alias("band", "value"))
 
 
@@ -76,12 +82,13 @@ def find_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
     first_word, where that window starts.
 
     ``templates`` has license and text; a template of fewer than five words
-    matches nothing. Null, empty and short texts have no license. Rows with
-    the same doc_id give one result.
+    matches only as a whole, one without words matches nothing. Null and empty
+    texts have no license. Rows with the same doc_id give one result.
     """
     scratch = Scratch(docs.sparkSession, "licenses")
     bands = scratch.keep(template_bands(templates.select("license", words_of(F.col("text")).alias("words"))), "bands")
     widths = sorted(row["width"] for row in bands.select("width").distinct().collect())
+    lengths = sorted(row["length"] for row in bands.select("length").distinct().collect())
     known = [row["value"] for row in bands.select("value").distinct().collect()]
     if not known:
         return docs.limit(0).select("doc_id", *(F.lit(None).cast(kind).alias(name) for name, kind in (
@@ -91,7 +98,7 @@ def find_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
     # texts and windows without one are done with. Exploding what a filter
     # leaves of an array computes it once, wherever the optimizer puts filters.
     meets = lambda column: F.arrays_overlap(column, F.array(*map(F.lit, known)))
-    hashed = F.transform(F.array(words_of(F.col("text"))), shingles)
+    hashed = F.flatten(F.transform(F.array(words_of(F.col("text"))), lambda words: F.array(*(shingles(words, n) for n in lengths))))
     texts = scratch.keep(docs.select("doc_id", F.explode(F.filter(hashed, meets)).alias("all")), "texts")
 
     def windows(width: int) -> DataFrame:
