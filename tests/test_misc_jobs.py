@@ -5,13 +5,14 @@ import pytest
 
 from vulnlake.models.embedder import HashingEmbedder
 from vulnlake.plans import catalog as C
+from vulnlake.plans import semantic
 from vulnlake.plans.runs import run_status
 from vulnlake.plans.semantic import semantic_search
 from vulnlake.sinks import silver_table_name, write_snapshot_table
 from vulnlake.sources.code_dataset import read_code_dataset
 
 
-def test_semantic_search_matches_numpy(spark, sf01):
+def test_semantic_search_matches_numpy(spark, sf01, monkeypatch):
     silver = C.CatalogRun(spark.read.parquet(f"{sf01}/catalog_releases.parquet")).silver.checkpoint()
     queries = spark.read.parquet(f"{sf01}/search_requests.parquet")
     docs = sorted(silver.select("source_id", "weakness_id", "search_text").collect())
@@ -24,10 +25,11 @@ def test_semantic_search_matches_numpy(spark, sf01):
         s = np.round(emb([q["query_text"]])[0] @ m.T, 6)
         order = sorted((i for i in range(len(docs)) if s[i] > 0), key=lambda i: (-s[i], i))[:10]
         assert [w for _, w in sorted(got.get(q["query_id"], []))] == [docs[i]["weakness_id"] for i in order]
-    approx = semantic_search(queries, silver, max_broadcast_bytes=0)
-    ex = {(r["query_id"], r["weakness_id"]) for r in semantic_search(queries, silver).collect()}
-    ap = {(r["query_id"], r["weakness_id"]) for r in approx.collect()}
-    assert len(ex & ap) / len(ex) >= 0.9
+    monkeypatch.setattr(semantic, "TILE_ROWS", 7)
+    tiled = {}
+    for r in semantic_search(queries, silver).collect():
+        tiled.setdefault(r["query_id"], []).append((r["rank"], r["weakness_id"]))
+    assert {q: sorted(rows) for q, rows in tiled.items()} == {q: sorted(rows) for q, rows in got.items()}
 
 
 def test_snapshot_tables(spark, tmp_path):

@@ -1,12 +1,9 @@
 """Dense-embedding catalog search with a caller-supplied text embedder.
 
-Both sides are embedded in ``mapInPandas`` tasks. The catalog is a bounded
-dimension table: when its size is within ``max_broadcast_bytes`` the
-entry matrix is broadcast once and every query task scores its own batch
-with one matrix product and keeps its top k, so queries scale out and
-never pair up with entries in a join. Beyond the bound the search falls
-back to a random-projection LSH join (bucket equi-joins, then exact
-re-ranking of the candidates), which is approximate.
+Both sides are embedded in ``mapInPandas`` tasks and packed into tiles. Every
+query tile meets every entry tile in one matrix product, which keeps each
+query's k best of that tile; these short lists are then merged. No side is
+held whole in one place, and the result is exact at every size.
 """
 
 from __future__ import annotations
@@ -15,16 +12,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vulnlake.llm.mixing import ordinals
+from vulnlake.llm.scratch import Scratch
+from vulnlake.llm.tiles import matrix, runs
+from vulnlake.llm.vector_search import best
 from vulnlake.models.embedder import HashingEmbedder
 from vulnlake.plans.catalog import CatalogRun
 from vulnlake.sources.tables import read_table
 from vulnlake.workers import ship_package
 
 KEYS = ["source_id", "weakness_id"]
-HITS_DDL = "query_id bigint, rank int, score double, source_id string, weakness_id string"
+TILE_ROWS = 4096
+STRIP_ROWS = 256
 
 
 def embed_texts(df: DataFrame, key_cols: list[str], text: str, embedder=None) -> DataFrame:
@@ -43,61 +46,57 @@ def embed_texts(df: DataFrame, key_cols: list[str], text: str, embedder=None) ->
     return df.select(*key_cols, text).mapInPandas(run, f"{schema}, vector array<double>")
 
 
-def semantic_search(queries: DataFrame, silver: DataFrame, k: int = 10, embedder=None,
-                    max_broadcast_bytes: int = 256 << 20) -> DataFrame:
-    """Top-``k`` entries per query by cosine of dense embeddings."""
+def tiles_of(vectors: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` and vector in tiles, rows ascending by ``keys``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, table in runs(batches, TILE_ROWS):
+            table = table.sort_by([(key, "ascending") for key in keys])
+            columns = [pa.array([table[key].to_pylist()], pa.list_(table.schema.field(key).type)) for key in keys]
+            data = matrix(table["vector"].combine_chunks()).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([number]), *columns, pa.array([data])], names=["number", *keys, "data"])
+
+    lists = ", ".join(f"{key} array<{vectors.schema[key].dataType.simpleString()}>" for key in keys)
+    return vectors.select(*keys, "vector").mapInArrow(cut, f"number long, {lists}, data binary")
+
+
+def semantic_search(queries: DataFrame, silver: DataFrame, k: int = 10, embedder=None) -> DataFrame:
+    """Top-``k`` entries per query by cosine of dense embeddings, exact at any
+    size; ties go to the smaller (source_id, weakness_id)."""
     embedder = embedder or HashingEmbedder()
+    scratch = Scratch(queries.sparkSession, "semantic")
     q = embed_texts(queries.filter(F.col("query_text").isNotNull()), ["query_id"], "query_text", embedder)
     e = embed_texts(silver, KEYS, "search_text", embedder)
-    spark = queries.sparkSession
-    n_entries = silver.count()
-    dim = len(embedder(["probe"])[0])
-    if n_entries * dim * 8 <= max_broadcast_bytes:
-        rows = e.collect()
-        matrix = np.array([r["vector"] for r in rows], dtype=float).reshape(len(rows), dim)
-        keys = [(r["source_id"], r["weakness_id"]) for r in rows]
-        order = sorted(range(len(keys)), key=lambda i: keys[i])
-        shared = spark.sparkContext.broadcast((matrix[order], [keys[i] for i in order]))
-
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            m, ks = shared.value
-            for pdf in batches:
-                out = []
-                if len(ks) and len(pdf):
-                    qv = np.array(pdf["vector"].tolist(), dtype=float)
-                    scores = np.round(qv @ m.T, 6)
-                    for row, qid in enumerate(pdf["query_id"]):
-                        s = scores[row]
-                        cand = np.nonzero(s > 0)[0]
-                        # descending score, ties by (source_id, weakness_id) = matrix order
-                        top = cand[np.lexsort((cand, -s[cand]))][:k]
-                        out.extend((qid, r + 1, float(s[i]), ks[i][0], ks[i][1]) for r, i in enumerate(top))
-                yield pd.DataFrame(out, columns=["query_id", "rank", "score", "source_id", "weakness_id"])
-
-        hits = q.mapInPandas(run, HITS_DDL)
-    else:
-        hits = _lsh_search(q, e, k)
+    entries = scratch.keep(tiles_of(e, KEYS), "entries")
+    numbers = scratch.keep(ordinals(entries.select("number"), "number", "shard", scratch), "numbers")
+    # Each query tile is sent to every entry tile.
+    last = F.lit(max(numbers.count(), 1) - 1).cast("long")
+    asked = tiles_of(q, ["query_id"]).select("query_id", F.col("number").alias("tile"), F.col("data").alias("asked"),
+                                             F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("shard"))
+    pairs = asked.join(entries.join(numbers, "number").drop("number"), "shard")
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids = np.array(row["query_id"], np.int64)
+                x = np.frombuffer(row["asked"]).reshape(len(ids), -1)
+                y = np.frombuffer(row["data"]).reshape(len(row["weakness_id"]), -1)
+                names = [pa.array(row[key], pa.string()) for key in KEYS]
+                for start in range(0, len(x), STRIP_ROWS):
+                    # Whole millionths, so that equal scores are equal in every tile.
+                    scores = np.rint(x[start:start + STRIP_ROWS] @ y.T * 1e6).astype(np.int64)
+                    scores[scores <= 0] = np.iinfo(np.int64).min
+                    at, found = best(scores, np.arange(len(y)), k)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[start + at]), pa.array(np.full(len(at), row["tile"])), pa.array(start + at), pa.array(scores[at, found] / 1e6), *(name.take(pa.array(found)) for name in names)],
+                        names=["query_id", "tile", "place", "score", *KEYS])
+
+    # Requests that share an id are answered each on its own.
+    order = Window.partitionBy("query_id", "tile", "place").orderBy(F.desc("score"), *KEYS)
+    hits = (pairs.mapInArrow(multiply, "query_id long, tile long, place long, score double, source_id string, weakness_id string")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
     return hits.join(silver.select(*KEYS, "title"), KEYS, "left").select(
-        "query_id", "rank", "score", *KEYS, "title")
-
-
-def _lsh_search(q: DataFrame, e: DataFrame, k: int, bucket_length: float = 1.0,
-                tables: int = 8) -> DataFrame:
-    from pyspark.ml.feature import BucketedRandomProjectionLSH
-    from pyspark.ml.functions import array_to_vector
-
-    qv = q.withColumn("features", array_to_vector("vector"))
-    ev = e.withColumn("features", array_to_vector("vector"))
-    lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes",
-                                      bucketLength=bucket_length, numHashTables=tables).fit(ev)
-    # Unit vectors: Euclidean distance d gives cosine 1 - d^2 / 2.
-    pairs = lsh.approxSimilarityJoin(qv, ev, threshold=np.sqrt(2.0), distCol="dist")
-    scored = pairs.select(F.col("datasetA.query_id").alias("query_id"),
-                          F.col("datasetB.source_id").alias("source_id"),
-                          F.col("datasetB.weakness_id").alias("weakness_id"),
-                          F.round(1 - F.col("dist") * F.col("dist") / 2, 6).alias("score")).filter("score > 0")
-    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), *KEYS)
-    return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+        "query_id", F.col("rank").cast("int").alias("rank"), "score", *KEYS, "title")
 
 
 def semantic_search_model_query(spark: SparkSession, base_dir: str) -> DataFrame:
