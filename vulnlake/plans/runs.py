@@ -4,7 +4,8 @@ Input tables: ``tickets(ticket_id, run_id)`` (run id NULL when no run was
 started), ``runs(run_id, life_cycle_state, result_state, state_message)``,
 ``tasks(run_id, task_key, task_run_id, life_cycle_state, result_state,
 state_message)`` and ``outputs(run_id, notebook_output)`` keyed by run or
-task run id.
+task run id. An optional ``error`` in ``outputs`` says why an output could not
+be fetched.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ def run_status(tickets: DataFrame, runs: DataFrame, tasks: DataFrame, outputs: D
     """Per ticket: NOT_FOUND without a known run; RUNNING until the run's
     life cycle is final; then SUCCESS (with each task's output, or the
     run's own output when it has no tasks; a task without a run id gets an
-    error), FAILED with the state message as reason, or UNKNOWN."""
-    out = outputs.select("run_id", "notebook_output")
+    error, as does an output that could not be fetched), FAILED with the state message as reason, or UNKNOWN."""
+    error = F.col("error") if "error" in outputs.columns else F.lit(None).cast("string")
+    out = outputs.select("run_id", "notebook_output", error.alias("output_error"))
     task_rows = (tasks.join(out.withColumnRenamed("run_id", "task_run_id"), "task_run_id", "left")
                  .select("run_id", F.struct(
                      "task_key", F.col("task_run_id").alias("run_id"),
@@ -29,7 +31,7 @@ def run_status(tickets: DataFrame, runs: DataFrame, tasks: DataFrame, outputs: D
                      F.coalesce("result_state", F.lit("UNKNOWN")).alias("result_state"),
                      "state_message", F.col("notebook_output").alias("output"),
                      F.when(F.col("task_run_id").isNull(), F.lit("Missing task run_id"))
-                     .alias("error")).alias("t")))
+                     .otherwise(F.col("output_error")).alias("error")).alias("t")))
     per_run = task_rows.groupBy("run_id").agg(F.sort_array(F.collect_list("t")).alias("tasks"))
     j = (tickets.join(runs, "run_id", "left").join(per_run, "run_id", "left")
          .join(out.withColumnRenamed("notebook_output", "run_output"), "run_id", "left"))
@@ -40,12 +42,13 @@ def run_status(tickets: DataFrame, runs: DataFrame, tasks: DataFrame, outputs: D
               .when(F.col("result_state") == "FAILED", F.lit("FAILED")).otherwise(F.lit("UNKNOWN")))
     no_tasks = F.coalesce(F.size("tasks"), F.lit(0)) <= 0
     success_tasks = F.transform(F.col("tasks"), lambda t: t.withField(
-        "output", F.when(t["run_id"].isNull(), F.lit(None).cast("string")).otherwise(t["output"])))
-    hide_output = F.transform(F.col("tasks"), lambda t: t.withField("output", F.lit(None).cast("string"))
+        "output", F.when(t["run_id"].isNotNull(), t["output"])))
+    hide_output = F.transform(F.col("tasks"), lambda t: t.withField("output", F.when(F.lit(False), t["output"]))
                               .withField("error", F.lit(None).cast("string")))
     return j.select(
         "ticket_id", F.when(known, F.col("run_id")).alias("run_id"), status.alias("status"),
         F.when(status == "FAILED", F.col("state_message")).alias("reason"),
         F.when(status == "UNKNOWN", F.col("result_state")).alias("result_state"),
         F.when((status == "SUCCESS") & no_tasks, F.col("run_output")).alias("result"),
+        F.when((status == "SUCCESS") & no_tasks, F.col("output_error")).alias("error"),
         F.when(status == "SUCCESS", success_tasks).when(known, hide_output).alias("tasks"))
