@@ -11,19 +11,24 @@ by chance then, which the estimate of similarity allows for.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
+from xxhash import xxh3_128_digest
 
-from vulnlake.llm.shingles import WordHashes
+from vulnlake.llm.shingles import SHINGLE_WORDS, WordHashes
+from vulnlake.llm.tokens import slices
 from vulnlake.workers import ship_package
 
 BINS = 256
 BITS = 4
 HASH_BITS = 48
+KNOWN_TEXTS = 50_000
+BATCH_BYTES = 1 << 20
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -34,32 +39,69 @@ def scramble(x: np.ndarray) -> np.ndarray:
 
 
 class Fingerprints:
-    """Fingerprints of texts as hexadecimal digits, one digit a bin."""
+    """Fingerprints of texts as hexadecimal digits, one digit a bin. Those of
+    the latest texts are remembered by digest, since texts often repeat."""
 
     def __init__(self):
-        self.words = WordHashes()
+        self.words, self.known = WordHashes(), {}
         cells = np.arange(1, BINS * BINS + 1, dtype=np.uint64).reshape(BINS, BINS)
-        # turn[i, j]: when bin i, being empty, visits bin j.
-        self.turn = scramble(cells).argsort(axis=1).argsort(axis=1).astype(np.int16)
+        # The bins that each bin visits in turn when it is empty.
+        self.visits = scramble(cells).argsort(axis=1)
         self.salt = scramble(np.arange(BINS, dtype=np.uint64) << np.uint64(HASH_BITS))
 
-    def of(self, text: str) -> str:
+    def of(self, texts: list[str]) -> list[str]:
         """A text without words has the empty fingerprint."""
-        hashes = self.words.shingles(text.encode())
-        if not len(hashes):
-            return ""
-        bins = (hashes >> np.uint64(HASH_BITS - BINS.bit_length() + 1)).astype(np.int64)
-        # The hashes ascend, so a bin's first one is its least.
-        first = np.flatnonzero(np.diff(bins, prepend=-1))
-        filled = bins[first]
-        least = np.empty(BINS, np.uint64)
-        least[filled] = hashes[first]
-        empty = np.setdiff1d(np.arange(BINS), filled, assume_unique=True)
-        if len(empty):
-            least[empty] = hashes[first][self.turn[np.ix_(empty, filled)].argmin(axis=1)]
+        texts = [text.encode() for text in texts]
+        names = list(map(xxh3_128_digest, texts))
+        if len(self.known) > KNOWN_TEXTS:
+            self.known.clear()
+        new = {name: text for name, text in zip(names, texts) if name not in self.known}
+        keys, sizes = list(new), np.fromiter(map(len, new.values()), np.int64, len(new))
+        for part in slices(sizes, BATCH_BYTES):
+            self.known.update(zip(keys[part], self.compute([new[key] for key in keys[part]])))
+        return [self.known[name] for name in names]
+
+    def shingle_hashes(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All shingles of some texts: the number of the text, and the hash. A
+        text of fewer words is one shingle."""
+        if len(self.words) > self.words.limit:
+            self.words.clear()
+        words = [text.lower().split() for text in texts]
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        total = int(sizes.sum())
+        hashes = np.zeros(total + SHINGLE_WORDS, np.uint64)
+        hashes[:total] = np.fromiter(map(self.words.__getitem__, chain.from_iterable(words)), np.uint64, total)
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        left = np.repeat(np.cumsum(sizes), sizes) - np.arange(total)
+        width = np.minimum(sizes, SHINGLE_WORDS)[owner]
+        mixed = width.astype(np.uint64)
+        for i in range(SHINGLE_WORDS):
+            mixed = scramble(mixed + np.where(i < width, hashes[i:i + total], 0))
+        starts = left >= width
+        return owner[starts], mixed[starts] >> np.uint64(64 - HASH_BITS)
+
+    def compute(self, texts: list[bytes]) -> list[str]:
+        owner, hashes = self.shingle_hashes(texts)
+        ordered = np.sort(owner.astype(np.uint64) << np.uint64(HASH_BITS) | hashes)
+        # Texts have BINS cells each; a cell's first hash is its least.
+        cells = (ordered >> np.uint64(HASH_BITS - BINS.bit_length() + 1)).astype(np.int64)
+        first = np.flatnonzero(np.diff(cells, prepend=-1))
+        least, filled = np.zeros(len(texts) * BINS, np.uint64), np.zeros(len(texts) * BINS, bool)
+        least[cells[first]] = ordered[first] & np.uint64((1 << HASH_BITS) - 1)
+        filled[cells[first]] = True
+        some = filled.reshape(-1, BINS).any(axis=1)
+        empty = np.flatnonzero(~filled & np.repeat(some, BINS))
+        for turn in range(BINS):
+            if not len(empty):
+                break
+            visited = empty - empty % BINS + self.visits[empty % BINS, turn]
+            lent = filled[visited]
+            least[empty[lent]] = least[visited[lent]]
+            empty = empty[~lent]
         # Salted by bin, so that bins with one hash don't agree all at once.
-        low = (scramble(least ^ self.salt) & np.uint64((1 << BITS) - 1)).astype(np.uint8)
-        return (low[::2] << BITS | low[1::2]).tobytes().hex()
+        low = (scramble(least.reshape(-1, BINS) ^ self.salt) & np.uint64((1 << BITS) - 1)).astype(np.uint8)
+        packed = low[:, ::2] << BITS | low[:, 1::2]
+        return [row.tobytes().hex() if any_ else "" for row, any_ in zip(packed, some)]
 
 
 @lru_cache(maxsize=1)
@@ -71,7 +113,7 @@ def maker() -> Fingerprints:
 @F.pandas_udf(StringType())
 def fingerprint(texts: pd.Series) -> pd.Series:
     """The fingerprint of each text; a null text counts as empty."""
-    return texts.fillna("").map(maker().of)
+    return pd.Series(maker().of(texts.fillna("").tolist()), dtype=object)
 
 
 @F.pandas_udf(DoubleType())
