@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 from xxhash import xxh3_128_digest
 
+from vulnlake.llm.scratch import bound_batches
 from vulnlake.llm.shingles import SHINGLE_WORDS, WordHashes
 from vulnlake.llm.tokens import slices
 from vulnlake.workers import ship_package
@@ -137,6 +138,7 @@ def compare_texts(docs: DataFrame, text: str, others: list[str]) -> DataFrame:
     are replaced.
     """
     ship_package(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     prints = {f"{name}_fingerprint": fingerprint(name) for name in [text, *others]}
     return docs.withColumns(prints).withColumns({
         f"near_{other}": likeness(f"{text}_fingerprint", f"{other}_fingerprint") for other in others})

@@ -10,6 +10,11 @@ from vulnlake.session import scratch_path
 BATCH_BYTES = 8 << 20
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send rows to Python in small batches: they can hold whole texts or matrices."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 class Scratch:
     """A new folder under the session's shared checkpoint folder.
 
@@ -21,8 +26,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
-        # Rows of these jobs can hold whole texts or matrices.
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        bound_batches(spark)
         self.folder = scratch_path(spark, name)
         self._made = 0
         self._paths: dict[int, str] = {}
