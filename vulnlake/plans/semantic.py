@@ -1,6 +1,6 @@
 """Dense-embedding catalog search with a caller-supplied text embedder.
 
-Both sides are embedded in ``mapInPandas`` tasks and packed into tiles. Every
+Both sides are embedded in Arrow tasks and packed into tiles. Every
 query tile meets every entry tile in one matrix product, which keeps each
 query's k best of that tile; these short lists are then merged. No side is
 held whole in one place, and the result is exact at every size.
@@ -11,17 +11,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vulnlake.llm.mixing import ordinals
-from vulnlake.llm.scratch import Scratch
-from vulnlake.llm.tiles import matrix, runs
-from vulnlake.llm.vector_search import best
 from vulnlake.models.embedder import HashingEmbedder
 from vulnlake.plans.catalog import CatalogRun
+from vulnlake.session import materialize
 from vulnlake.sources.tables import read_table
 from vulnlake.workers import ship_package
 
@@ -30,49 +26,48 @@ TILE_ROWS = 4096
 STRIP_ROWS = 256
 
 
-def embed_texts(df: DataFrame, key_cols: list[str], text: str, embedder=None) -> DataFrame:
-    """``key_cols, vector`` with the embedder's unit vectors of ``text``."""
-    embedder = embedder or HashingEmbedder()
+def embedded_tiles(df: DataFrame, keys: list[str], text: str, embedder) -> DataFrame:
+    """The texts of ``df`` as matrices of unit vectors, one row of the result
+    for up to ``TILE_ROWS`` texts: ``keys`` as arrays and ``data``."""
     ship_package(df.sparkSession)
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*key_cols).schema.fields)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            vecs = embedder(pdf[text].fillna("").tolist())
-            out = pdf[key_cols].copy()
-            out["vector"] = [v.astype(float).tolist() for v in vecs]
-            yield out
-
-    return df.select(*key_cols, text).mapInPandas(run, f"{schema}, vector array<double>")
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), TILE_ROWS):
+                rows = pa.Table.from_batches([batch.slice(start, TILE_ROWS)]).sort_by([(key, "ascending") for key in keys])
+                vectors = np.stack(embedder([value or "" for value in rows[text].to_pylist()])).astype(float)
+                names = [pa.array([rows[key].to_pylist()], pa.list_(rows.schema.field(key).type)) for key in keys]
+                yield pa.RecordBatch.from_arrays([*names, pa.array([vectors.tobytes()])], names=[*keys, "data"])
 
-def tiles_of(vectors: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys`` and vector in tiles, rows ascending by ``keys``."""
+    lists = ", ".join(f"{key} array<{df.schema[key].dataType.simpleString()}>" for key in keys)
+    return df.select(*keys, text).mapInArrow(pack, f"{lists}, data binary")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, table in runs(batches, TILE_ROWS):
-            table = table.sort_by([(key, "ascending") for key in keys])
-            columns = [pa.array([table[key].to_pylist()], pa.list_(table.schema.field(key).type)) for key in keys]
-            data = matrix(table["vector"].combine_chunks()).tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([number]), *columns, pa.array([data])], names=["number", *keys, "data"])
 
-    lists = ", ".join(f"{key} array<{vectors.schema[key].dataType.simpleString()}>" for key in keys)
-    return vectors.select(*keys, "vector").mapInArrow(cut, f"number long, {lists}, data binary")
+def best_of_tile(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the ``k`` greatest positive whole scores of each row,
+    ties to the smaller column."""
+    width = scores.shape[1]
+    order = scores * width + np.arange(width)[::-1]
+    columns = np.argpartition(order, -k, axis=1)[:, -k:] if width > k else np.broadcast_to(np.arange(width), scores.shape)
+    rows = np.repeat(np.arange(len(scores)), columns.shape[1])
+    columns = columns.ravel()
+    positive = scores[rows, columns] > 0
+    return rows[positive], columns[positive]
 
 
 def semantic_search(queries: DataFrame, silver: DataFrame, k: int = 10, embedder=None) -> DataFrame:
     """Top-``k`` entries per query by cosine of dense embeddings, exact at any
     size; ties go to the smaller (source_id, weakness_id)."""
     embedder = embedder or HashingEmbedder()
-    scratch = Scratch(queries.sparkSession, "semantic")
-    q = embed_texts(queries.filter(F.col("query_text").isNotNull()), ["query_id"], "query_text", embedder)
-    e = embed_texts(silver, KEYS, "search_text", embedder)
-    entries = scratch.keep(tiles_of(e, KEYS), "entries")
-    numbers = scratch.keep(ordinals(entries.select("number"), "number", "shard", scratch), "numbers")
+    entries = materialize(embedded_tiles(silver, KEYS, "search_text", embedder)
+                          .withColumn("number", F.monotonically_increasing_id()), "semantic-entries")
+    # One narrow row per tile, so one task can number them.
+    numbers = entries.select("number", (F.row_number().over(Window.orderBy("number")) - 1).cast("long").alias("shard"))
+    last = F.lit(max(entries.count(), 1) - 1).cast("long")
     # Each query tile is sent to every entry tile.
-    last = F.lit(max(numbers.count(), 1) - 1).cast("long")
-    asked = tiles_of(q, ["query_id"]).select("query_id", F.col("number").alias("tile"), F.col("data").alias("asked"),
-                                             F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("shard"))
+    asked = embedded_tiles(queries.where("query_text is not null"), ["query_id"], "query_text", embedder).withColumn(
+        "tile", F.monotonically_increasing_id()).select(
+        "query_id", "tile", F.col("data").alias("asked"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("shard"))
     pairs = asked.join(entries.join(numbers, "number").drop("number"), "shard")
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,11 +80,10 @@ def semantic_search(queries: DataFrame, silver: DataFrame, k: int = 10, embedder
                 for start in range(0, len(x), STRIP_ROWS):
                     # Whole millionths, so that equal scores are equal in every tile.
                     scores = np.rint(x[start:start + STRIP_ROWS] @ y.T * 1e6).astype(np.int64)
-                    scores[scores <= 0] = np.iinfo(np.int64).min
-                    at, found = best(scores, np.arange(len(y)), k)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[start + at]), pa.array(np.full(len(at), row["tile"])), pa.array(start + at), pa.array(scores[at, found] / 1e6), *(name.take(pa.array(found)) for name in names)],
-                        names=["query_id", "tile", "place", "score", *KEYS])
+                    at, found = best_of_tile(scores, k)
+                    columns = {"query_id": ids[start + at], "tile": np.full(len(at), row["tile"]), "place": start + at,
+                               "score": scores[at, found] / 1e6} | {key: name.take(pa.array(found)) for key, name in zip(KEYS, names)}
+                    yield pa.RecordBatch.from_pydict(columns)
 
     # Requests that share an id are answered each on its own.
     order = Window.partitionBy("query_id", "tile", "place").orderBy(F.desc("score"), *KEYS)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import io
 import json
+import re
 import zipfile
 from collections.abc import Iterator
 from itertools import islice
@@ -165,15 +166,35 @@ def entry_row(entry: ET.Element) -> dict:
             "sections": [item | {"fields": list(item["fields"].items())} for item in items]}
 
 
+# The encoding that an XML declaration names, for documents whose declaration
+# is readable as ASCII.
+DECLARED_ENCODING = re.compile(rb"""^(?:\xef\xbb\xbf)?(<\?xml[^>]*?)\s+encoding\s*=\s*["']([A-Za-z0-9._-]+)["']([^>]*>)""")
+
+
+def document_root(xml: bytes) -> ET.Element | None:
+    """The root element, or None for a document that can't be read: one that is
+    not well-formed, or whose bytes don't follow the encoding it declares. The
+    XML parser knows few encodings itself; Python decodes the others."""
+    try:
+        return ET.fromstring(xml)
+    except ET.ParseError:
+        return None
+    except (ValueError, LookupError):
+        declared = DECLARED_ENCODING.match(xml)
+    try:
+        return ET.fromstring(xml[declared.end():].decode(declared[2].decode())) if declared else None
+    except (ET.ParseError, ValueError, LookupError):
+        return None
+
+
 def document_rows(xml: bytes) -> Iterator[dict]:
     """One row per ``Weakness`` element at any depth, in document order, then
     a status row (``entry_pos`` 0) whose ``parse_error`` is ``bad_xml``,
-    ``no_entries`` or NULL. Only documents that are not well-formed are
-    ``bad_xml``; the parser itself refuses entities that expand out of
-    proportion."""
-    try:
-        root = ET.fromstring(xml)
-    except ET.ParseError:
+    ``no_entries`` or NULL. Only documents that are not well-formed, or in an
+    unknown encoding, are ``bad_xml``; the parser itself refuses entities that
+    expand out of proportion."""
+    root = document_root(xml)
+    if root is None:
         yield {"entry_pos": 0, "parse_error": "bad_xml"}
         return
     pos = 0
