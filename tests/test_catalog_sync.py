@@ -1,9 +1,19 @@
 """The windowed catalog replay against a plain sequential re-implementation."""
 
+import datetime as dt
+import io
+import os
+import zipfile
+
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from vulnlake.functions.catalog import parse_flag
 from vulnlake.plans import catalog as C
+from vulnlake.plans.catalog_job import read_table_version, run_catalog_sync
+from vulnlake.plans.rebuild import rebuild_report
+from vulnlake.sources.documents import read_documents
 
 CONTENT = C.CONTENT
 
@@ -84,7 +94,6 @@ def _sequential(run, force=False):
 @pytest.mark.parametrize("where", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("force", ["false", "yes"])
 def test_replay_equals_sequential_merges(spark, where, force):
-    import os
     base = os.path.join(os.environ["TEST_DATA_DIR"], where)
     run = C.CatalogRun(spark.read.parquet(f"{base}/catalog_releases.parquet"), force=force)
     outcomes, bronze, counts, silver_counts, feed = _sequential(run, force=parse_flag(force))
@@ -110,30 +119,30 @@ def test_replay_equals_sequential_merges(spark, where, force):
 
 
 def test_sync_job_tables_and_rerun(spark, sf01, tmp_path):
-    from vulnlake.plans.catalog_job import read_table_version, run_catalog_sync
     releases = spark.read.parquet(f"{sf01}/catalog_releases.parquet")
     wh = str(tmp_path / "lake")
     first = run_catalog_sync(spark, releases, wh).collect()
     run = C.CatalogRun(releases)
     assert sorted(first) == sorted(C.catalog_sync_outcomes(run).collect())
-    snapshot = {t: sorted(read_table_version(spark, wh, t).collect()) for t in
+    columns = {"bronze": C.BRONZE_COLUMNS, "silver": C.SILVER_COLUMNS}
+    snapshot = {t: sorted(read_table_version(spark, wh, t).select(*columns.get(t, ["*"])).collect()) for t in
                 ["status", "outcomes", "bronze", "silver", "silver_feed", "alerts", "state"]}
     assert snapshot["bronze"] == sorted(run.bronze.collect())
     assert snapshot["silver"] == sorted(run.silver.collect())
-    state_cols = C.sync_state_log(run).columns
-    assert sorted(read_table_version(spark, wh, "state").select(*state_cols).collect()) == \
-        sorted(C.sync_state_log(run).collect())
-    raw = spark.read.parquet(f"{wh}/raw")
-    assert raw.count() == C.raw_release_landing(run).count()
+    states = read_table_version(spark, wh, "state").drop("trigger", "raw_xml_path")
+    assert sorted(states.collect()) == sorted(C.sync_states(run).collect())
+    assert sorted(C.latest_states(states).collect()) == sorted(C.sync_state_log(run).collect())
+    raw = read_documents(spark, f' "{wh}/raw/*/*/*.xml" ')
+    assert sorted(r[0] for r in raw.select(F.sha2("content", 256)).collect()) == \
+        sorted(r.xml_sha256 for r in C.raw_release_landing(run).collect())
     # A second run on the same input changes nothing.
     assert run_catalog_sync(spark, releases, wh).count() == 0
-    again = {t: sorted(read_table_version(spark, wh, t).collect()) for t in snapshot}
+    again = {t: sorted(read_table_version(spark, wh, t).select(*columns.get(t, ["*"])).collect()) for t in snapshot}
     assert again == snapshot
 
 
 @pytest.mark.parametrize("table", ["bronze", "state", "status"])
 def test_run_after_a_crash_completes_the_tables(spark, sf01, tmp_path, monkeypatch, table):
-    from vulnlake.plans.catalog_job import read_table_version, run_catalog_sync
     from vulnlake.streaming import runner
     releases = spark.read.parquet(f"{sf01}/catalog_releases.parquet")
     wh, write = str(tmp_path / "lake"), runner.write_batch
@@ -150,13 +159,10 @@ def test_run_after_a_crash_completes_the_tables(spark, sf01, tmp_path, monkeypat
     assert run_catalog_sync(spark, releases, wh).count() == releases.count()
     run = C.CatalogRun(releases)
     assert sorted(read_table_version(spark, wh, "outcomes").collect()) == sorted(C.catalog_sync_outcomes(run).collect())
-    assert sorted(read_table_version(spark, wh, "bronze").collect()) == sorted(run.bronze.collect())
+    assert sorted(read_table_version(spark, wh, "bronze").select(*C.BRONZE_COLUMNS).collect()) == sorted(run.bronze.collect())
 
 
 def test_forced_rerun_after_plain_run_keeps_history(spark, sf01, tmp_path):
-    from pyspark.sql import functions as F
-
-    from vulnlake.plans.catalog_job import read_table_version, run_catalog_sync
     releases = spark.read.parquet(f"{sf01}/catalog_releases.parquet")
     order = releases.orderBy("landed_at", "release_id").select("release_id").collect()
     half = [r[0] for r in order[: len(order) // 2]]
@@ -165,7 +171,74 @@ def test_forced_rerun_after_plain_run_keeps_history(spark, sf01, tmp_path):
     run_catalog_sync(spark, releases, wh)
     outcomes = sorted(read_table_version(spark, wh, "outcomes").collect())
     assert outcomes == sorted(C.catalog_sync_outcomes(C.CatalogRun(releases)).collect())
-    assert sorted(read_table_version(spark, wh, "bronze").collect()) == sorted(C.CatalogRun(releases).bronze.collect())
+    assert sorted(read_table_version(spark, wh, "bronze").select(*C.BRONZE_COLUMNS).collect()) == sorted(C.CatalogRun(releases).bronze.collect())
+
+
+ORDERED = ["outcomes", "bronze", "silver", "silver_feed", "alerts", "state"]
+
+
+@pytest.mark.parametrize("shuffle", ["-release_id", "hash(release_id) % 4"])
+def test_releases_in_any_order_give_the_tables_of_one_run(spark, sf01, tmp_path, shuffle):
+    releases = spark.read.parquet(f"{sf01}/catalog_releases.parquet")
+    whole, parts = str(tmp_path / "whole"), str(tmp_path / "parts")
+    run_catalog_sync(spark, releases, whole)
+    part = F.dense_rank().over(Window.orderBy(F.expr(shuffle)))
+    dealt = releases.withColumn("_part", F.least(part, F.lit(3))).cache()
+    for number in range(1, 4):
+        run_catalog_sync(spark, dealt.where(F.col("_part") == number).drop("_part"), parts)
+    for table in ORDERED:
+        drop = ["raw_xml_path"] if table == "state" else []
+        assert sorted(map(str, read_table_version(spark, parts, table).drop(*drop).collect())) == \
+            sorted(map(str, read_table_version(spark, whole, table).drop(*drop).collect())), table
+
+
+def data_files(folder):
+    return {str(path) for path in folder.rglob("*.parquet") if "rows" in path.parts}
+
+
+def test_a_release_rewrites_only_changed_parts_of_silver(spark, sf01, tmp_path):
+    """The catalogs are made up for the test."""
+    releases = spark.read.parquet(f"{sf01}/catalog_releases.parquet")
+
+    def landed(number, titles):
+        entries = "".join(f'<Weakness ID="{i}" Name="{title}"><Content_History><Modification><Modification_Date>2026-01-0{number}'
+                          "</Modification_Date></Modification></Content_History></Weakness>" for i, title in enumerate(titles, 1))
+        data = io.BytesIO()
+        with zipfile.ZipFile(data, "w") as archive:
+            archive.writestr("cwec_latest.xml", f"<Weakness_Catalog>{entries}</Weakness_Catalog>")
+        return spark.createDataFrame([(number, "made-up", "f", f'"{number}"', None, dt.datetime(2026, 1, number), data.getvalue())],
+                                     releases.schema)
+
+    wh, names = tmp_path / "lake", [f"Entry {i}" for i in range(40)]
+    run_catalog_sync(spark, landed(1, names), str(wh))
+    before = data_files(wh / "silver")
+    run_catalog_sync(spark, landed(2, names), str(wh))
+    assert data_files(wh / "silver") == before
+    run_catalog_sync(spark, landed(3, ["Changed", "DEPRECATED: gone", *names[2:39]]), str(wh))
+    assert before < data_files(wh / "silver") and len(data_files(wh / "silver") - before) <= 3
+    rows = {r.weakness_id: r for r in read_table_version(spark, str(wh), "silver").collect()}
+    assert len(rows) == 38 and {i: r.changed_release_id for i, r in rows.items() if r.changed_release_id != 1} == {"1": 3}
+    assert rows["1"].vulnerability_mapping_notes == "{}" and rows["1"].alternative_terms == "[]"
+
+
+def test_rebuild_from_raw_files(spark, sf01, tmp_path):
+    releases = spark.read.parquet(f"{sf01}/catalog_releases.parquet")
+    wh = str(tmp_path / "lake")
+    run_catalog_sync(spark, releases, wh)
+    states = read_table_version(spark, wh, "state").select(
+        "release_id", "source_id", "version_id", F.col("processed_at_utc").alias("landed_at"), F.col("completed_releases").alias("seq"))
+    bronze = read_table_version(spark, wh, "bronze")
+    good = {r.source_id: r for r in rebuild_report(states, bronze, f" '{wh}/raw/' ").collect()}
+    kept = {r.source_id: r.n for r in states.groupBy("source_id").agg(F.count_distinct("version_id").alias("n")).collect()}
+    assert {source: row.raw_files for source, row in good.items()} == kept
+    single = states.groupBy("source_id").agg((F.count("*") == F.count_distinct("version_id")).alias("own")).where("own").collect()
+    assert single and all(good[r.source_id][5:] == (bronze.where(F.col("source_id") == r.source_id).count(), 0, 0, 0) for r in single)
+    # One file is damaged: its release is left out.
+    source, version = states.orderBy(F.desc("seq")).select("source_id", "version_id").first()
+    (tmp_path / "lake/raw" / source / version / "catalog.xml").write_text("<broken")
+    assert {r.source_id: r.left_out for r in rebuild_report(states, bronze, f"{wh}/raw").collect()}[source] >= 1
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|no document"):
+        rebuild_report(states, bronze, str(tmp_path / "nothing"))
 
 
 def test_catalog_source_health(spark, sf01):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.plans import catalog as C
 from vulnlake.plans import intake
+from vulnlake.plans.catalog_job import read_table_version
 from vulnlake.sources.intake import explode_workspace_archives, validate_submissions
 from vulnlake.streaming import catalog as catalog_stream
 from vulnlake.streaming import intake as intake_stream
@@ -85,11 +86,11 @@ def test_catalog_stream_matches_batch(spark, where, tmp_path):
     out = _run_twice(spark, tmp_path, releases, ["landed_at", "release_id"],
                      catalog_stream.catalog_sync_stream, parts=n)
     run = C.CatalogRun(releases)
-    got = catalog_stream.read_outcomes(spark, out)
+    got = read_table_version(spark, out, "outcomes")
     assert sorted(got.collect()) == sorted(C.catalog_sync_outcomes(run).collect())
-    bronze = catalog_stream.read_latest(spark, out, "bronze")
+    bronze = read_table_version(spark, out, "bronze")
     assert sorted(bronze.select(*C.BRONZE_COLUMNS).collect()) == sorted(run.bronze.collect())
-    silver = catalog_stream.read_latest(spark, out, "silver")
+    silver = read_table_version(spark, out, "silver").select(*C.SILVER_COLUMNS)
     assert sorted(silver.collect()) == sorted(run.silver.collect())
-    feed = spark.read.parquet(f"{out}/silver_feed").drop("batch_id")
+    feed = read_table_version(spark, out, "silver_feed").select(*C.silver_change_feed(run).columns)
     assert sorted(feed.collect()) == sorted(C.silver_change_feed(run).collect())

@@ -34,18 +34,20 @@ from vulnlake.functions.catalog import (clean_title, is_deprecated, parse_flag,
 from vulnlake.functions.timefn import DEFAULT_AS_OF, DEFAULT_DAYS, DEFAULT_TZ, as_of_literal, days_before, wall_clock
 from vulnlake.session import materialize
 from vulnlake.operators.alerts import failure_alerts
+from vulnlake.operators.latest import latest_per_key
 from vulnlake.operators.snapshot import dropped_keys, replay_marker_merge, view_change_feed
 from vulnlake.sources.catalog import extract_release_xml, parse_entries
 from vulnlake.sources.tables import read_table
 
 CONTENT = ["title", "description", "extended_description", "likelihood_of_exploit",
            "potential_mitigations"]
+# Nested sections of an entry as JSON.
+NESTED = ["alternative_terms", "demonstrative_examples", "selected_observed_examples", "vulnerability_mapping_notes"]
 BRONZE_COLUMNS = ["source_id", "weakness_id", "title", "description", "extended_description",
                   "likelihood_of_exploit", "potential_mitigations", "content_history_last_modified",
                   "source_version_id", "ingested_at_utc"]
 SILVER_COLUMNS = ["source_id", "weakness_id", "title", "description", "extended_description",
                   "likelihood_of_exploit", "potential_mitigations", "search_text"]
-SILVER_VALUE_COLUMNS = CONTENT + ["search_text"]
 RELEASE_META = ["release_id", "source_id", "file_name", "etag", "last_modified", "landed_at"]
 
 # Failure codes in the order they are checked, with their alert messages.
@@ -93,16 +95,20 @@ class CatalogRun:
     """
 
     def __init__(self, releases: DataFrame, force: str = "false", materialize: bool = False,
-                 history: DataFrame | None = None, base: DataFrame | None = None):
-        """``history`` holds the status rows (see :attr:`status`, with the
-        outcome decided then in ``decided``) of releases handled by earlier
-        runs and ``base`` the stored bronze rows with the
-        ``seq`` of the last release applied to them; both are empty for a
-        full run. Outcomes and sequence numbers then continue the history."""
+                 content: list[str] = CONTENT, history: DataFrame | None = None, replayed: DataFrame | None = None,
+                 base: DataFrame | None = None):
+        """A run that continues earlier ones also gets their ``history``: the
+        status rows (see :attr:`status`) of all releases handled before, with
+        ``replay`` set for those that follow a new release in order. These are
+        applied again after it, from their stored entries in ``replayed``, onto
+        ``base``: the bronze rows as they were before the first release of the
+        run, with the ``seq`` of the last one applied to them."""
         self.releases = releases
         self.force = parse_flag(force)
         self.materialize = materialize
+        self.content = content
         self.history = history
+        self.replayed = replayed
         self.base = base
 
     # ------------------------------------------------------------ releases
@@ -126,6 +132,11 @@ class CatalogRun:
     def entries(self) -> DataFrame:
         return self.parsed.filter(F.col("entry_pos") > 0).drop("parse_error")
 
+    @cached_property
+    def applied_entries(self) -> DataFrame:
+        """Entries of the new releases and of those applied again."""
+        return self.entries if self.replayed is None else self.entries.unionByName(self.replayed)
+
     @cached_property
     def status(self) -> DataFrame:
         """Per release: metadata, version, the first failure found inside the
@@ -140,31 +151,28 @@ class CatalogRun:
         error = F.coalesce(F.col("parse_error"), F.when(bad_key, F.lit("bad_key")))
         return r.select(*RELEASE_META, "version_id", error.alias("problem"),
                         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-                        F.lit(None).cast("string").alias("decided"))
+                        F.lit(self.force).alias("forced"))
 
     @cached_property
     def outcomes(self) -> DataFrame:
         """One row per release: version, outcome, error, entries and, for
         completed releases, their 1-based position ``seq`` in the source."""
-        r = self.status if self.history is None else self.status.unionByName(
-            self.history.select(*self.status.columns))
+        r = self.status.withColumn("replay", F.lit(True))
+        if self.history is not None:
+            r = r.unionByName(self.history.select(*r.columns))
         earlier = _release_order().rowsBetween(Window.unboundedPreceding, -1)
         last_good = F.last(F.when(F.col("problem").isNull(), F.col("version_id")), ignorenulls=True).over(earlier)
-        skipped = F.lit(False) if self.force else F.coalesce(F.col("version_id") == last_good, F.lit(False))
+        skipped = ~F.col("forced") & F.coalesce(F.col("version_id") == last_good, F.lit(False))
         outcome = (F.when(skipped, F.lit("skipped")).when(F.col("problem").isNotNull(), F.lit("failed"))
                    .otherwise(F.lit("completed")))
-        # Releases of earlier runs keep the outcome decided then (a later run
-        # may use another force setting); only new releases are decided now.
-        r = r.withColumn("outcome", F.coalesce(F.col("decided"), outcome))
+        r = r.withColumn("outcome", outcome)
         running = _release_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         seq = F.sum(F.when(F.col("outcome") == "completed", 1).otherwise(0)).over(running)
         out = r.select(
             *RELEASE_META, "version_id", "outcome",
             F.when(F.col("outcome") == "failed", F.col("problem")).alias("error"),
             F.when(F.col("outcome") == "completed", F.col("n")).alias("entries"),
-            F.when(F.col("outcome") == "completed", seq.cast("int")).alias("seq"))
-        if self.history is not None:
-            out = out.join(self.releases.select("release_id"), "release_id", "left_semi")
+            F.when(F.col("outcome") == "completed", seq.cast("int")).alias("seq"), "replay").where("replay").drop("replay")
         if self.materialize:
             # One small row per release; every later branch reads it instead
             # of re-running the per-source windows.
@@ -187,12 +195,12 @@ class CatalogRun:
     @cached_property
     def states(self) -> DataFrame:
         """Stored bronze row of every key after every completed release."""
-        payload = CONTENT + ["content_history_last_modified", "version_id", "landed_at"]
-        rows = self.entries.join(
+        payload = self.content + ["content_history_last_modified", "version_id", "landed_at"]
+        rows = self.applied_entries.join(
             self.completed.select("release_id", "source_id", "seq", "version_id", "landed_at"),
             "release_id", "inner").select("source_id", "weakness_id", "seq", *payload)
         if self.base is not None:
-            stored = self.base.select("source_id", "weakness_id", F.col("seq").cast("int"), *CONTENT,
+            stored = self.base.select("source_id", "weakness_id", F.col("seq").cast("int"), *self.content,
                                       "content_history_last_modified",
                                       F.col("source_version_id").alias("version_id"),
                                       F.col("ingested_at_utc").alias("landed_at"))
@@ -211,7 +219,7 @@ class CatalogRun:
         final = self.states.join(self.last_seq, "source_id", "inner").filter(
             F.col("seq") == F.col("_last_seq"))
         return final.select(
-            "source_id", "weakness_id", *[F.col(f"stored.{c}").alias(c) for c in CONTENT],
+            "source_id", "weakness_id", *[F.col(f"stored.{c}").alias(c) for c in self.content],
             F.col("stored.content_history_last_modified").alias("content_history_last_modified"),
             F.col("stored.version_id").alias("source_version_id"),
             F.col("stored.landed_at").alias("ingested_at_utc"))
@@ -222,7 +230,7 @@ class CatalogRun:
 
     def _silver_values(self):
         s = lambda c: F.col(f"stored.{c}")
-        return F.struct(*[s(c).alias(c) for c in CONTENT],
+        return F.struct(*[s(c).alias(c) for c in self.content],
                         search_text(F.col("weakness_id"), s("title"), s("description"),
                                     s("extended_description"), s("potential_mitigations")).alias("search_text"))
 
@@ -231,17 +239,21 @@ class CatalogRun:
         silver = silver_from_bronze(self.bronze)
         return materialize(silver, "catalog-silver") if self.materialize else silver
 
-    @cached_property
-    def silver_feed(self) -> DataFrame:
+    def changes_of(self, columns: list[str]) -> DataFrame:
+        """Change feed of silver that counts changes of ``columns`` only."""
         feed = view_change_feed(self.states, self.deletions, ["source_id"], ["weakness_id"], "seq",
-                                self._silver_present(), self._silver_values(), SILVER_VALUE_COLUMNS)
+                                self._silver_present(), self._silver_values(), [*columns, "search_text"])
         return feed.join(self.completed.select("source_id", "seq", "release_id"), ["source_id", "seq"])
 
+    @cached_property
+    def silver_feed(self) -> DataFrame:
+        return self.changes_of(CONTENT)
+
 
-def silver_from_bronze(bronze: DataFrame) -> DataFrame:
-    """Non-deprecated bronze rows with their search text."""
+def silver_from_bronze(bronze: DataFrame, columns: list[str] = CONTENT) -> DataFrame:
+    """Non-deprecated bronze rows with ``columns`` and their search text."""
     return bronze.filter(~is_deprecated(F.col("title"))).select(
-        "source_id", "weakness_id", *CONTENT,
+        "source_id", "weakness_id", *columns,
         search_text(F.col("weakness_id"), F.col("title"), F.col("description"),
                     F.col("extended_description"), F.col("potential_mitigations")).alias("search_text"))
 
@@ -278,11 +290,12 @@ def bronze_merge_counts(run: CatalogRun) -> DataFrame:
                       z("unchanged"), z("ignored_edits"), z("bronze_rows"))
 
 
-def silver_change_feed(run: CatalogRun) -> DataFrame:
+def silver_change_feed(run: CatalogRun, *more: str) -> DataFrame:
+    """The change feed of silver; ``more`` names further columns to show."""
     return run.silver_feed.select(
         "source_id", "weakness_id", "change_type", F.col("release_id").alias("commit_release_id"),
         F.col("seq").cast("int").alias("commit_seq"), F.col("image.title").alias("title"),
-        F.col("image.search_text").alias("search_text"))
+        F.col("image.search_text").alias("search_text"), *[F.col(f"image.{c}").alias(c) for c in more])
 
 
 def silver_merge_counts(run: CatalogRun) -> DataFrame:
@@ -303,15 +316,23 @@ def silver_merge_counts(run: CatalogRun) -> DataFrame:
                       z("silver_rows").alias("silver_rows"))
 
 
-def sync_state_log(run: CatalogRun) -> DataFrame:
-    """Per source: its last completed release and how many completed."""
-    c = run.completed.join(run.last_seq, "source_id").filter(F.col("seq") == F.col("_last_seq"))
-    return c.select("source_id", "release_id", "version_id",
+def sync_states(run: CatalogRun) -> DataFrame:
+    """The state that each completed release leaves behind."""
+    return run.completed.select("source_id", "release_id", "version_id",
                     F.coalesce(F.col("last_modified"), F.lit("")).alias("last_modified"),
                     F.col("landed_at").alias("processed_at_utc"),
                     F.col("seq").cast("bigint").alias("completed_releases"))
 
 
+def latest_states(states: DataFrame) -> DataFrame:
+    """Per source: its last completed release and how many completed."""
+    return latest_per_key(states, ["source_id"], [F.desc("completed_releases")])
+
+
+def sync_state_log(run: CatalogRun) -> DataFrame:
+    return latest_states(sync_states(run))
+
+
 def release_failure_alerts(run: CatalogRun) -> DataFrame:
     """One alert row per failed release (no job run exists for it)."""
     messages = F.create_map(*[x for code, msg in FAILURES for x in (F.lit(code), F.lit(msg))])
@@ -463,11 +484,8 @@ def entry_section_items_query(spark, base_dir):
 
 def catalog_sync_outcomes_query(spark, base_dir):
     """Runs the sync job into a fresh warehouse folder and returns its outcomes."""
-    from vulnlake.plans.catalog_job import read_table_version, run_catalog_sync
-    from vulnlake.session import scratch_path
-    warehouse = scratch_path(spark, "catalog-warehouse")
-    run_catalog_sync(spark, read_table(spark, base_dir, "catalog_releases"), warehouse)
-    return read_table_version(spark, warehouse, "outcomes")
+    from vulnlake.plans.catalog_job import read_table_version, synced_warehouse
+    return read_table_version(spark, synced_warehouse(spark, read_table(spark, base_dir, "catalog_releases")), "outcomes")
 
 
 def bronze_snapshot_query(spark, base_dir):
@@ -494,16 +512,18 @@ def silver_change_feed_query(spark, base_dir):
     return silver_change_feed(_run(spark, base_dir, materialize=True))
 
 
-def sync_state_log_query(spark, base_dir):
-    return sync_state_log(_run(spark, base_dir, materialize=True))
-
-
 def release_failure_alerts_query(spark, base_dir):
     return release_failure_alerts(_run(spark, base_dir, materialize=True))
 
 
 def raw_release_landing_query(spark, base_dir):
-    return raw_release_landing(_run(spark, base_dir))
+    """Writes the raw files into a new folder and returns what they are."""
+    from vulnlake.plans.catalog_job import land_raw_xml
+    from vulnlake.session import scratch_path
+    run = _run(spark, base_dir)
+    run.extracted = materialize(run.extracted, "catalog-xml")
+    land_raw_xml(run, scratch_path(spark, "catalog-raw"))
+    return raw_release_landing(run)
 
 
 def deprecated_flags_query(spark, base_dir):

@@ -65,14 +65,13 @@ def vector_search_approx(queries: DataFrame, silver: DataFrame, k: int = 10,
                     F.round("score", 6).alias("score"), *KEYS, "title"))
 
 
-def hybrid_search(queries: DataFrame, silver: DataFrame, k: int = 10) -> DataFrame:
-    """Top-``k`` per query by reciprocal-rank fusion of the BM25 ranking and
-    the full cosine ranking (every entry with a positive score).
+def fused_ranking(both: DataFrame, k: int) -> DataFrame:
+    """Top-``k`` per query by reciprocal-rank fusion of the ``bm25`` and the
+    ``cosine`` ranking of ``both`` (query_id, entry keys, the two scores), each
+    over the entries with a positive score.
 
-    Both scores come from one join of the query terms with the postings;
-    each ranking is a window over the same query partitioning, so fusion
+    Each ranking is a window over the same query partitioning, so fusion
     needs no union and no further shuffle."""
-    both = keyword_and_cosine_scores(query_terms(queries), search_index(silver), KEYS)
 
     def rank_of(score: str):
         positive = F.col(score) > 0
@@ -85,9 +84,14 @@ def hybrid_search(queries: DataFrame, silver: DataFrame, k: int = 10) -> DataFra
              + F.coalesce(1.0 / (60 + F.col("_rv")), F.lit(0.0)))
     scored = ranked.filter(F.col("_rk").isNotNull() | F.col("_rv").isNotNull()).withColumn(
         "score", F.round(fused, 9))
-    top = rank_within_query(scored, "score", KEYS, 9, k)
-    return (top.join(silver.select(*KEYS, "title"), KEYS, "left")
-            .select("query_id", F.col("rank").cast("int").alias("rank"), "score", *KEYS, "title"))
+    return rank_within_query(scored, "score", KEYS, 9, k).withColumn("rank", F.col("rank").cast("int"))
+
+
+def hybrid_search(queries: DataFrame, silver: DataFrame, k: int = 10) -> DataFrame:
+    """Top-``k`` per query by keyword and vector relevance together. Both scores
+    come from one join of the query terms with the postings."""
+    top = fused_ranking(keyword_and_cosine_scores(query_terms(queries), search_index(silver), KEYS), k)
+    return top.join(silver.select(*KEYS, "title"), KEYS, "left").select(*HIT_COLUMNS)
 
 
 def routed_search(queries: DataFrame, silver: DataFrame, id_k: int = 5, k: int = 10) -> DataFrame:

@@ -142,27 +142,46 @@ PARSED_SCHEMA = pa.schema([
     ("release_id", pa.int64()), ("entry_pos", pa.int32()), ("weakness_id", pa.string()),
     ("title", pa.string()), ("description", pa.string()), ("extended_description", pa.string()),
     ("likelihood_of_exploit", pa.string()), ("modification_dates", pa.list_(pa.string())),
-    ("potential_mitigations", pa.string()), ("sections", pa.list_(ITEM_TYPE)), ("parse_error", pa.string()),
+    ("potential_mitigations", pa.string()), ("alternative_terms", pa.string()),
+    ("demonstrative_examples", pa.string()), ("selected_observed_examples", pa.string()),
+    ("vulnerability_mapping_notes", pa.string()), ("sections", pa.list_(ITEM_TYPE)), ("parse_error", pa.string()),
 ])
 PARSED_DDL = ("release_id bigint, entry_pos int, weakness_id string, title string, "
               "description string, extended_description string, likelihood_of_exploit string, "
-              "modification_dates array<string>, potential_mitigations string, "
+              "modification_dates array<string>, potential_mitigations string, alternative_terms string, "
+              "demonstrative_examples string, selected_observed_examples string, vulnerability_mapping_notes string, "
               "sections array<struct<section:string,item_pos:int,fields:map<string,string>>>, "
               "parse_error string")
 
 
+def as_json(value) -> str:
+    """JSON with ``, `` and ``: `` separators and non-ASCII text kept."""
+    return json.dumps(value, ensure_ascii=False)
+
+
+def mapping_notes(entry: ET.Element, reasons: list[dict]) -> dict:
+    """What an entry says on how to use it; empty if it says nothing."""
+    if not children(entry, "Mapping_Notes"):
+        return {}
+    texts = {name.lower(): first_words(entry, f"Mapping_Notes/{name}") for name in ("Usage", "Rationale", "Comments")}
+    return texts | {"reasons": reasons}
+
+
 def entry_row(entry: ET.Element) -> dict:
-    """One ``Weakness`` element as a row. The mitigations are also given as a
-    JSON array with ``, `` and ``: `` separators and non-ASCII text kept."""
+    """One ``Weakness`` element as a row, its nested sections also as JSON."""
     items = section_items(entry)
-    mitigations = [item["fields"] for item in items if item["section"] == "potential_mitigations"]
+    listed = {section: [item["fields"] for item in items if item["section"] == section] for section, *_ in SECTIONS}
     dates = map(words, children(entry, "Content_History/Modification/Modification_Date"))
     return {"weakness_id": attribute(entry, "ID"), "title": attribute(entry, "Name"),
             "description": first_words(entry, "Description"),
             "extended_description": first_words(entry, "Extended_Description"),
             "likelihood_of_exploit": first_words(entry, "Likelihood_Of_Exploit"),
             "modification_dates": [date for date in dates if date],
-            "potential_mitigations": json.dumps(mitigations, ensure_ascii=False),
+            "potential_mitigations": as_json(listed["potential_mitigations"]),
+            "alternative_terms": as_json(listed["alternate_terms"]),
+            "demonstrative_examples": as_json(listed["demonstrative_examples"]),
+            "selected_observed_examples": as_json(listed["observed_examples"]),
+            "vulnerability_mapping_notes": as_json(mapping_notes(entry, listed["mapping_reasons"])),
             "sections": [item | {"fields": list(item["fields"].items())} for item in items]}
 
 
@@ -231,4 +250,5 @@ def parse_entries(documents: DataFrame) -> DataFrame:
     modified = F.when(F.col("entry_pos") > 0, latest_modification(F.col("modification_dates")))
     return parsed.select("release_id", "entry_pos", "weakness_id", "title", "description", "extended_description",
                          "likelihood_of_exploit", modified.alias("content_history_last_modified"),
-                         "potential_mitigations", "sections", "parse_error")
+                         "potential_mitigations", "alternative_terms", "demonstrative_examples",
+                         "selected_observed_examples", "vulnerability_mapping_notes", "sections", "parse_error")

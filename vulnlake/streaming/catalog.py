@@ -1,10 +1,7 @@
 """The catalog sync as a restartable stream over landed releases.
 
 Each micro-batch is handled like a batch run that continues the stored
-history: the status rows of earlier releases decide skips, and the stored
-bronze is the snapshot the batch's completed releases are applied to, one
-at a time in release order (the windowed replay of
-:class:`~vulnlake.plans.catalog.CatalogRun`). Every output is written under
+history, whatever the order in which releases arrive. Every output is written under
 the micro-batch id and every input read is of earlier batch ids only, so a
 replayed batch rewrites exactly the same rows.
 """
@@ -12,7 +9,6 @@ replayed batch rewrites exactly the same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vulnlake.plans.catalog_job import sync_step
@@ -31,14 +27,3 @@ def catalog_sync_stream(spark: SparkSession, source: str, schema: StructType, ou
         sync_step(spark, batch, out_dir, batch_id, force)
 
     run_until_caught_up(stream, on_batch, checkpoint)
-
-
-def read_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/outcomes").drop("batch_id")
-
-
-def read_latest(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """The latest written version of a full-snapshot table (bronze, silver)."""
-    rows = spark.read.parquet(f"{out_dir}/{table}")
-    latest = rows.select(F.max("batch_id")).scalar()
-    return rows.filter(F.col("batch_id") == latest).drop("batch_id", "_last_seq")

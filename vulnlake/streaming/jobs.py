@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vulnlake.plans.intake import VALIDATION_COLUMNS
+from vulnlake.plans.catalog_job import read_table_version
 from vulnlake.session import scratch_path
 from vulnlake.sources.intake import explode_workspace_archives, validate_submissions
 from vulnlake.sources.tables import read_table
@@ -65,7 +66,7 @@ def catalog_stream_sync_query(spark: SparkSession, base_dir: str) -> DataFrame:
     releases = read_table(spark, base_dir, "catalog_releases")
     catalog_stream.catalog_sync_stream(spark, schema=releases.schema, out_dir=out, checkpoint=ck,
                                        **_source(base_dir, "catalog_releases"))
-    return catalog_stream.read_outcomes(spark, out)
+    return read_table_version(spark, out, "outcomes")
 
 
 def code_analysis_stream_query(spark: SparkSession, base_dir: str) -> DataFrame:
