@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vulnlake.session import materialize, scratch_path
 from vulnlake.sources.intake import explode_workspace_archives, validate_submissions
 from vulnlake.sources.tables import read_table
 
@@ -21,31 +22,29 @@ def script_intake_validation(requests: DataFrame) -> DataFrame:
 
 def write_script_intake(requests: DataFrame, accepted_path: str, quarantine_path: str) -> None:
     """Sink: accepted submissions and rejected ones (with their reason) as
-    two Parquet tables. Both are written from one persisted judgement, so
-    the bodies are decoded once."""
-    judged = validate_submissions(requests).select(*VALIDATION_COLUMNS).persist()
-    judged.filter(F.col("status") == "accepted").write.mode("overwrite").parquet(accepted_path)
-    (judged.filter(F.col("status") == "rejected").drop("code", "code_chars")
-     .write.mode("overwrite").parquet(quarantine_path))
-    judged.unpersist()
+    two Parquet tables. The bodies are decoded once, for both."""
+    judged = materialize(script_intake_validation(requests), "intake-judged")
+    judged.where("status = 'accepted'").write.mode("overwrite").parquet(accepted_path)
+    judged.where("status = 'rejected'").drop("code", "code_chars").write.mode("overwrite").parquet(quarantine_path)
 
 
 def workspace_archive_members(requests: DataFrame) -> DataFrame:
     return explode_workspace_archives(requests).select(*MEMBER_COLUMNS)
 
 
-def current_files(members: DataFrame) -> DataFrame:
+def current_files(members: DataFrame, columns: list[str] = ("content", "size")) -> DataFrame:
     """Last write wins per path (received time, request id, member position).
+    Of a member's own columns only ``columns`` are kept.
 
     ``max_by`` is a partially combined aggregate: each task keeps only its
     newest version of every path before the shuffle, so a path written by a
     third of all uploads still moves one row per task.
     """
     order = F.struct("received_at", "request_id", "member_pos")
-    newest = F.max_by(F.struct("workspace_id", "content", "size", "received_at", "request_id"), order)
+    newest = F.max_by(F.struct("workspace_id", *columns, "received_at", "request_id"), order)
     return (members.filter(F.col("path").isNotNull())
             .groupBy("path").agg(newest.alias("w"))
-            .select("path", "w.workspace_id", "w.content", "w.size",
+            .select("path", "w.workspace_id", *[f"w.{c}" for c in columns],
                     F.col("w.received_at").alias("last_modified"), "w.request_id"))
 
 
@@ -69,8 +68,8 @@ def upsert_files(current: DataFrame, incoming_members: DataFrame) -> DataFrame:
 
 def prefix_listing(files: DataFrame, prefix: str = "workspaces/") -> DataFrame:
     """Immediate children of ``prefix``: directories once, files with size
-    and time. ``total`` is a scalar subquery evaluated once, so no window
-    or join gathers the listing into one partition."""
+    and time, and their ``total``. The listing is written once and then counted,
+    so the files are read once."""
     if not prefix.endswith("/"):
         prefix = prefix + "/"
     rest = F.substring(F.col("path"), len(prefix) + 1, 1 << 30)
@@ -86,21 +85,21 @@ def prefix_listing(files: DataFrame, prefix: str = "workspaces/") -> DataFrame:
         F.when(is_dir, F.lit(None).cast("timestamp")).otherwise(F.col("last_modified")).alias("last_modified"))
         .groupBy("name", "kind").agg(F.max("size").alias("size"),
                                      F.max("last_modified").alias("last_modified")))
-    total = children.select(F.count(F.lit(1))).scalar()
-    return children.select("name", "kind", "size", "last_modified", total.alias("total"))
+    children = materialize(children, "listing")
+    return children.select("name", "kind", "size", "last_modified", F.lit(children.count()).cast("long").alias("total"))
 
 
 def script_intake_validation_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return script_intake_validation(read_table(spark, base_dir, "intake_requests"))
+    """Writes accepted and quarantined submissions and returns both."""
+    accepted, quarantine = (scratch_path(spark, f"scripts-{name}") for name in ("accepted", "quarantine"))
+    write_script_intake(read_table(spark, base_dir, "intake_requests"), accepted, quarantine)
+    return spark.read.parquet(accepted).unionByName(spark.read.parquet(quarantine), allowMissingColumns=True)
 
 
 def workspace_archive_members_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return workspace_archive_members(read_table(spark, base_dir, "intake_requests"))
 
 
-def workspace_files_current_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return workspace_files_current(read_table(spark, base_dir, "intake_requests"))
-
-
 def workspace_prefix_listing_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prefix_listing(workspace_files_current(read_table(spark, base_dir, "intake_requests")))
+    members = explode_workspace_archives(read_table(spark, base_dir, "intake_requests"))
+    return prefix_listing(current_files(members, ["size"]))

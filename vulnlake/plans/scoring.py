@@ -30,18 +30,18 @@ from vulnlake.sources.intake import validate_submissions
 from vulnlake.sources.tables import read_table
 from vulnlake.workers import ship_package
 
-SCORE_DDL = ("request_id bigint, label string, prob_vulnerable double, confidence double, "
+SCORE_DDL = ("label string, prob_vulnerable double, confidence double, "
              "logits array<double>, token_count int, error string")
 ATTRIBUTION_DDL = "request_id bigint, method string, pos int, token string, score double, error string"
 
 
-def spread(snippets: DataFrame) -> DataFrame:
+def spread(snippets: DataFrame, key: str = "request_id") -> DataFrame:
     """Round-robin the snippets over the shuffle partitions before a model
     stage: model time per row dwarfs the cost of moving the code text, and
     a few large input files would otherwise leave most cores idle."""
     ship_package(snippets.sparkSession)
     n = int(snippets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return snippets.select("request_id", "code").repartition(n)
+    return snippets.select(key, "code").repartition(n)
 
 
 def _labelled(logits: np.ndarray) -> tuple[str, float, float]:
@@ -68,16 +68,16 @@ def _classify(model, tokens: list[str]) -> np.ndarray:
     return max(found, key=lambda logits: _labelled(logits)[1])
 
 
-def score_snippets(snippets: DataFrame, model=None) -> DataFrame:
+def score_snippets(snippets: DataFrame, model=None, key: str = "request_id") -> DataFrame:
     """Label (VULNERABLE only when class 1 wins), probability of class 1
-    and confidence per ``(request_id, code)`` row, from its window most likely
+    and confidence per ``(key, code)`` row, from its window most likely
     vulnerable; a row the model cannot score gets NULLs and its error."""
     model = model or StandInClassifier()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
-            for rid, code in zip(pdf["request_id"], pdf["code"]):
+            for rid, code in zip(pdf[key], pdf["code"]):
                 try:
                     tokens = model.tokenize(code)
                     logits = _classify(model, tokens)
@@ -86,10 +86,10 @@ def score_snippets(snippets: DataFrame, model=None) -> DataFrame:
                 except Exception as exc:  # one bad snippet must not fail the batch
                     rows.append((rid, None, None, None, None, None, type(exc).__name__))
             if rows:
-                yield pd.DataFrame(rows, columns=["request_id", "label", "prob_vulnerable", "confidence",
+                yield pd.DataFrame(rows, columns=[key, "label", "prob_vulnerable", "confidence",
                                                   "logits", "token_count", "error"])
 
-    return spread(snippets).mapInPandas(run, SCORE_DDL)
+    return spread(snippets, key).mapInPandas(run, f"{key} {snippets.schema[key].dataType.simpleString()}, {SCORE_DDL}")
 
 
 def _token_scores(model, tokens: list[str], methods: list[str], steps: int,
@@ -171,7 +171,7 @@ def attribute(snippets: DataFrame, model=None, methods: list[str] | None = None,
     return spread(snippets).mapInPandas(run, ATTRIBUTION_DDL)
 
 
-ANALYSIS_DDL = (SCORE_DDL + ", attributions array<struct<method:string,pos:int,token:string,score:double>>")
+ANALYSIS_DDL = ("request_id bigint, " + SCORE_DDL + ", attributions array<struct<method:string,pos:int,token:string,score:double>>")
 
 
 def analyze_snippets(snippets: DataFrame, model=None, methods: list[str] | None = None, steps: int = 20,
