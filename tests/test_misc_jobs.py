@@ -62,7 +62,7 @@ def test_run_status_paths(spark):
     assert got["t1"]["status"] == "RUNNING"
     assert got["t2"]["status"] == "SUCCESS"
     ta = {t["task_key"]: t for t in got["t2"]["tasks"]}
-    assert ta["a"]["output"] == "out-a" and ta["b"]["error"] == "Missing task run_id"
+    assert ta["a"]["output"] == "out-a" and ta["b"]["error"] == "The task was never started"
     assert (got["t3"]["status"], got["t3"]["reason"]) == ("FAILED", "boom")
     assert got["t4"]["status"] == "NOT_FOUND" and got["t4"]["run_id"] is None
     assert (got["t5"]["status"], got["t5"]["result_state"]) == ("UNKNOWN", "CANCELED")

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions.text import html_escape, regex_quote, replacement_quote
-from vulnlake.plans.attribution import (METHODS, SHORT, band_of, color_of, normalized_scores,
+from vulnlake.plans.attribution import (METHODS, SHORT, band_of, color_of, importance_bands, normalized_scores,
                                         token_importance, top_tokens)
+from vulnlake.session import materialize
 from vulnlake.sources.intake import validate_submissions
 from vulnlake.sources.tables import read_table
 
@@ -107,3 +108,23 @@ def attribution_drift(scores: DataFrame, requests: DataFrame) -> DataFrame:
 def attribution_drift_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return attribution_drift(read_table(spark, base_dir, "token_attributions"),
                              read_table(spark, base_dir, "intake_requests"))
+
+
+def recurring_risk_tokens(requests: DataFrame, scores: DataFrame, least: int = 2) -> DataFrame:
+    """Tokens that are critical in at least ``least`` different pieces of code of
+    a workspace: in how many and what share of its pieces, on how many machines,
+    and when they were seen. A retry that sends the same code doesn't count again."""
+    accepted = validate_submissions(requests).where("status = 'accepted'").select(
+        "request_id", F.btrim(F.btrim("workspace_id", F.lit(" ")), F.lit("/")).alias("workspace"), F.sha2("code", 256).alias("piece"),
+        "machine_id", "received_at")
+    banded = materialize(importance_bands(token_importance(scores)).join(accepted, "request_id"), "banded-tokens")
+    pieces = banded.groupBy("workspace").agg(F.count_distinct("piece").alias("_pieces"))
+    found = banded.where("band = 'critical'").groupBy("workspace", "token").agg(
+        F.count_distinct("piece").alias("codes"), F.count_distinct("machine_id").alias("machines"),
+        F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"))
+    return found.where(F.col("codes") >= least).join(pieces, "workspace").select(
+        "workspace", "token", "codes", (F.col("codes") / F.col("_pieces")).alias("code_share"), "machines", "first_seen", "last_seen")
+
+
+def recurring_risk_tokens_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recurring_risk_tokens(read_table(spark, base_dir, "intake_requests"), read_table(spark, base_dir, "token_attributions"))

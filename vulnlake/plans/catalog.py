@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions.catalog import (clean_title, is_deprecated, parse_flag, search_text,
                                         version_id)
+from vulnlake.functions.numeric import percentage
 from vulnlake.functions.timefn import DEFAULT_AS_OF, DEFAULT_DAYS, DEFAULT_TZ, as_of_literal, days_before, wall_clock
 from vulnlake.session import materialize
 from vulnlake.operators.alerts import failure_alerts
@@ -413,11 +414,6 @@ def ingest_trend(bronze: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = DEFA
                     ).orderBy("ingest_date_utc", "ingest_date_kst")
 
 
-def _pct(part, whole, places: int):
-    return F.round(part.cast("decimal(20,0)") * F.lit(100).cast("decimal(3,0)")
-                   / whole.cast("decimal(20,0)"), places).cast("double")
-
-
 def deprecated_ratio(bronze: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = DEFAULT_DAYS,
                      tz: str = DEFAULT_TZ) -> DataFrame:
     g = (_ingest_window(bronze, as_of, days, tz).groupBy("_d_utc", "_d_kst")
@@ -425,7 +421,7 @@ def deprecated_ratio(bronze: DataFrame, as_of: str = DEFAULT_AS_OF, days: int =
               F.count(F.when(is_deprecated(F.col("title")), 1)).alias("deprecated_rows")))
     return g.select(F.col("_d_utc").alias("metric_date_utc"), F.col("_d_kst").alias("metric_date_kst"),
                     "total_rows", "deprecated_rows",
-                    _pct(F.col("deprecated_rows"), F.col("total_rows"), 2).alias("deprecated_ratio_pct")
+                    percentage(F.col("deprecated_rows"), F.col("total_rows"), 2).alias("deprecated_ratio_pct")
                     ).orderBy("metric_date_utc", "metric_date_kst")
 
 
@@ -439,7 +435,7 @@ def search_text_quality(bronze: DataFrame, as_of: str = DEFAULT_AS_OF, days: int
               F.count(F.when(F.coalesce(F.trim(text), F.lit("")) == "", 1)).alias("empty_search_text_rows")))
     return g.select(F.col("_d_utc").alias("metric_date_utc"), F.col("_d_kst").alias("metric_date_kst"),
                     "evaluated_rows", "empty_search_text_rows",
-                    _pct(F.col("empty_search_text_rows"), F.col("evaluated_rows"), 4)
+                    percentage(F.col("empty_search_text_rows"), F.col("evaluated_rows"), 4)
                     .alias("empty_search_text_ratio_pct")).orderBy("metric_date_utc", "metric_date_kst")
 
 
@@ -560,12 +556,6 @@ def silver_validation_query(spark, base_dir):
     return silver_validation(run.bronze, run.silver)
 
 
-# Columns dropped from the catalog tables' earlier layout; a table still
-# holding one is reset before the write.
-RETIRED_COLUMNS = ["is_deprecated", "content_history_last_modified", "source_version_id",
-                   "ingested_at_utc"]
-
-
 def snapshot_table_write_query(spark, base_dir, target_table: str = "weakness_catalog",
                                silver_table: str = ""):
     from vulnlake.session import scratch_path
