@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vulnlake.llm import jaccard, licenses
 from vulnlake.llm.crf import forward_backward
 from vulnlake.llm.jaccard import distinct_documents, similar_documents
-from vulnlake.llm.language import held_out, language_report
+from vulnlake.llm.language import held_out, language_report, letter_words
 from vulnlake.llm.mixing import mix_documents, mix_report
 from vulnlake.llm.packing import best_fit, default_tokenizer, local_search, pack_documents
 
@@ -134,3 +134,17 @@ def test_notices_of_few_words_are_found_whole(spark):
     found = {tuple(r) for r in licenses.find_licenses(documents(spark, texts), templates).collect()}
     reserved = "LicenseRef-All-Rights-Reserved"
     assert found == {(0, reserved, 1.0, 2), (1, reserved, 1.0, 0), (4, "MIT", 1.0, 0)}
+
+
+def test_related_licenses_are_told_apart(spark):
+    templates = spark.createDataFrame(licenses.TEMPLATES, "license string, text string")
+    filler = " ".join(f"word{i}" for i in range(100))
+    notices = [(name, text) for name, text in licenses.TEMPLATES if "GPL" in name]
+    texts = [f"{filler} {text} {filler}" for _, text in notices] + [f"{notices[0][1]} {filler} {notices[2][1]}"]
+    found = {(r.doc_id, r.license) for r in licenses.find_licenses(documents(spark, texts), templates).collect()}
+    both = {(len(notices), notices[0][0]), (len(notices), notices[2][0])}
+    assert found == {(i, name) for i, (name, _) in enumerate(notices)} | both
+
+
+def test_signs_are_no_letters():
+    assert letter_words("½ ² ³ 12") == [] and letter_words("m² ½x Ωmega") == ["m", "x", "ωmega"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vulnlake.llm import warc
 from vulnlake.llm.chat import escape, format_conversations, read_back, unescape
 from vulnlake.llm.packing import default_tokenizer
+from vulnlake.llm.tokens import ID_BYTES, word_tokens
 from vulnlake.llm.scratch import Scratch
 from vulnlake.llm.url_filter import RULES, judge_pages
 from vulnlake.llm.vector_join import linked_vectors
@@ -44,6 +45,11 @@ def test_verdicts_reach_aliases(spark):
         ("http://d.io/1", '<link rel=canonical href="http://bad.net/2">', None, "allow"),
         ("http://e.org/fr/1", '<link rel=canonical href="http://d.io/1">', "org/fr/", "allow"),
         (None, None, None, "allow"), ("no scheme", "", None, "allow"),
+        # Aliases of blocked pages by other spellings, and by links relative to a bare host.
+        ("http://f.io/1", '<link rel="canonical" href="http://b.io/1#top">', None, "block"),
+        ("http://g.io/1", '<link rel="canonical" href="http://x.io/home">', None, "block"),
+        ("http://x.io", '<meta http-equiv="refresh" content="0;url=home">', None, "block"),
+        ("http://x.io/home", '<link rel="canonical" href="http://bad.net/3?utm_source=x">', None, "block"),
     ]
     pages = spark.createDataFrame([(i, r[0], r[1]) for i, r in enumerate(rows)], PAGES)
     rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
@@ -66,6 +72,17 @@ def test_chat_windows_keep_each_target_once(spark):
     assert (row.loss_chars, row.loss_sha256) == (len(targets), hashlib.sha256(targets.encode()).hexdigest())
 
 
+def test_chat_windows_keep_their_budget(spark):
+    # Made up for this test.
+    turns = [(c, i, ["user", "assistant"][i % 2], "<|im_end|> said " * (i * c % 7)) for c in range(20) for i in range(40)]
+    turns += [(99, 0, "user", "long " * 900)]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    rows = format_conversations(table, default_tokenizer(), budget=300, history=100).collect()
+    sizes = {(r.conv_id, r.window): len(tokens) // ID_BYTES for r, tokens in zip(rows, word_tokens(default_tokenizer()).encode([r.text for r in rows]))}
+    assert sizes.pop((99, 0)) > 900 and max(sizes.values()) <= 300
+    assert format_conversations(table.limit(0), default_tokenizer()).count() == 0
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(12, 16))

@@ -26,7 +26,6 @@ from vulnlake.llm.tokens import ID_BYTES, word_tokens
 from vulnlake.workers import ship_package
 
 START, END = "<|im_start|>", "<|im_end|>\n"
-MARK_TOKENS = 4  # of a turn besides its text
 TARGET, SYSTEM = "assistant", "system"
 
 
@@ -46,10 +45,18 @@ def unescape_role(role: str) -> str:
     return unescape(role).replace("%0A", "\n").replace("%25", "%")
 
 
+def written(role: str, text: str) -> tuple[str, str]:
+    """A turn as it is formatted: up to its text, and the text."""
+    return f"{START}{escape_role(role)}\n", escape(text)
+
+
 @dataclass
 class Turn:
+    """A turn as it is formatted, with the tokens of all of it."""
+
     role: str
-    text: str
+    head: str
+    body: str
     tokens: int
 
 
@@ -88,7 +95,7 @@ class Windows:
         for i, turn in enumerate(self.repeated + self.fresh):
             if i == len(self.repeated):
                 fresh_from = size
-            head, body = f"{START}{escape_role(turn.role)}\n", escape(turn.text)
+            head, body = turn.head, turn.body
             if i >= len(self.repeated) and turn.role == TARGET:
                 spans += [size + len(head), size + len(head) + len(body)]
             text += [head, body, END]
@@ -128,14 +135,15 @@ def format_conversations(turns: DataFrame, tokenizer: str, budget: int = 2048, h
         memo, schema = word_tokens(tokenizer), None
 
         def rows(batch: pa.RecordBatch, state: list[Windows]) -> Iterator[dict]:
-            texts = [text or "" for text in batch["text"].to_pylist()]
-            for conversation, role, text, ids in zip(batch["conv_id"].to_pylist(), batch["role"].to_pylist(), texts,
-                                                     memo.encode(texts)):
+            roles, texts = ([value or "" for value in batch[name].to_pylist()] for name in ("role", "text"))
+            parts = list(map(written, roles, texts))
+            encoded = memo.encode([head + body + END for head, body in parts])
+            for conversation, role, part, ids in zip(batch["conv_id"].to_pylist(), roles, parts, encoded):
                 if not state or state[0].conversation != conversation:
                     if state:
                         yield state[0].close()
                     state[:] = [Windows(conversation, budget, history)]
-                yield from state[0].add(Turn(role or "", text, len(ids) // ID_BYTES + MARK_TOKENS))
+                yield from state[0].add(Turn(role, *part, len(ids) // ID_BYTES))
 
         state: list[Windows] = []
         for batch in batches:

@@ -32,10 +32,15 @@ LEXICON_SHARE = 2e-5
 SPAN_WORDS = 40
 SPANS_PER_TEXT = 4
 SHARE_TEXTS = 500
+OVERSAMPLED = 8
 
 
 def letter_words(text: str | None) -> list[str]:
-    return LETTERS.findall(text.lower()) if text else []
+    words = LETTERS.findall(text.lower()) if text else []
+    if not words or text.isascii():
+        return words
+    # The pattern also takes signs such as fractions for letters.
+    return [part for part in (word if word.isalpha() else "".join(filter(str.isalpha, word)) for word in words) if part]
 
 
 def build_lexicon(labelled: DataFrame, scratch: Scratch) -> tuple[list[str], dict[str, np.ndarray]]:
@@ -64,10 +69,16 @@ def sample_spans(labelled: DataFrame, per_language: int) -> DataFrame:
     language, chosen by a hash of the text, at a place the hash chooses.
 
     A language is drawn in shares of at most ``SHARE_TEXTS``, few enough for
-    Spark to apply the limit before the shuffle as well, so that a frequent
-    language does not send all of its texts to one task."""
+    Spark to apply the limit before the shuffle as well, and only texts with low
+    hashes take part, so that little is shuffled however many texts there are."""
     shares = -(-per_language // SHARE_TEXTS)
-    chosen = (labelled.select("lang", "text", F.xxhash64("text").alias("_order"))
+    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    if not counts:
+        return labelled.sparkSession.createDataFrame([], "lang string, order long, words array<string>")
+    # Hashes up to this one leave several times the texts that are needed.
+    highest = {lang: min(1 << 64, OVERSAMPLED * per_language * (1 << 64) // count) - (1 << 63) - 1 for lang, count in counts.items()}
+    below = F.element_at(F.create_map(*(F.lit(x) for item in highest.items() for x in item)), F.col("lang"))
+    chosen = (labelled.select("lang", "text", F.xxhash64("text").alias("_order")).where(F.col("_order") <= below)
               .withColumn("_share", F.pmod("_order", F.lit(shares)))
               .withColumn("_rank", F.row_number().over(Window.partitionBy("lang", "_share").orderBy("_order")))
               .where(F.col("_rank") <= per_language // shares))

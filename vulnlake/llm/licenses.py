@@ -33,6 +33,18 @@ TEMPLATES = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -79,7 +91,8 @@ def template_bands(templates: DataFrame) -> DataFrame:
 def find_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
     """Per document of ``docs`` (doc_id, text) and license found in it: doc_id,
     license, containment (the best share of a template's shingles) and
-    first_word, where that window starts.
+    first_word, where that window starts. Where notices of several licenses fit
+    one place, those that fit less well are left out.
 
     ``templates`` has license and text; a template of fewer than five words
     matches only as a whole, one without words matches nothing. Null and empty
@@ -111,9 +124,14 @@ def find_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
         "doc_id", "width", "w.*", F.posexplode(F.array(*minima(F.col("w.window")))).alias("band", "value"))
     share = F.size(F.array_intersect("template", "window")) / F.size("template")
     found = cut.join(bands, ["width", "band", "value"]).withColumn("containment", share).where(F.col("containment") >= CONTAINED)
-    best = F.max(F.struct("containment", (-F.col("first_word")).alias("place"))).alias("best")
-    return found.groupBy("doc_id", "license").agg(best).select(
-        "doc_id", "license", "best.containment", (-F.col("best.place")).alias("first_word"))
+    best = F.max(F.struct("containment", (-F.col("first_word")).alias("place"), "width")).alias("best")
+    matches = scratch.keep(found.groupBy("doc_id", "license").agg(best).select(
+        "doc_id", "license", "best.containment", (-F.col("best.place")).alias("first_word"), "best.width"), "matches")
+    # Notices of related licenses resemble each other: in one place the best match counts.
+    a, b = matches.alias("a"), matches.alias("b")
+    near = F.abs(F.col("a.first_word") - F.col("b.first_word")) < F.greatest("a.width", "b.width")
+    better = F.col("a.doc_id").eqNullSafe(F.col("b.doc_id")) & near & (F.col("b.containment") > F.col("a.containment"))
+    return a.join(b, better, "left_anti").drop("width")
 
 
 def license_scan_query(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -48,16 +48,17 @@ def absolute(link: Column, url: Column) -> Column:
     link = F.regexp_replace(link, "&amp;", "&")
     scheme = F.regexp_extract(url, r"(?s)^(.*?)://", 1)
     site = F.concat(scheme, F.lit("://"), host_of(url))
+    folder = F.regexp_replace(path_of(url), "[^/]*$", "")
     return (F.when((link == "") | link.startswith("#"), None).when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
             .when(link.startswith("//"), F.concat(scheme, F.lit(":"), link)).when(link.startswith("/"), F.concat(site, link))
-            .otherwise(F.concat(site, F.regexp_replace(path_of(url), "[^/]*$", ""), link)))
+            .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), link)))
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
     """Pairs of URLs of one resource: a page's own, its plain form, its
-    canonical link and where it redirects to."""
-    found = F.array(plain_form(F.col("url")), *(absolute(F.regexp_extract("html", p, 1), F.col("url"))
-                                                for p in (CANONICAL, REFRESH)))
+    canonical link and where it redirects to, these in their plain form too."""
+    targets = (absolute(F.regexp_extract("html", p, 1), F.col("url")) for p in (CANONICAL, REFRESH))
+    found = F.array(plain_form(F.col("url")), *(F.coalesce(plain_form(target), target) for target in targets))
     return pages.where("url is not null").select("url", F.explode(found).alias("alias")).where("alias is not null")
 
 
@@ -85,7 +86,11 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     """
     scratch = Scratch(pages.sparkSession, "urls")
     links = alias_links(pages)
-    links = scratch.keep(links if redirects is None else links.unionByName(redirects.select("url", "alias")), "aliases")
+    if redirects is not None:
+        for name in ("url", "alias"):
+            links = links.union(redirects.select(name, plain_form(F.col(name))).where(f"{name} is not null"))
+        links = links.union(redirects.select("url", "alias")).where("url is not null and alias is not null")
+    links = scratch.keep(links, "aliases")
     own = scratch.keep(pages.select("page_id", "url"), "pages")
     urls = own.select("url").union(links.select("url")).union(links.select("alias")).where("url is not null").distinct()
     fitted = scratch.keep(rule_verdicts(urls, rules), "fitted")
