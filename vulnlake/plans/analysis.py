@@ -3,15 +3,21 @@ per-submission summary and the highlighted HTML code view."""
 
 from __future__ import annotations
 
+import html
+import re
+from collections.abc import Iterator
+from functools import lru_cache
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.functions.text import html_escape, regex_quote, replacement_quote
 from vulnlake.plans.attribution import (METHODS, SHORT, band_of, color_of, importance_bands, normalized_scores,
                                         token_importance, top_tokens)
 from vulnlake.session import materialize
 from vulnlake.sources.intake import validate_submissions
 from vulnlake.sources.tables import read_table
+from vulnlake.workers import ship_package
 
 SPAN_STYLE = "color: white; font-weight: bold; padding: 2px 4px; border-radius: 2px;"
 
@@ -24,26 +30,40 @@ def highlight_code(submissions: DataFrame, tokens: DataFrame) -> DataFrame:
     first position, every case-insensitive whole-word match (Unicode word
     boundaries) is wrapped in a span with the band colour. Replacements run
     one after another on the running text, so a later token may match
-    earlier markup. The fold is a JVM ``aggregate`` over the submission's
-    token array (at most one entry per distinct token), so the whole view
-    stays inside Spark expressions.
+    earlier markup. Tokens recur in most submissions, so each task compiles the
+    pattern of a token once.
     """
+    ship_package(submissions.sparkSession)
     bands = tokens.select("request_id", "token", "first_pos",
                           color_of(band_of(F.col("importance"))).alias("color"))
     marks = (bands.groupBy("request_id")
              .agg(F.array_sort(F.collect_list(F.struct("first_pos", "token", "color"))).alias("marks")))
     code = submissions.filter(F.col("status") == "accepted").select("request_id", "code")
-    joined = code.join(marks, "request_id", "inner")
 
-    def mark(acc, t):
-        pattern = F.concat(F.lit("(?iU)\\b"), regex_quote(t["token"]), F.lit("\\b"))
-        span = F.concat(F.lit('<span style="background-color: #'), t["color"],
-                        F.lit("; " + SPAN_STYLE + '">'), html_escape(F.lower(t["token"])),
-                        F.lit("</span>"))
-        return F.regexp_replace(acc, pattern, replacement_quote(span))
+    def highlight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            views = []
+            for text, row in zip(batch["code"].to_pylist(), batch["marks"].to_pylist()):
+                text = html.escape(text)
+                for mark in row:
+                    # Only ASCII letters have a single other case.
+                    if mark["token"] in text.lower() or not text.isascii():
+                        text = whole_word(mark["token"]).sub(span(mark["token"], mark["color"]), text)
+                views.append(text)
+            yield pa.RecordBatch.from_arrays([batch["request_id"], pa.array(views, pa.string())], names=["request_id", "html"])
+
+    return code.join(marks, "request_id").select("request_id", "code", "marks").mapInArrow(highlight, "request_id long, html string")
+
+
+@lru_cache(maxsize=100_000)
+def whole_word(token: str) -> re.Pattern:
+    return re.compile(rf"\b{re.escape(token)}\b", re.IGNORECASE)
+
 
-    html = F.aggregate(F.col("marks"), html_escape(F.col("code")), mark)
-    return joined.select("request_id", html.alias("html"))
+@lru_cache(maxsize=100_000)
+def span(token: str, color: str) -> str:
+    """The marked token, as a replacement text."""
+    return (f'<span style="background-color: #{color}; {SPAN_STYLE}">{html.escape(token.lower())}</span>').replace("\\", r"\\")
 
 
 def attribution_summary(scores: DataFrame, submissions: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A snapshot table is an external Parquet table in the session catalog whose
 data lives in a version folder. Each write goes to a new folder and then
-repoints the table, so a write never overwrites a path that is being read.
+points the table there, so a write never touches what is being read.
 """
 
 from __future__ import annotations
@@ -25,17 +25,20 @@ def write_snapshot_table(spark: SparkSession, name: str, df: DataFrame, root: st
                          retired: Iterable[str] = ()) -> DataFrame:
     """Write ``df`` as the new version of table ``name`` under ``root``.
 
-    A missing table is created. A table holding a retired column (compared
-    case-insensitively) is reset: dropped and created again with the new
-    fixed schema. Returns the table read back."""
-    retired_lower = {c.lower() for c in retired}
-    if spark.catalog.tableExists(name):
-        held = {c.lower() for c in spark.table(name).columns}
-        if held & retired_lower:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
+    A missing table is created. An existing one is pointed to the new version in
+    one step, so readers find either version at any time. Only a table whose
+    columns change, such as one that holds a retired column (compared
+    case-insensitively), is dropped and created again. Returns the table read back."""
     path = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        held = [(f.name, f.dataType) for f in spark.table(name).schema]
+        gone = {c.lower() for c in retired} & {c.lower() for c, _ in held}
+        if not gone and held == [(f.name, f.dataType) for f in df.schema]:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
 
