@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vulnlake.llm import jaccard, licenses
 from vulnlake.llm.crf import forward_backward
 from vulnlake.llm.jaccard import distinct_documents, similar_documents
@@ -148,3 +149,17 @@ def test_related_licenses_are_told_apart(spark):
 
 def test_signs_are_no_letters():
     assert letter_words("½ ² ³ 12") == [] and letter_words("m² ½x Ωmega") == ["m", "x", "ωmega"]
+
+
+def test_pipeline_keeps_clean_documents(spark, tmp_path):
+    rng = random.Random(2)
+    words = {lang: [f"{lang}{rng.randrange(1 << 30):x}" for _ in range(300)] for lang in ("fr", "de")}
+    rows = [(i, " ".join(rng.choice(words[lang]) for _ in range(60)), lang, "ab"[i % 3 % 2], 1) for i, lang in enumerate(["fr", "de"] * 60)]
+    odd = [(200, None, "fr", "a", 0), (201, "", None, None, 0), (202, "1 2 3", "de", "b", 5), (203, rows[0][1], None, None, 1), (203, rows[0][1], None, None, 1)]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    ids = {r.doc_id for r in packed}
+    assert ids <= set(range(120)) and len(ids) > 100
+    docs.limit(0).write.mode("overwrite").parquet(str(tmp_path / "empty/documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path / "empty")).count() == 0

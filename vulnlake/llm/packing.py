@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.llm.scratch import Scratch
-from vulnlake.llm.tokens import token_pieces
+from vulnlake.llm.tokens import MEMO_WORDS, token_pieces
 from vulnlake.sources.tables import read_table
 
 GROUP_ROWS = 20_000
@@ -156,7 +156,7 @@ def pack(pieces: DataFrame, capacity: int, scratch: Scratch, group_rows: int = G
     return done
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, memo_words: int = MEMO_WORDS) -> DataFrame:
     """Where each piece of ``docs`` (doc_id, text) lies in the training
     sequences: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
@@ -164,7 +164,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> Dat
     packed each for itself. An empty table gives no sequences.
     """
     scratch = Scratch(docs.sparkSession, "packing")
-    pieces = token_pieces(docs, tokenizer, capacity).select(
+    pieces = token_pieces(docs, tokenizer, capacity, memo_words).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(scratch.keep(pieces, "pieces"), capacity, scratch)
 

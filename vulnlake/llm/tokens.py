@@ -35,13 +35,16 @@ def stem_and_marks(word: str) -> tuple[str, str]:
     return (stem, lower[len(stem):]) if stem[-1:].isalnum() else (lower, "")
 
 
+MEMO_WORDS = 1_500_000
+
+
 class WordTokens(dict):
     """Ids of words as little-endian unsigned 32-bit bytes, each stem encoded
     once. Only blanks and line feeds separate words here, and the tokenizer
     splits at them too, so a text's ids are its words' ids in a row. The memo
     starts afresh at ``limit`` words."""
 
-    def __init__(self, path: str, limit: int = 1_500_000):
+    def __init__(self, path: str, limit: int = MEMO_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -61,9 +64,9 @@ class WordTokens(dict):
 
 
 @lru_cache(maxsize=1)
-def word_tokens(path: str) -> WordTokens:
+def word_tokens(path: str, limit: int = MEMO_WORDS) -> WordTokens:
     """The memo of a Python worker, kept from task to task."""
-    return WordTokens(path)
+    return WordTokens(path, limit)
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -76,11 +79,12 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, memo_words: int = MEMO_WORDS) -> DataFrame:
     """The token pieces of ``docs`` (doc_id, text; null text is empty).
 
     Each document's ids are followed by the end id 0. Documents of more than
     ``capacity`` ids are cut into pieces of that many; the last may be shorter.
+    A worker remembers the ids of ``memo_words`` words, about 250 bytes each.
     Returns doc_id, piece (from 0), start (the document's ids before it),
     length and ids (little-endian unsigned 32-bit).
     """
@@ -88,7 +92,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     step = capacity * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = word_tokens(tokenizer)
+        memo = word_tokens(tokenizer, memo_words)
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
             for part in slices(sizes, 2_000_000):
