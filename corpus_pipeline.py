@@ -30,7 +30,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return pack_documents(docs, default_tokenizer())
+    # The workers still hold memory of earlier stages, so they remember fewer words here.
+    return pack_documents(docs, default_tokenizer(), memo_words=400_000)
 
 
 STAGES = [
