@@ -10,14 +10,12 @@ by chance then, which the estimate of similarity allows for.
 
 from __future__ import annotations
 
-from functools import lru_cache
-from itertools import chain
+from collections.abc import Iterator
+from itertools import chain, compress
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
 from xxhash import xxh3_128_digest
 
 from vulnlake.llm.scratch import bound_batches
@@ -105,40 +103,39 @@ class Fingerprints:
         return [row.tobytes().hex() if any_ else "" for row, any_ in zip(packed, some)]
 
 
-@lru_cache(maxsize=1)
-def maker() -> Fingerprints:
-    """Kept by a Python worker from batch to batch."""
-    return Fingerprints()
-
-
-@F.pandas_udf(StringType())
-def fingerprint(texts: pd.Series) -> pd.Series:
-    """The fingerprint of each text; a null text counts as empty."""
-    return pd.Series(maker().of(texts.fillna("").tolist()), dtype=object)
-
-
-@F.pandas_udf(DoubleType())
-def likeness(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Estimated Jaccard similarity, from 0 to 1, of the shingle sets behind two
-    fingerprints. Texts without words are like each other alone."""
-    a, b = ((side.fillna("") != "").to_numpy() for side in (left, right))
-    digits = [np.frombuffer("".join(side[a & b]).encode(), np.uint8).reshape(-1, BINS) for side in (left, right)]
+def likeness(left: list[str], right: list[str]) -> np.ndarray:
+    """Estimated Jaccard similarity, from 0 to 1, of the shingle sets behind pairs
+    of fingerprints. Texts without words are like each other alone."""
+    a, b = (np.array([side != "" for side in sides], bool) for sides in (left, right))
+    digits = [np.frombuffer("".join(compress(sides, a & b)).encode(), np.uint8).reshape(-1, BINS) for sides in (left, right)]
     chance = 0.5 ** BITS
     out = np.where(a | b, 0.0, 1.0)
     out[a & b] = np.maximum(0.0, ((digits[0] == digits[1]).mean(axis=1) - chance) / (1 - chance))
-    return pd.Series(out)
+    return out
 
 
 def compare_texts(docs: DataFrame, text: str, others: list[str]) -> DataFrame:
     """Fingerprint several texts of each row and compare one with the rest.
 
-    Adds ``<text>_fingerprint`` for each of the columns and ``near_<other>``,
-    the likeness of ``text`` to each of ``others``. Null texts count as empty;
-    every row gets its result, repeated ones too, and columns of these names
-    are replaced.
+    Puts ``<name>_fingerprint`` in place of each of these columns of ``docs``, and
+    adds ``near_<other>``, the likeness of ``text`` to each of ``others``. Null
+    texts count as empty; every row gets its result, repeated ones too. Other
+    columns stay, but for those with names of the result.
     """
     ship_package(docs.sparkSession)
     bound_batches(docs.sparkSession)
-    prints = {f"{name}_fingerprint": fingerprint(name) for name in [text, *others]}
-    return docs.withColumns(prints).withColumns({
-        f"near_{other}": likeness(f"{text}_fingerprint", f"{other}_fingerprint") for other in others})
+    names = [text, *others]
+    made = [f"{name}_fingerprint" for name in names] + [f"near_{other}" for other in others]
+    kept = [field for field in docs.schema if field.name not in {*names, *made}]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        maker = Fingerprints()
+        for batch in batches:
+            prints = [maker.of([value or "" for value in batch[name].to_pylist()]) for name in names]
+            near = [pa.array(likeness(prints[0], other)) for other in prints[1:]]
+            yield pa.RecordBatch.from_arrays([*(batch[field.name] for field in kept), *(pa.array(p, pa.string()) for p in prints), *near],
+                                             names=[*(field.name for field in kept), *made])
+
+    kinds = [f"`{field.name}` {field.dataType.simpleString()}" for field in kept]
+    kinds += [f"`{name}` {'double' if i >= len(names) else 'string'}" for i, name in enumerate(made)]
+    return docs.select(*(field.name for field in kept), *names).mapInArrow(compare, ", ".join(kinds))
