@@ -57,9 +57,9 @@ def absolute(link: Column, url: Column) -> Column:
 def alias_links(pages: DataFrame) -> DataFrame:
     """Pairs of URLs of one resource: a page's own, its plain form, its
     canonical link and where it redirects to, these in their plain form too."""
-    targets = (absolute(F.regexp_extract("html", p, 1), F.col("url")) for p in (CANONICAL, REFRESH))
-    found = F.array(plain_form(F.col("url")), *(F.coalesce(plain_form(target), target) for target in targets))
-    return pages.where("url is not null").select("url", F.explode(found).alias("alias")).where("alias is not null")
+    targets = F.array("url", *(absolute(F.regexp_extract("html", p, 1), F.col("url")) for p in (CANONICAL, REFRESH)))
+    found = pages.where("url is not null").select("url", F.explode(targets).alias("target")).where("target is not null")
+    return found.select("url", F.coalesce(plain_form(F.col("target")), "target").alias("alias"))
 
 
 def rule_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
