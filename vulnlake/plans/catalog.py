@@ -299,6 +299,17 @@ def silver_change_feed(run: CatalogRun, *more: str) -> DataFrame:
         F.col("image.search_text").alias("search_text"), *[F.col(f"image.{c}").alias(c) for c in more])
 
 
+def bronze_changes(run: CatalogRun) -> DataFrame:
+    """The bronze rows that each completed release wrote (``change_type`` updated,
+    for new ones as well) or deleted."""
+    written = run.states.where("_op != 'unchanged'").select(
+        "source_id", "weakness_id", "seq", F.lit("updated").alias("change_type"), "stored.title", "stored.description",
+        F.col("stored.version_id").alias("source_version_id"))
+    gone = run.deletions.select("source_id", "weakness_id", "seq", F.lit("deleted").alias("change_type"),
+                                *[F.lit(None).cast("string").alias(c) for c in ("title", "description", "source_version_id")])
+    return written.union(gone).join(run.completed.select("source_id", "seq", "release_id", "landed_at"), ["source_id", "seq"])
+
+
 def silver_merge_counts(run: CatalogRun) -> DataFrame:
     """Per completed release: silver inserts, updates, deletes, unchanged
     keys and the row count afterwards."""

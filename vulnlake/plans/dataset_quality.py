@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vulnlake.functions.numeric import quantile
@@ -11,24 +11,29 @@ from vulnlake.sources.tables import read_table
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
-    """``lines`` (file_name, line) that aren't blank, with ``readable`` and the
-    sample's ``label`` and ``code`` as text. A line is readable if it holds one
-    JSON object and nothing else."""
+    """``lines`` that aren't blank, with ``readable`` and the sample's ``label``,
+    ``code`` and ``cwe`` as text. A line is readable if it holds one JSON object
+    and nothing else."""
     # As the only element of an array, so that text after the object is an error.
-    listed = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), "array<struct<label: string, code: string>>",
+    listed = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), "array<struct<label: string, code: string, cwe: string>>",
                          {"allowSingleQuotes": "false"})
     sample = F.when(F.size(listed) == 1, listed[0])
     held = lines.where(~F.col("line").rlike(r"^\s*$"))
-    return held.select("file_name", "line", sample.alias("s")).select(
-        "file_name", "line", F.col("s").isNotNull().alias("readable"), "s.label", "s.code")
+    return held.select(*lines.columns, sample.alias("s")).select(
+        *lines.columns, F.col("s").isNotNull().alias("readable"), "s.label", "s.code", "s.cwe")
+
+
+def code_digest(code: Column) -> Column:
+    """Equal for codes that differ in white space alone; NULL for blank ones."""
+    plain = F.btrim(F.regexp_replace(code, r"[ \t\r\n]+", " "), F.lit(" "))
+    return F.when(plain != "", F.sha2(plain, 256))
 
 
 def code_dataset_quality(samples: DataFrame) -> DataFrame:
     """Per label of ``samples`` (label, code): its share, missing and repeated
     codes, codes that another label has too, and how long codes are. Codes that
     differ in white space alone count as equal; null labels contradict none."""
-    plain = F.btrim(F.regexp_replace("code", r"[ \t\r\n]+", " "), F.lit(" "))
-    rows = samples.select("label", F.when(plain != "", F.sha2(plain, 256)).alias("digest"), F.char_length("code").cast("long").alias("chars"))
+    rows = samples.select("label", code_digest(F.col("code")).alias("digest"), F.char_length("code").cast("long").alias("chars"))
     rows = materialize(rows, "code-samples")
     per_code = rows.where("digest is not null").groupBy("digest", "label").agg(F.count("*").alias("n"))
     # A code that has many copies is one row per label here.

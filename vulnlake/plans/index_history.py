@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vulnlake.operators.textindex import query_terms, term_vectors
+from vulnlake.operators.keyed_table import content_digest
+from vulnlake.operators.textindex import query_terms, rank_within_query, term_vectors
+from vulnlake.plans.catalog import CONTENT
 from vulnlake.plans.catalog_job import last_step_id, synced_warehouse
 from vulnlake.plans.search import HIT_COLUMNS, KEYS, fused_ranking
 from vulnlake.session import materialize
@@ -47,18 +49,22 @@ def refresh_index(spark: SparkSession, lake: str) -> None:
     write_batch(terms, f"{folder}/postings", done)
     lengths = terms.groupBy(*VERSION).agg(F.sum("tf").alias("length"))
     entries = changes.join(lengths, VERSION, "left").select(
-        *VERSION, "since", "commit_seq", (F.col("change_type") == "delete").alias("gone"), "title", "likelihood_of_exploit", "length")
+        *VERSION, "since", "commit_seq", (F.col("change_type") == "delete").alias("gone"), "title", "likelihood_of_exploit", "length", content_digest(CONTENT).alias("content"))
     write_batch(entries, f"{folder}/entries", done)
 
 
-def index_versions(spark: SparkSession, lake: str) -> DataFrame:
-    """Every state of every entry, with the times between which it held. A
-    release that was applied again counts as it was applied last."""
+def entry_changes(spark: SparkSession, lake: str) -> DataFrame:
+    """Every state of every entry, its removals included, with the times between
+    which it held. A release that was applied again counts as it was applied last."""
     handled = spark.read.parquet(f"{lake}/status").groupBy("release_id").agg(F.max("batch_id").alias("step"))
     entries = spark.read.parquet(f"{lake}/index/entries").drop("batch_id").join(handled, ["release_id", "step"], "left_semi")
     until = F.lead("since").over(Window.partitionBy(*KEYS).orderBy("commit_seq"))
-    return (entries.withColumn("until", F.coalesce(until, F.lit(END_OF_TIME).cast("timestamp")))
-            .where("not gone and length is not null and since < until"))
+    return entries.withColumn("until", F.coalesce(until, F.lit(END_OF_TIME).cast("timestamp")))
+
+
+def index_versions(spark: SparkSession, lake: str) -> DataFrame:
+    """The states in which an entry could be found."""
+    return entry_changes(spark, lake).where("not gone and length is not null and since < until")
 
 
 def running_totals(changes: DataFrame, by: list[str], sums: list[str]) -> DataFrame:
@@ -107,9 +113,36 @@ def search_as_of(requests: DataFrame, versions: DataFrame, postings: DataFrame,
     return fused_ranking(scores, k).select(*HIT_COLUMNS)
 
 
+def outdated_answers(requests: DataFrame, changes: DataFrame, postings: DataFrame, k: int = 10) -> DataFrame:
+    """Per answered request (query_id, asked_at, query_text): how many of its ``k``
+    vector search hits of that time the catalog has since dropped or rewritten, and
+    when the first of them changed. Hits that are back to their old content count
+    as unchanged. ``changes`` is :func:`entry_changes`."""
+    found = changes.where("not gone and since < until")
+    held = postings.join(found, VERSION).select(*KEYS, "term", "weight", "since", "until", "content")
+    words = query_terms(requests).select("query_id", "term", F.col("weight").alias("_qw")).join(requests.select("query_id", "asked_at"), "query_id")
+    scores = (words.join(held, "term").where("asked_at >= since and asked_at < until").groupBy("query_id", *KEYS)
+              .agg(F.sum(F.col("_qw") * F.col("weight")).alias("score"), F.first("until").alias("until"), F.first("content").alias("content")))
+    hits = rank_within_query(scores.where("score > 0"), "score", KEYS, 6, k)
+    now = changes.groupBy(*KEYS).agg(F.max_by(F.struct("gone", F.col("content").alias("last")), "commit_seq").alias("now")).select(*KEYS, "now.*")
+    retired, rewritten = F.col("gone"), ~F.col("gone") & (F.col("content") != F.col("last"))
+    answers = hits.join(now, KEYS).groupBy("query_id").agg(
+        F.count("*").alias("hits"), F.count_if(retired).alias("retired_hits"), F.count_if(rewritten).alias("changed_hits"), F.min("until").alias("until"))
+    return answers.select("query_id", "hits", "retired_hits", "changed_hits",
+                          F.when(F.col("retired_hits") + F.col("changed_hits") > 0, F.col("until")).alias("outdated_at"))
+
+
 def refreshed_index_search_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sync the catalog, refresh its index, and answer all search requests."""
     lake = synced_warehouse(spark, read_table(spark, base_dir, "catalog_releases"))
     refresh_index(spark, lake)
     postings = spark.read.parquet(f"{lake}/index/postings").drop("batch_id")
     return search_as_of(read_table(spark, base_dir, "search_requests"), index_versions(spark, lake), postings)
+
+
+def outdated_answers_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sync the catalog, refresh its index, and look back at all search requests."""
+    lake = synced_warehouse(spark, read_table(spark, base_dir, "catalog_releases"))
+    refresh_index(spark, lake)
+    postings = spark.read.parquet(f"{lake}/index/postings").drop("batch_id")
+    return outdated_answers(read_table(spark, base_dir, "search_requests"), entry_changes(spark, lake), postings)
