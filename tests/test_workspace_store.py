@@ -1,12 +1,15 @@
 """The stored workspace files and their scan."""
 
 import hashlib
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
 from vulnlake.models.classifier import StandInClassifier
 from vulnlake.plans.intake import workspace_files_current
-from vulnlake.plans.workspace import WorkspaceStore
+from vulnlake.plans.scoring import score_snippets
+from vulnlake.plans.workspace import WorkspaceStore, vulnerability_lifetimes
+from vulnlake.sources.intake import explode_workspace_archives
 
 
 class Picky(StandInClassifier):
@@ -50,3 +53,37 @@ def test_scan_gives_each_file_its_finding(spark, odd_dir, tmp_path):
     before = {str(p) for p in tmp_path.rglob("*.parquet")}
     store.scan(Picky())
     assert {str(p) for p in tmp_path.rglob("*.parquet")} == before
+
+
+def test_lifetimes_follow_every_upload(spark, sf01, odd_dir):
+    for base in (sf01, odd_dir):
+        requests = spark.read.parquet(f"{base}/intake_requests.parquet")
+        members = [r for r in explode_workspace_archives(requests).collect() if r.path is not None]
+        texts = {}
+        for r in members:
+            try:
+                texts[bytes(r.content)] = bytes(r.content).decode()
+            except UnicodeDecodeError:
+                pass
+        codes = spark.createDataFrame(enumerate(texts.values()), "request_id long, code string")
+        scores = {r.request_id: r.prob_vulnerable for r in score_snippets(codes, Picky()).collect()}
+        judged = {content: scores[i] for i, content in enumerate(texts)}
+        versions = {}
+        for r in sorted(members, key=lambda r: (r.received_at, r.member_pos)):
+            versions[r.path, r.request_id] = (r.received_at, r.request_id, judged.get(bytes(r.content)))
+        want, opened = {}, {}
+        for (path, _), (at, request, score) in sorted(versions.items(), key=lambda v: (v[0][0], v[1][:2])):
+            if score is None:
+                continue
+            if score > 0.5:
+                first = opened.setdefault(path, (request, at))
+                count = want.get((path, first[0]), (0,) * 4)[3]
+                want[path, first[0]] = (first[1], None, None, count + 1)
+            elif path in opened:
+                request_id, start = opened.pop(path)
+                want[path, request_id] = (start, request, at, want[path, request_id][3])
+        found = {r[:2]: r[2:] for r in vulnerability_lifetimes(requests, Picky()).collect()}
+        assert {k: v[:4] for k, v in found.items()} == want
+        end = datetime(2027, 1, 1, tzinfo=timezone.utc).timestamp()
+        seconds = lambda t: int(t.timestamp()) if t else int(end)
+        assert all(v[4] == seconds(v[2]) - int(v[0].timestamp()) for v in found.values())
