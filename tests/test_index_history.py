@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from vulnlake.plans import catalog as C
-from vulnlake.plans.catalog_job import run_catalog_sync
-from vulnlake.plans.index_history import index_versions, refresh_index, search_as_of
-from vulnlake.plans.search import KEYS, fused_ranking, keyword_and_cosine_scores, query_terms, search_index
+from vulnlake.plans.catalog_job import catalog_history, read_table_version, run_catalog_sync
+from vulnlake.plans.index_history import entry_changes, index_versions, outdated_answers, refresh_index, search_as_of
+from vulnlake.plans.search import KEYS, fused_ranking, keyword_and_cosine_scores, query_terms, search_index, vector_search
 
 
 def rebuilt(requests, releases, moment):
@@ -48,3 +48,37 @@ def test_answers_equal_those_of_an_index_built_at_that_time(spark, sf01, tmp_pat
         assert sorted(r.score for r in got) == pytest.approx(sorted(r.score for r in want))
     first = requests.select(F.min("query_id").alias("query_id"), F.lit("1999-01-01").cast("timestamp").alias("asked_at"), F.lit("cwe").alias("query_text"))
     assert answers(spark, first, lake).count() == 0
+
+
+def test_history_and_outdated_answers_equal_catalogs_built_at_each_time(spark, sf01, tmp_path):
+    releases = spark.read.parquet(f"{sf01}/catalog_releases.parquet")
+    requests = spark.read.parquet(f"{sf01}/search_requests.parquet")
+    moments = [r[0] for r in releases.select("landed_at").distinct().orderBy("landed_at").collect()]
+    lake = str(tmp_path / "lake")
+    # Every other release lands late.
+    run_catalog_sync(spark, releases.where(F.col("landed_at").isin(moments[1::2])), lake)
+    refresh_index(spark, lake)
+    run_catalog_sync(spark, releases, lake)
+    refresh_index(spark, lake)
+
+    history = catalog_history(read_table_version(spark, lake, "bronze_changes")).collect()
+    assert all((r.valid_to is None) == (r.ended_by is None) for r in history)
+    silver, answered = [], {}
+    for i, moment in enumerate(moments):
+        run = C.CatalogRun(releases.where(F.col("landed_at") <= moment), materialize=True)
+        bronze = {r[:2]: (r.title, r.description, r.source_version_id) for r in run.bronze.collect()}
+        held = [r for r in history if r.valid_from <= moment and (r.valid_to is None or r.valid_to > moment)]
+        assert len(held) == len(bronze) and {r[:2]: (r.title, r.description, r.source_version_id) for r in held} == bronze
+        silver.append({r[:2]: tuple(v or "" for v in r[2:]) for r in run.silver.collect()})
+        asked = requests.where((F.col("asked_at") >= moment) & (F.col("asked_at") < (moments[i + 1:] or [F.lit("9999-01-01")])[0]))
+        for hit in vector_search(asked, run.silver).collect():
+            answered.setdefault((hit.query_id, i), []).append((hit.source_id, hit.weakness_id))
+    want = {}
+    for (query, i), hits in answered.items():
+        gone = sum(h not in silver[-1] for h in hits)
+        changed = sum(h in silver[-1] and silver[-1][h] != silver[i][h] for h in hits)
+        later = [t for t, then in zip(moments[i:], silver[i:]) if any(then.get(h) != silver[i][h] for h in hits)]
+        want[query] = (len(hits), gone, changed, later[0] if gone + changed else None)
+    postings = spark.read.parquet(f"{lake}/index/postings").drop("batch_id")
+    found = {r[0]: r[1:] for r in outdated_answers(requests, entry_changes(spark, lake), postings).collect()}
+    assert found == want and any(v[3] for v in want.values())
