@@ -11,6 +11,7 @@ from vulnlake.plans.catalog_job import read_table_version
 from vulnlake.sources.intake import explode_workspace_archives, validate_submissions
 from vulnlake.streaming import catalog as catalog_stream
 from vulnlake.streaming import intake as intake_stream
+from vulnlake.streaming import jobs
 from vulnlake.streaming.nodes import node_hourly_batch, node_hourly_stream, read_node_hourly
 from vulnlake.streaming.usage import read_usage_totals, usage_totals_stream
 
@@ -94,3 +95,12 @@ def test_catalog_stream_matches_batch(spark, where, tmp_path):
     assert sorted(silver.collect()) == sorted(run.silver.collect())
     feed = read_table_version(spark, out, "silver_feed").select(*C.silver_change_feed(run).columns)
     assert sorted(feed.collect()) == sorted(C.silver_change_feed(run).collect())
+
+
+def test_stream_jobs_read_tables_of_several_files(spark, sf01, tmp_path):
+    for table in ("catalog_releases", "billable_usage"):
+        rows = spark.read.parquet(f"{sf01}/{table}.parquet")
+        rows.repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    for job in (jobs.catalog_stream_sync_query, jobs.usage_stream_daily_totals_query):
+        found = sorted(job(spark, str(tmp_path)).collect())
+        assert found and found == sorted(job(spark, sf01).collect())

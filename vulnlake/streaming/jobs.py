@@ -23,8 +23,9 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def _source(base_dir: str, table: str) -> dict:
-    """Stream source arguments: the landing folder and the table's file name."""
-    return {"source": base_dir.rstrip("/"), "file_glob": f"{table}.parquet"}
+    """Stream source arguments of a landed table, be it one file or a folder of
+    files. The path is a pattern, as a stream takes a plain path for a folder."""
+    return {"source": f"{base_dir.rstrip('/')}/{table}.{{parquet}}"}
 
 
 def usage_stream_daily_totals_query(spark: SparkSession, base_dir: str) -> DataFrame:
