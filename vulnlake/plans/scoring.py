@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from vulnlake.models.classifier import StandInClassifier, softmax
 from vulnlake.models.generator import ExtractiveGenerator
+from vulnlake.operators.ranking import COSINE
 from vulnlake.plans.attribution import ATTENTION, IG, SALIENCY, importance_bands, token_importance
 from vulnlake.plans.catalog import CatalogRun
-from vulnlake.plans.search import assemble_context, vector_search
+from vulnlake.plans.search import best_matches, context_of, document, listed
 from vulnlake.session import materialize
 from vulnlake.sources.intake import validate_submissions
 from vulnlake.sources.tables import read_table
@@ -234,8 +235,8 @@ def build_questions(scores: DataFrame, tokens: DataFrame, top: int = 5) -> DataF
 
 def build_prompts(questions: DataFrame, contexts: DataFrame, snippets: DataFrame) -> DataFrame:
     """System and user messages per snippet: question, code and context."""
-    j = (questions.join(contexts.select("query_id", "context"), "query_id", "left")
-         .join(snippets, "request_id", "inner"))
+    j = (questions.join(snippets, "request_id", "inner")
+         .join(contexts.select(F.col("query_id").alias("request_id"), "context"), "request_id", "left"))
     user = F.concat(F.col("query_text"), F.lit("\n\nCode:\n```\n"), F.col("code"), F.lit("\n```\n\n"),
                     F.coalesce(F.col("context"), F.lit("")))
     messages = F.array(F.struct(F.lit("system").alias("role"), F.lit(SYSTEM_PROMPT).alias("content")),
@@ -320,15 +321,20 @@ class CodeAnalysis:
     def questions(self) -> DataFrame:
         return build_questions(self.scores, self.tokens)
 
+    @cached_property
+    def found(self) -> DataFrame:
+        """Related entries per question, with the context that they make."""
+        found = best_matches(self.questions.select("query_id", "query_text"), self.silver, COSINE, self.k, ["title", document()])
+        related = F.transform("hits", lambda hit: hit.withField("entry", hit["entry"].dropFields("document")))
+        return self._keep(found.select("query", related.alias("hits"), context_of(F.col("hits")).alias("context")), "analysis-related")
+
     @cached_property
     def related(self) -> DataFrame:
-        return self._keep(vector_search(self.questions.select("query_id", "query_text"), self.silver, self.k),
-                          "analysis-related")
+        return listed(self.found)
 
     @cached_property
     def prompts(self) -> DataFrame:
-        contexts = assemble_context(self.related, self.silver, self.questions.select("query_id"))
-        return build_prompts(self.questions, contexts, self.snippets)
+        return build_prompts(self.questions, self.found.select("query.query_id", "context"), self.snippets)
 
     def report(self) -> DataFrame:
         tokens = (self.important.groupBy("request_id").agg(F.array_sort(F.collect_list(

@@ -5,12 +5,14 @@ queries and returns ranked hits per ``query_id``."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vulnlake.functions.catalog import is_deprecated
-from vulnlake.operators.textindex import (cosine_scores, keyword_and_cosine_scores, pruned_cosine_top_k,
-                                          query_terms, rank_within_query, term_vectors)
+from vulnlake.operators.ranking import COSINE, FUSED, PRUNED, best_entries, gathered
+from vulnlake.operators.textindex import keyword_and_cosine_scores, query_terms, rank_within_query, term_vectors
 from vulnlake.plans.catalog import CatalogRun
 from vulnlake.sources.tables import read_table
 
@@ -40,29 +42,36 @@ def write_index(silver: DataFrame, path: str) -> None:
     search_index(silver).join(synced, KEYS).write.mode("overwrite").parquet(path)
 
 
-def _hits(scored: DataFrame, silver: DataFrame, k: int | None) -> DataFrame:
-    ranked = rank_within_query(scored.filter(F.col("score") > 0), "score", KEYS, 6, k)
-    titles = silver.select(*KEYS, "title")
-    return (ranked.join(titles, KEYS, "left")
-            .select("query_id", F.col("rank").cast("int").alias("rank"),
-                    F.round("score", 6).alias("score"), *KEYS, "title"))
+def indexed(silver: DataFrame, shown: Sequence[Column | str] = ("title",)) -> DataFrame:
+    """Silver entries with their terms, as :func:`best_entries` takes them."""
+    entries = gathered(search_index(silver), KEYS).join(silver.select(*KEYS, F.struct(*shown).alias("shown")), KEYS, "left")
+    return entries.select(F.struct(*KEYS, "shown.*").alias("entry"), "terms", "counts")
+
+
+def best_matches(queries: DataFrame, silver: DataFrame, method: str, k: int, shown: Sequence[Column | str] = ("title",),
+                 **options: float) -> DataFrame:
+    """Per searchable query (``query.query_id``) its ``hits``: rank, score and
+    ``entry``, the keys and the ``shown`` values of a silver entry."""
+    asked = gathered(query_terms(queries), ["query_id"]).select(F.struct("query_id").alias("query"), "terms", "counts")
+    return best_entries(asked, indexed(silver, shown), KEYS, method, k, **options)
+
+
+def listed(found: DataFrame) -> DataFrame:
+    """The hits of :func:`best_matches`, one per row."""
+    return found.select("query.query_id", F.inline("hits")).select("query_id", "rank", "score", "entry.*")
 
 
 def vector_search(queries: DataFrame, silver: DataFrame, k: int = 10) -> DataFrame:
     """Exact top-``k`` entries per query by cosine of term-count vectors."""
-    return _hits(cosine_scores(query_terms(queries), search_index(silver), KEYS), silver, k)
+    return listed(best_matches(queries, silver, COSINE, k))
 
 
 def vector_search_approx(queries: DataFrame, silver: DataFrame, k: int = 10,
                          max_df_ratio: float = 0.2) -> DataFrame:
     """Top-``k`` by cosine with common-term pruning: candidates come from
-    selective terms and are re-scored exactly; a score bound decides per
-    query whether the pruned answer is provably complete, and the exact
-    join answers the others (see :func:`pruned_cosine_top_k`)."""
-    top = pruned_cosine_top_k(query_terms(queries), search_index(silver), KEYS, k, max_df_ratio)
-    return (top.join(silver.select(*KEYS, "title"), KEYS, "left")
-            .select("query_id", F.col("rank").cast("int").alias("rank"),
-                    F.round("score", 6).alias("score"), *KEYS, "title"))
+    selective terms and are scored exactly; a score bound decides per query
+    whether these are provably enough, and all entries are scored for the others."""
+    return listed(best_matches(queries, silver, PRUNED, k, max_df_ratio=max_df_ratio))
 
 
 def fused_ranking(both: DataFrame, k: int) -> DataFrame:
@@ -88,10 +97,8 @@ def fused_ranking(both: DataFrame, k: int) -> DataFrame:
 
 
 def hybrid_search(queries: DataFrame, silver: DataFrame, k: int = 10) -> DataFrame:
-    """Top-``k`` per query by keyword and vector relevance together. Both scores
-    come from one join of the query terms with the postings."""
-    top = fused_ranking(keyword_and_cosine_scores(query_terms(queries), search_index(silver), KEYS), k)
-    return top.join(silver.select(*KEYS, "title"), KEYS, "left").select(*HIT_COLUMNS)
+    """Top-``k`` per query by keyword and vector relevance together."""
+    return listed(best_matches(queries, silver, FUSED, k))
 
 
 def routed_search(queries: DataFrame, silver: DataFrame, id_k: int = 5, k: int = 10) -> DataFrame:
@@ -108,36 +115,32 @@ def routed_search(queries: DataFrame, silver: DataFrame, id_k: int = 5, k: int =
            .select("query_id", F.lit("id").alias("route"), F.col("rank").cast("int"), *KEYS,
                    "title", "description"))
     rest = q.filter(F.col("_id") == "").select("query_id", "query_text")
-    hybrid = (hybrid_search(rest, silver, k).drop("title")
-              .join(silver.select(*KEYS, "title", "description"), KEYS, "inner")
+    hybrid = (listed(best_matches(rest, silver, FUSED, k, ["title", "description"]))
               .filter(~is_deprecated(F.col("title")))
               .select("query_id", F.lit("hybrid").alias("route"), "rank", *KEYS, "title", "description"))
     return ids.unionByName(hybrid)
 
 
-def assemble_context(hits: DataFrame, silver: DataFrame, query_ids: DataFrame) -> DataFrame:
-    """Context block per query of ``query_ids`` from its ranked ``hits``:
-    heading, then each hit in rank order as a numbered document listing
-    its non-blank fields (a query without hits gets the heading only)."""
-    rows = hits.select("query_id", "rank", *KEYS).join(silver, KEYS, "inner")
+def document() -> Column:
+    """The non-blank fields of a silver entry, as the explainer sees them."""
     lines = [F.when(~F.coalesce(F.col(c), F.lit("")).rlike(r"^\s*$"),
                     F.concat(F.lit(f"- {label(c)}: "), F.col(c), F.lit("\n"))) for c in CONTEXT_COLUMNS]
-    doc = F.concat(F.lit("**Document "), F.col("rank").cast("string"), F.lit(":**\n"),
-                   F.concat_ws("", *lines), F.lit("\n"))
-    per_query = (rows.select("query_id", F.struct("rank", doc.alias("doc")).alias("d"))
-                 .groupBy("query_id").agg(F.array_sort(F.collect_list("d")).alias("docs")))
-    out = query_ids.select("query_id").join(per_query, "query_id", "left")
-    docs = F.coalesce(F.col("docs"), F.array())
-    return out.select("query_id", F.size(docs).cast("int").alias("hits"),
-                      F.concat(F.lit(CONTEXT_HEADING + "\n\n"),
-                               F.array_join(F.transform(docs, lambda d: d["doc"]), "")).alias("context"))
+    return F.concat_ws("", *lines).alias("document")
+
+
+def context_of(hits: Column) -> Column:
+    """Context block of a query's ranked hits, whose entries show their
+    :func:`document`: heading, then each as a numbered document."""
+    docs = F.transform(hits, lambda hit: F.concat(F.lit("**Document "), hit["rank"].cast("string"), F.lit(":**\n"),
+                                                  hit["entry"]["document"], F.lit("\n")))
+    return F.concat(F.lit(CONTEXT_HEADING + "\n\n"), F.array_join(docs, ""))
 
 
 def context_assembly(queries: DataFrame, silver: DataFrame, k: int = 10) -> DataFrame:
     """Per searchable query, the context block handed to the explainer,
     built from its exact top-``k`` vector search hits."""
-    searchable = query_terms(queries).select("query_id").distinct()
-    return assemble_context(vector_search(queries, silver, k), silver, searchable)
+    found = best_matches(queries, silver, COSINE, k, [document()])
+    return found.select("query.query_id", F.size("hits").alias("hits"), context_of(F.col("hits")).alias("context"))
 
 
 def index_incremental_sync(run: CatalogRun) -> DataFrame:
