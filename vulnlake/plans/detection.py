@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.operators.textindex import keyword_and_cosine_scores, query_terms, rank_within_query
+from vulnlake.operators.ranking import COSINE, FUSED, best_entries, gathered
+from vulnlake.operators.textindex import query_terms
 from vulnlake.plans.catalog import CatalogRun
 from vulnlake.plans.dataset_quality import code_digest, parsed_lines
 from vulnlake.plans.scoring import score_snippets
-from vulnlake.plans.search import KEYS, fused_ranking, search_index
+from vulnlake.plans.search import KEYS, indexed
 from vulnlake.session import materialize
 from vulnlake.sources.tables import read_table
 
@@ -56,19 +57,20 @@ def search_evaluation(samples: DataFrame, silver: DataFrame, k: int = 10) -> Dat
     sought = samples.where("label = '1'").select(F.col("digest").alias("query_id"), F.col("code").alias("query_text"),
                                                  named_weakness(F.col("cwe")).alias("weakness_id"))
     sought = materialize(sought.where("weakness_id is not null"), "sought-weaknesses")
-    # Both methods rank the same pairs, so these are scored once.
-    scores = materialize(keyword_and_cosine_scores(query_terms(sought), search_index(silver), KEYS), "evaluated-pairs")
-    hits = {"vector": rank_within_query(scores.where("cosine > 0"), "cosine", KEYS, 6, k), "hybrid": fused_ranking(scores, k)}
+    asked = gathered(query_terms(sought), ["query_id"]).join(sought.select("query_id", "weakness_id"), "query_id").select(
+        F.struct("query_id", "weakness_id").alias("query"), "terms", "counts")
+    counts = sought.groupBy("weakness_id").agg(F.count("*").alias("samples"))
     known = silver.select("weakness_id").distinct().withColumn("in_catalog", F.lit(True))
     reports = []
-    for method, ranked in hits.items():
-        best = ranked.groupBy("query_id", "weakness_id").agg(F.min("rank").alias("rank"))
-        per_weakness = sought.select("query_id", "weakness_id").join(best, ["query_id", "weakness_id"], "left").groupBy("weakness_id").agg(
-            F.count("*").alias("samples"), F.count("rank").alias("found"),
-            F.avg(F.coalesce(1 / F.col("rank"), F.lit(0.0))).alias("mean_reciprocal_rank"))
-        reports.append(per_weakness.join(known, "weakness_id", "left").select(
+    for method, ranking in (("vector", COSINE), ("hybrid", FUSED)):
+        hits = best_entries(asked, indexed(silver), KEYS, ranking, k)
+        first = F.array_min(F.transform(F.filter("hits", lambda hit: hit["entry"]["weakness_id"] == F.col("query.weakness_id")), lambda hit: hit["rank"]))
+        found = hits.select("query.weakness_id", first.alias("rank")).groupBy("weakness_id").agg(
+            F.count("rank").alias("found"), F.sum(1 / F.col("rank")).alias("total"))
+        reports.append(counts.join(found, "weakness_id", "left").join(known, "weakness_id", "left").select(
             F.lit(method).alias("method"), "weakness_id", "samples", F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"),
-            "found", (F.col("found") / F.col("samples")).alias("recall"), "mean_reciprocal_rank"))
+            F.coalesce("found", F.lit(0).cast("long")).alias("found"), (F.coalesce("found", F.lit(0)) / F.col("samples")).alias("recall"),
+            (F.coalesce("total", F.lit(0.0)) / F.col("samples")).alias("mean_reciprocal_rank")))
     return reports[0].union(reports[1])
 
 
