@@ -2,7 +2,7 @@
 
 import pytest
 
-from vulnlake.plans import search
+from vulnlake.plans import search, semantic
 
 COLUMNS = ["source_id", "weakness_id", "title", "description", "extended_description", "likelihood_of_exploit", "potential_mitigations", "search_text"]
 
@@ -14,3 +14,10 @@ def test_no_row_per_matching_pair(spark, name):
     found = getattr(search, name)(queries, silver)
     assert "Join [term" not in found._jdf.queryExecution().executedPlan().toString()
     assert found.select("query_id").distinct().count() == 20
+
+
+def test_tiles_of_vectors_do_not_pass_through_the_driver(spark):
+    silver = spark.createDataFrame([("s", str(i), "t", f"cwe {i} input") for i in range(30)], "source_id string, weakness_id string, title string, search_text string")
+    queries = spark.createDataFrame([(1, "cwe input")], "query_id long, query_text string")
+    plan = semantic.semantic_search(queries, silver)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [shard" in plan and "BroadcastHashJoin [shard" not in plan

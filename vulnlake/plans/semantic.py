@@ -68,7 +68,9 @@ def semantic_search(queries: DataFrame, silver: DataFrame, k: int = 10, embedder
     asked = embedded_tiles(queries.where("query_text is not null"), ["query_id"], "query_text", embedder).withColumn(
         "tile", F.monotonically_increasing_id()).select(
         "query_id", "tile", F.col("data").alias("asked"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("shard"))
-    pairs = asked.join(entries.join(numbers, "number").drop("number"), "shard")
+    # Tiles are far larger in memory than in their files, by which Spark would
+    # judge them small enough to pass through the driver.
+    pairs = asked.hint("shuffle_merge").join(entries.join(F.broadcast(numbers), "number").drop("number"), "shard")
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
