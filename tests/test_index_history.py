@@ -82,3 +82,16 @@ def test_history_and_outdated_answers_equal_catalogs_built_at_each_time(spark, s
     postings = spark.read.parquet(f"{lake}/index/postings").drop("batch_id")
     found = {r[0]: r[1:] for r in outdated_answers(requests, entry_changes(spark, lake), postings).collect()}
     assert found == want and any(v[3] for v in want.values())
+
+
+@pytest.mark.parametrize("search", [search_as_of])
+def test_no_row_per_matching_pair(spark, search):
+    entries = [("s", str(i), 1, 0, f"cwe {i}", "High", 2, False, 1, "c") for i in range(30)]
+    versions = spark.createDataFrame(entries, "source_id string, weakness_id string, release_id long, step long, title string, likelihood_of_exploit string, "
+                                     "length long, gone boolean, commit_seq int, content string").selectExpr(
+        "*", "timestamp'2026-01-01' as since", "timestamp'9999-01-01' as until")
+    postings = versions.selectExpr("source_id", "weakness_id", "release_id", "step", "'cwe' as term", "1 as tf", "1d as weight")
+    requests = spark.range(20).selectExpr("id as query_id", "timestamp'2026-02-01' as asked_at", "'cwe' as query_text")
+    found = search(requests, versions, postings)
+    assert "Join [term" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.select("query_id").distinct().count() == 20

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vulnlake.operators.keyed_table import content_digest
-from vulnlake.operators.textindex import query_terms, rank_within_query, term_vectors
+from vulnlake.operators.ranking import COSINE, FUSED, best_entries, gathered
+from vulnlake.operators.textindex import query_terms, term_vectors
 from vulnlake.plans.catalog import CONTENT
 from vulnlake.plans.catalog_job import last_step_id, synced_warehouse
-from vulnlake.plans.search import HIT_COLUMNS, KEYS, fused_ranking
+from vulnlake.plans.search import KEYS, listed
 from vulnlake.session import materialize
 from vulnlake.sources.tables import read_table
 from vulnlake.streaming.runner import write_batch
@@ -67,19 +68,14 @@ def index_versions(spark: SparkSession, lake: str) -> DataFrame:
     return entry_changes(spark, lake).where("not gone and length is not null and since < until")
 
 
-def running_totals(changes: DataFrame, by: list[str], sums: list[str]) -> DataFrame:
-    """``changes`` (by, time, sums) added up: the totals per ``by`` from each
-    ``time`` to the next one, ``to_time``."""
-    order = Window.partitionBy(*by).orderBy("time")
-    steps = changes.groupBy(*by, "time").agg(*[F.sum(c).alias(c) for c in sums])
-    return steps.select(*by, "time", F.coalesce(F.lead("time").over(order), F.lit(END_OF_TIME).cast("timestamp")).alias("to_time"),
-                        *[F.sum(c).over(order).alias(c) for c in sums])
-
-
-def _begins_and_ends(rows: DataFrame, by: list[str], sums: dict[str, Column]) -> DataFrame:
-    begins = rows.select(*by, F.col("since").alias("time"), *[value.alias(name) for name, value in sums.items()])
-    ends = rows.select(*by, F.col("until").alias("time"), *[(-value).alias(name) for name, value in sums.items()])
-    return begins.union(ends)
+def _search_as_of(requests: DataFrame, versions: DataFrame, postings: DataFrame, entry: list[Column | str], ranked: Column,
+                  method: str, k: int, **options: float) -> DataFrame:
+    """The best of the ``ranked`` entries per request, among those held when it was asked."""
+    asked = gathered(query_terms(requests), ["query_id"]).join(requests.select("query_id", "asked_at"), "query_id").where("asked_at is not null")
+    held = gathered(postings, VERSION).join(versions, VERSION).where("since is not null")
+    return best_entries(asked.select(F.struct("query_id").alias("query"), "asked_at", "terms", "counts"),
+                        held.select(F.struct(*KEYS, *entry).alias("entry"), F.coalesce(ranked, F.lit(False)).alias("ranked"), "since", "until", "terms", "counts"),
+                        KEYS, method, k, **options)
 
 
 def search_as_of(requests: DataFrame, versions: DataFrame, postings: DataFrame, k: int = 10, likelihood: str = "High",
@@ -90,27 +86,8 @@ def search_as_of(requests: DataFrame, versions: DataFrame, postings: DataFrame,
     Only entries of the given likelihood of exploit and without DEPRECATED in
     their title are ranked; the corpus statistics count all entries of that
     time. A request from before the first release has no hits."""
-    one = F.lit(1).cast("long")
-    # One narrow row per refresh; requests then share a few moments.
-    sizes = running_totals(_begins_and_ends(versions, [], {"n_docs": one, "total": F.col("length")}), [], ["n_docs", "total"])
-    days = F.sequence(F.to_date("time"), F.least(F.to_date("to_time"), F.lit(requests.agg(F.to_date(F.max("asked_at"))).first()[0])))
-    dated = sizes.where("n_docs > 0").withColumn("_day", F.explode(F.when(F.to_date("time") <= F.element_at(days, -1), days)))
-    asked = (requests.select("query_id", "asked_at", F.to_date("asked_at").alias("_day")).join(dated, "_day")
-             .where("asked_at >= time and asked_at < to_time").select("query_id", F.col("time").alias("moment"), "n_docs", "total"))
-    words = materialize(query_terms(requests).select("query_id", "term", F.col("weight").alias("_qw")).join(asked, "query_id"), "asked-terms")
-
-    held = materialize(postings.join(versions, VERSION).select(
-        *KEYS, "term", "tf", "weight", "length", "since", "until", "title", "likelihood_of_exploit"), "index-history")
-    spread = running_totals(_begins_and_ends(held, ["term"], {"df": one}), ["term"], ["df"])
-    counts = (words.select("term", "moment").distinct().join(spread, "term").where("moment >= time and moment < to_time")
-              .select("term", "moment", "df"))
-    eligible = held.where((F.col("likelihood_of_exploit") == likelihood) & ~F.upper("title").contains("DEPRECATED"))
-    pairs = words.join(counts, ["term", "moment"]).join(eligible, "term").where("moment >= since and moment < until")
-    idf = F.log(1 + (F.col("n_docs") - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    part = idf * F.col("tf") * (k1 + 1) / (F.col("tf") + k1 * (1 - b + b * F.col("length") / (F.col("total") / F.col("n_docs"))))
-    scores = pairs.groupBy("query_id", *KEYS).agg(F.sum(part).alias("bm25"), F.sum(F.col("_qw") * F.col("weight")).alias("cosine"),
-                                                  F.first("title").alias("title"))
-    return fused_ranking(scores, k).select(*HIT_COLUMNS)
+    eligible = (F.col("likelihood_of_exploit") == likelihood) & ~F.upper("title").contains("DEPRECATED")
+    return listed(_search_as_of(requests, versions, postings, ["title"], eligible, FUSED, k, k1=k1, b=b))
 
 
 def outdated_answers(requests: DataFrame, changes: DataFrame, postings: DataFrame, k: int = 10) -> DataFrame:
@@ -118,17 +95,14 @@ def outdated_answers(requests: DataFrame, changes: DataFrame, postings: DataFram
     vector search hits of that time the catalog has since dropped or rewritten, and
     when the first of them changed. Hits that are back to their old content count
     as unchanged. ``changes`` is :func:`entry_changes`."""
-    found = changes.where("not gone and since < until")
-    held = postings.join(found, VERSION).select(*KEYS, "term", "weight", "since", "until", "content")
-    words = query_terms(requests).select("query_id", "term", F.col("weight").alias("_qw")).join(requests.select("query_id", "asked_at"), "query_id")
-    scores = (words.join(held, "term").where("asked_at >= since and asked_at < until").groupBy("query_id", *KEYS)
-              .agg(F.sum(F.col("_qw") * F.col("weight")).alias("score"), F.first("until").alias("until"), F.first("content").alias("content")))
-    hits = rank_within_query(scores.where("score > 0"), "score", KEYS, 6, k)
-    now = changes.groupBy(*KEYS).agg(F.max_by(F.struct("gone", F.col("content").alias("last")), "commit_seq").alias("now")).select(*KEYS, "now.*")
-    retired, rewritten = F.col("gone"), ~F.col("gone") & (F.col("content") != F.col("last"))
-    answers = hits.join(now, KEYS).groupBy("query_id").agg(
-        F.count("*").alias("hits"), F.count_if(retired).alias("retired_hits"), F.count_if(rewritten).alias("changed_hits"), F.min("until").alias("until"))
-    return answers.select("query_id", "hits", "retired_hits", "changed_hits",
+    now = changes.groupBy(*KEYS).agg(F.max_by(F.struct(F.col("gone").alias("retired"), F.col("content").alias("last")), "commit_seq").alias("now"))
+    found = changes.where("not gone and since < until").join(now.select(*KEYS, "now.*"), KEYS)
+    rewritten = (~F.col("retired") & (F.col("content") != F.col("last"))).alias("rewritten")
+    answers = _search_as_of(requests, found, postings, ["until", "retired", rewritten], F.lit(True), COSINE, k).where(F.size("hits") > 0)
+    counted = answers.select("query.query_id", F.size("hits").cast("long").alias("hits"), *[
+        F.size(F.filter(f"hits.entry.{name}", lambda value: value)).cast("long").alias(count)
+        for name, count in (("retired", "retired_hits"), ("rewritten", "changed_hits"))], F.array_min("hits.entry.until").alias("until"))
+    return counted.select("query_id", "hits", "retired_hits", "changed_hits",
                           F.when(F.col("retired_hits") + F.col("changed_hits") > 0, F.col("until")).alias("outdated_at"))
 
 
