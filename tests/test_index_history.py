@@ -84,7 +84,7 @@ def test_history_and_outdated_answers_equal_catalogs_built_at_each_time(spark, s
     assert found == want and any(v[3] for v in want.values())
 
 
-@pytest.mark.parametrize("search", [search_as_of])
+@pytest.mark.parametrize("search", [search_as_of, outdated_answers])
 def test_no_row_per_matching_pair(spark, search):
     entries = [("s", str(i), 1, 0, f"cwe {i}", "High", 2, False, 1, "c") for i in range(30)]
     versions = spark.createDataFrame(entries, "source_id string, weakness_id string, release_id long, step long, title string, likelihood_of_exploit string, "
