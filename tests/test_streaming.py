@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vulnlake.plans import catalog as C
 from vulnlake.plans import intake
 from vulnlake.plans.catalog_job import read_table_version
+from vulnlake.plans.scoring import code_analysis_query
 from vulnlake.sources.intake import explode_workspace_archives, validate_submissions
 from vulnlake.streaming import catalog as catalog_stream
 from vulnlake.streaming import intake as intake_stream
@@ -104,3 +105,10 @@ def test_stream_jobs_read_tables_of_several_files(spark, sf01, tmp_path):
     for job in (jobs.catalog_stream_sync_query, jobs.usage_stream_daily_totals_query):
         found = sorted(job(spark, str(tmp_path)).collect())
         assert found and found == sorted(job(spark, sf01).collect())
+
+
+def test_code_analysis_stream_reads_submissions_from_several_files(spark, sf01, tmp_path):
+    for table in ("catalog_releases", "intake_requests"):
+        spark.read.parquet(f"{sf01}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    found = jobs.code_analysis_stream_query(spark, str(tmp_path)).select("request_id", "label", "question")
+    assert found.count() and sorted(found.collect()) == sorted(code_analysis_query(spark, sf01).select(*found.columns).collect())
