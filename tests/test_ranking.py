@@ -7,7 +7,7 @@ from vulnlake.plans import search, semantic
 COLUMNS = ["source_id", "weakness_id", "title", "description", "extended_description", "likelihood_of_exploit", "potential_mitigations", "search_text"]
 
 
-@pytest.mark.parametrize("name", ["vector_search", "hybrid_search", "context_assembly", "vector_search_approx"])
+@pytest.mark.parametrize("name", ["vector_search", "hybrid_search", "context_assembly", "vector_search_approx", "routed_search"])
 def test_no_row_per_matching_pair(spark, name):
     silver = spark.createDataFrame([("s", str(i), "t", "d", "e", "High", "m", f"cwe {i} input") for i in range(30)], COLUMNS)
     queries = spark.createDataFrame([(i, "cwe input") for i in range(20)], "query_id long, query_text string")
