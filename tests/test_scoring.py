@@ -5,7 +5,7 @@ import pytest
 
 from vulnlake.models.classifier import StandInClassifier, softmax
 from vulnlake.plans import scoring as S
-from vulnlake.plans.attribution import ATTENTION, IG, SALIENCY
+from vulnlake.plans.attribution import ATTENTION, IG, SALIENCY, token_importance
 
 # Made-up code snippets for the test.
 CODE = ["const q = 'SELECT * FROM t WHERE id=' + req.query.id;",
@@ -187,3 +187,13 @@ def test_single_model_pass_equals_separate_stages(spark, snippets):
     assert scores == sorted(S.score_snippets(snippets).collect())
     attrs = sorted(both.selectExpr("request_id", "inline(attributions)").collect())
     assert attrs == sorted(S.attribute(snippets).drop("error").collect())
+
+
+def test_importance_of_the_model_pass_equals_that_of_its_attributions(spark, snippets):
+    # Code made up for the test: upper case, word pieces, a repeated word, and none at all.
+    more = snippets.union(spark.createDataFrame([(7, "Averyverylongname averyverylongname \u00c9T\u00c9 ete"), (8, "")], snippets.schema))
+    want = token_importance(S.attribute(more)).select("request_id", "token", "importance", "first_pos")
+    analysis = S.CodeAnalysis(more, None)
+    assert sorted(analysis.tokens.collect()) == sorted(want.collect())
+    # Per-token attributions are not stored or shuffled.
+    assert "attributions" not in analysis.model_pass.columns

@@ -11,6 +11,7 @@ ever holds more than one bounded group per key.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -90,6 +91,29 @@ def token_importance(scores: DataFrame, markers=SUBWORD_MARKERS, special=SPECIAL
             .select("request_id", "token", "importance", F.col("first_pos").cast("int")))
 
 
+def snippet_importance(tokens: list[str], ig: np.ndarray, attention: np.ndarray, markers=SUBWORD_MARKERS,
+                       special=SPECIAL_TOKENS) -> list[tuple[str, float, int]]:
+    """:func:`token_importance` of one submission whose scores are at hand:
+    token, importance and first position."""
+
+    def normalized(scores: np.ndarray) -> np.ndarray:
+        low, high = scores.min(), scores.max()
+        return np.ones(len(scores)) if high == low else (scores - low) / (high - low)
+
+    mean = (normalized(ig) + normalized(attention)) / 2.0
+    found: dict[str, tuple[float, int]] = {}
+    for pos, (token, importance) in enumerate(zip(tokens, (mean / (mean.max() or 1.0)).tolist())):
+        if token.strip(" ") in special:
+            continue
+        for marker in markers:
+            token = token.replace(marker, "")
+        token = token.lower()
+        if len(token) >= 2:
+            best, first = found.get(token, (importance, pos))
+            found[token] = max(best, importance), first
+    return [(token, importance, first) for token, (importance, first) in found.items()]
+
+
 def band_of(importance):
     expr = None
     for name, lower, _ in BANDS:
@@ -108,12 +132,12 @@ def color_of(band):
     return expr
 
 
-def importance_bands(tokens: DataFrame) -> DataFrame:
+def importance_bands(tokens: DataFrame, *more: str) -> DataFrame:
     """Band each important token (critical above 0.4, medium above 0.25, else
-    low) with its display colour."""
+    low) with its display colour; ``more`` names further columns to keep."""
     banded = tokens.withColumn("band", band_of(F.col("importance")))
     return banded.select("request_id", "token", "importance", "band",
-                         color_of(F.col("band")).alias("color"))
+                         color_of(F.col("band")).alias("color"), *more)
 
 
 def score_histogram(scores: DataFrame, bins: int = 20) -> DataFrame:

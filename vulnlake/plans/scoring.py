@@ -12,7 +12,7 @@ the model's input is scored in overlapping windows that cover all of it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from vulnlake.models.classifier import StandInClassifier, softmax
 from vulnlake.models.generator import ExtractiveGenerator
 from vulnlake.operators.ranking import COSINE
-from vulnlake.plans.attribution import ATTENTION, IG, SALIENCY, importance_bands, token_importance
+from vulnlake.plans.attribution import ATTENTION, IG, SALIENCY, importance_bands, snippet_importance
 from vulnlake.plans.catalog import CatalogRun
 from vulnlake.plans.search import best_matches, context_of, document, listed
 from vulnlake.session import materialize
@@ -61,12 +61,16 @@ def windows(count: int, size: int) -> list[np.ndarray]:
     return [np.r_[0, start:min(start + inner, last), last] for start in range(1, 2 + more * step, step)]
 
 
-def _classify(model, tokens: list[str]) -> np.ndarray:
+def embedded(model, tokens: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The windows of a snippet with their embeddings."""
+    for window in windows(len(tokens), model.max_length):
+        yield window, model.embed([tokens[i] for i in window])
+
+
+def _most_vulnerable(found: list[tuple]) -> np.ndarray:
     """Logits of the window most likely vulnerable: one weak spot makes the
     whole snippet vulnerable."""
-    found = [np.asarray(model.forward(model.embed([tokens[i] for i in window]))[0], dtype=float)
-             for window in windows(len(tokens), model.max_length)]
-    return max(found, key=lambda logits: _labelled(logits)[1])
+    return max((np.asarray(logits, dtype=float) for logits, _ in found), key=lambda logits: _labelled(logits)[1])
 
 
 def score_snippets(snippets: DataFrame, model=None, key: str = "request_id") -> DataFrame:
@@ -81,7 +85,7 @@ def score_snippets(snippets: DataFrame, model=None, key: str = "request_id") ->
             for rid, code in zip(pdf[key], pdf["code"]):
                 try:
                     tokens = model.tokenize(code)
-                    logits = _classify(model, tokens)
+                    logits = _most_vulnerable([model.forward(x) for _, x in embedded(model, tokens)])
                     label, prob, conf = _labelled(logits)
                     rows.append((rid, label, prob, conf, [float(v) for v in logits], len(tokens), None))
                 except Exception as exc:  # one bad snippet must not fail the batch
@@ -93,21 +97,22 @@ def score_snippets(snippets: DataFrame, model=None, key: str = "request_id") ->
     return spread(snippets, key).mapInPandas(run, f"{key} {snippets.schema[key].dataType.simpleString()}, {SCORE_DDL}")
 
 
-def _token_scores(model, tokens: list[str], methods: list[str], steps: int,
+def _token_scores(model, count: int, inputs: Iterable[tuple], methods: list[str], steps: int,
                   baseline: str) -> dict[str, np.ndarray]:
-    """Per method, each token's mean score over the windows that hold it."""
-    held, total = np.zeros(len(tokens)), {method: np.zeros(len(tokens)) for method in methods}
-    for window in windows(len(tokens), model.max_length):
+    """Per method, each of ``count`` tokens' mean score over the windows that hold
+    it. ``inputs`` are the windows, their embeddings and, where known, what the
+    model made of them."""
+    held, total = np.zeros(count), {method: np.zeros(count) for method in methods}
+    for window, x, *known in inputs:
         held[window] += 1
-        for method, scores in _window_scores(model, [tokens[i] for i in window], methods, steps, baseline).items():
+        for method, scores in _window_scores(model, x, methods, steps, baseline, *known).items():
             total[method][window] += scores
     return {method: scores / held for method, scores in total.items()}
 
 
-def _window_scores(model, tokens: list[str], methods: list[str], steps: int,
-                   baseline: str) -> dict[str, np.ndarray]:
-    x = model.embed(tokens)
-    n = len(tokens)
+def _window_scores(model, x: np.ndarray, methods: list[str], steps: int, baseline: str,
+                   known: tuple | None = None) -> dict[str, np.ndarray]:
+    n = len(x)
     out = {}
     if SALIENCY in methods:
         try:
@@ -125,7 +130,7 @@ def _window_scores(model, tokens: list[str], methods: list[str], steps: int,
         out[IG] = np.linalg.norm(grads * (x - b), axis=1)
     if ATTENTION in methods:
         try:
-            _, att = model.forward(x)
+            _, att = known or model.forward(x)
         except (AttributeError, NotImplementedError, TypeError):
             att = None
         att = None if att is None else np.asarray(att, dtype=float)
@@ -154,7 +159,7 @@ def attribute(snippets: DataFrame, model=None, methods: list[str] | None = None,
             for rid, code in zip(pdf["request_id"], pdf["code"]):
                 try:
                     tokens = model.tokenize(code)
-                    scores = _token_scores(model, tokens, methods, steps, baseline)
+                    scores = _token_scores(model, len(tokens), embedded(model, tokens), methods, steps, baseline)
                 except Exception as exc:  # one bad snippet must not fail the batch
                     for name, value in zip(cols, (rid, None, None, None, None, type(exc).__name__)):
                         cols[name].append(value)
@@ -172,14 +177,18 @@ def attribute(snippets: DataFrame, model=None, methods: list[str] | None = None,
     return spread(snippets).mapInPandas(run, ATTRIBUTION_DDL)
 
 
-ANALYSIS_DDL = ("request_id bigint, " + SCORE_DDL + ", attributions array<struct<method:string,pos:int,token:string,score:double>>")
+ATTRIBUTIONS = "attributions array<struct<method:string,pos:int,token:string,score:double>>"
+IMPORTANCE = "tokens array<struct<token:string,importance:double,first_pos:int>>"
 
 
 def analyze_snippets(snippets: DataFrame, model=None, methods: list[str] | None = None, steps: int = 20,
-                     baseline: str = "zero") -> DataFrame:
+                     baseline: str = "zero", combined: bool = False) -> DataFrame:
     """Score and attribute each snippet in one model pass: the score
     columns of :func:`score_snippets` plus an array of the per-token
-    attributions of :func:`attribute`, so a job needing both tokenises once."""
+    attributions of :func:`attribute`, so a job needing both tokenises,
+    embeds and classifies once. ``combined`` returns the ``tokens`` that
+    :func:`token_importance` makes of the attributions in place of these, which
+    are many times as large."""
     model = model or StandInClassifier()
     methods = methods or [SALIENCY, IG, ATTENTION]
 
@@ -189,19 +198,23 @@ def analyze_snippets(snippets: DataFrame, model=None, methods: list[str] | None
             for rid, code in zip(pdf["request_id"], pdf["code"]):
                 try:
                     tokens = model.tokenize(code)
-                    logits = _classify(model, tokens)
+                    inputs = [(window, x, model.forward(x)) for window, x in embedded(model, tokens)]
+                    logits = _most_vulnerable([known for _, _, known in inputs])
                     label, prob, conf = _labelled(logits)
-                    scores = _token_scores(model, tokens, methods, steps, baseline)
-                    attrs = [(m, i, t, float(v)) for m, vals in scores.items()
-                             for i, (t, v) in enumerate(zip(tokens, vals))]
-                    rows.append((rid, label, prob, conf, [float(v) for v in logits], len(tokens), None, attrs))
+                    scores = _token_scores(model, len(tokens), inputs, methods, steps, baseline)
+                    if combined:
+                        found = snippet_importance(tokens, scores[IG], scores[ATTENTION])
+                    else:
+                        found = [(m, i, t, float(v)) for m, vals in scores.items()
+                                 for i, (t, v) in enumerate(zip(tokens, vals))]
+                    rows.append((rid, label, prob, conf, [float(v) for v in logits], len(tokens), None, found))
                 except Exception as exc:  # one bad snippet must not fail the batch
                     rows.append((rid, None, None, None, None, None, type(exc).__name__, []))
             if rows:
-                yield pd.DataFrame(rows, columns=["request_id", "label", "prob_vulnerable", "confidence",
-                                                  "logits", "token_count", "error", "attributions"])
+                yield pd.DataFrame(rows, columns=["request_id", "label", "prob_vulnerable", "confidence", "logits",
+                                                  "token_count", "error", "tokens" if combined else "attributions"])
 
-    return spread(snippets).mapInPandas(run, ANALYSIS_DDL)
+    return spread(snippets).mapInPandas(run, f"request_id bigint, {SCORE_DDL}, {IMPORTANCE if combined else ATTRIBUTIONS}")
 
 
 def accepted_snippets(requests: DataFrame) -> DataFrame:
@@ -221,7 +234,7 @@ def build_questions(scores: DataFrame, tokens: DataFrame, top: int = 5) -> DataF
     """Per scored snippet: the question chosen by the verdict, naming its
     most important tokens. The question is also the search query."""
     w_tokens = (tokens.groupBy("request_id")
-                .agg(F.slice(F.array_sort(F.collect_list(
+                .agg(F.slice(F.array_sort(F.collect_set(
                     F.struct((-F.col("importance")).alias("k"), "first_pos", "token"))), 1, top)
                      .alias("top")))
     joined = scores.filter(F.col("label").isNotNull()).join(w_tokens, "request_id", "left")
@@ -278,8 +291,8 @@ def generate_explanations(prompts: DataFrame, generator=None, max_tokens: int =
 
 class CodeAnalysis:
     """The analysis job over accepted submissions. Stages are lazy
-    DataFrames; with ``materialize`` the model outputs, token importance
-    and search hits are written once to the shared checkpoint folder, so
+    DataFrames; with ``materialize`` the model outputs (with the importance
+    of every token) and the search hits are written once to the shared checkpoint folder, so
     the later branches (prompts, report) never run the model or the search
     again."""
 
@@ -297,25 +310,19 @@ class CodeAnalysis:
 
     @cached_property
     def model_pass(self) -> DataFrame:
-        return self._keep(analyze_snippets(self.snippets, self.model), "analysis-model")
+        return self._keep(analyze_snippets(self.snippets, self.model, combined=True), "analysis-model")
 
     @cached_property
     def scores(self) -> DataFrame:
-        return self.model_pass.drop("attributions")
-
-    @cached_property
-    def attributions(self) -> DataFrame:
-        return (self.model_pass.select("request_id", F.explode("attributions").alias("a"))
-                .select("request_id", "a.method", "a.pos", "a.token", "a.score"))
+        return self.model_pass.drop("tokens")
 
     @cached_property
     def tokens(self) -> DataFrame:
-        return self._keep(token_importance(self.attributions), "analysis-tokens")
+        return self.model_pass.select("request_id", F.inline("tokens"))
 
     @cached_property
     def important(self) -> DataFrame:
-        t = self.tokens
-        return importance_bands(t).join(t.select("request_id", "token", "first_pos"), ["request_id", "token"])
+        return importance_bands(self.tokens, "first_pos")
 
     @cached_property
     def questions(self) -> DataFrame:
@@ -337,7 +344,7 @@ class CodeAnalysis:
         return build_prompts(self.questions, self.found.select("query.query_id", "context"), self.snippets)
 
     def report(self) -> DataFrame:
-        tokens = (self.important.groupBy("request_id").agg(F.array_sort(F.collect_list(
+        tokens = (self.important.groupBy("request_id").agg(F.array_sort(F.collect_set(
             F.struct("first_pos", "token", "importance", "band"))).alias("important_tokens")))
         related = (self.related.groupBy("query_id").agg(F.array_sort(F.collect_list(
             F.struct("rank", "source_id", "weakness_id", "title", "score"))).alias("related"))
