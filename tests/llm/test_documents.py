@@ -15,6 +15,7 @@ from vulnlake.llm.jaccard import distinct_documents, similar_documents
 from vulnlake.llm.language import held_out, language_report, letter_words
 from vulnlake.llm.mixing import mix_documents, mix_report
 from vulnlake.llm.packing import best_fit, default_tokenizer, local_search, pack_documents
+from vulnlake.llm.tokens import WordTokens
 
 SCHEMA = "doc_id long, text string, lang string, source string, component string, draw int"
 
@@ -163,3 +164,13 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     assert ids <= set(range(120)) and len(ids) > 100
     docs.limit(0).write.mode("overwrite").parquet(str(tmp_path / "empty/documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path / "empty")).count() == 0
+
+
+def test_words_encoded_in_a_row_keep_their_own_ids():
+    memo = WordTokens(default_tokenizer())
+    # Words made up for the test, of one and of several ids.
+    words = ["a", "the", "zqxjkvbw", "internationalisation", "vulnerable", "x" * 300]
+    assert memo._encode_plain(words) == memo._encode_each(words)
+    # A tokenizer that doesn't mark the ends of words.
+    memo.ends[:] = False
+    assert memo._encode_plain(words) == memo._encode_each(words)

@@ -36,6 +36,7 @@ def stem_and_marks(word: str) -> tuple[str, str]:
 
 
 MEMO_WORDS = 1_500_000
+PLAIN_PARTS = 2000
 
 
 class WordTokens(dict):
@@ -50,14 +51,35 @@ class WordTokens(dict):
 
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
 
+        vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def _encode_plain(self, parts: list[str]) -> list[bytes]:
+        """Ids of parts of ASCII letters only. They are encoded in a row, much faster
+        than one by one, where the ids tell at which of them a word ends."""
+        row = np.array(self.tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids, "<u4")
+        ends = ((np.flatnonzero(self.ends[row]) + 1) * ID_BYTES).tolist()
+        if len(ends) != len(parts):
+            return self._encode_each(parts)
+        data = row.tobytes()
+        return [data[start:end] for start, end in zip([0, *ends], ends)]
+
+    def _encode_each(self, parts: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self) > self.limit:
             self.clear()
         new = {word: stem_and_marks(word) for word in set(chain.from_iterable(split)).difference(self)}
-        parts = list(set(chain.from_iterable(new.values())).difference(self))
-        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-            self[part] = array("I", found.ids).tobytes()
+        parts = set(chain.from_iterable(new.values())).difference(self)
+        plain = [part for part in parts if part.isascii() and part.isalpha()]
+        for start in range(0, len(plain), PLAIN_PARTS):
+            some = plain[start:start + PLAIN_PARTS]
+            self.update(zip(some, self._encode_plain(some)))
+        others = list(parts.difference(plain))
+        self.update(zip(others, self._encode_each(others)))
         for word, (stem, marks) in new.items():
             self[word] = self[stem] + self[marks]
         return [b"".join(map(self.__getitem__, words)) for words in split]
