@@ -16,6 +16,15 @@ def test_no_row_per_matching_pair(spark, name):
     assert found.select("query_id").distinct().count() == 20
 
 
+@pytest.mark.parametrize("name", ["vector_search", "context_assembly"])
+def test_entries_are_not_copied_for_groups_of_queries(spark, name):
+    silver = spark.createDataFrame([("s", str(i), "t", "d", "e", "High", "m", f"cwe {i} input") for i in range(30)], COLUMNS)
+    queries = spark.createDataFrame([(i, "cwe input") for i in range(20)], "query_id long, query_text string")
+    # Only the queries are dealt out.
+    plan = getattr(search, name)(queries, silver)._jdf.queryExecution().executedPlan().toString()
+    assert "Union" not in plan and "weakness_id" not in plan[plan.index("Exchange"):]
+
+
 def test_tiles_of_vectors_do_not_pass_through_the_driver(spark):
     silver = spark.createDataFrame([("s", str(i), "t", f"cwe {i} input") for i in range(30)], "source_id string, weakness_id string, title string, search_text string")
     queries = spark.createDataFrame([(1, "cwe input")], "query_id long, query_text string")

@@ -2,29 +2,31 @@
 
 Queries that share common terms with a catalog match nearly all of it, so a table
 of all matching pairs grows with queries times entries. Here no pair becomes a
-row. The queries are dealt to groups, each group is sent with the entries that
-its queries can see to one task, and the task keeps the ``k`` best entries of
-each query. Both rankings are exact.
+row, and no entry is copied for each group of queries: the entries are written once
+to the shared checkpoint folder, where every task reads them and keeps the ``k``
+best for each of its queries. All rankings are exact.
 
-A group's task holds the postings of its entries as arrays, and the scores of one
-query at a time.
+A task holds the postings of the entries as arrays, and the scores of one query at
+a time. Its worker opens the checkpoint folder through Arrow's file systems.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import pyarrow.dataset as ds
+from pyarrow import fs
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from vulnlake.session import materialize
+from vulnlake.session import materialize, shuffle_partitions
 from vulnlake.workers import ship_package
 
-GROUP_QUERIES = 8192
 ANSWER_ROWS = 256
 COSINE, PRUNED, FUSED = "cosine", "pruned", "fused"
 # Ranks at which reciprocal-rank fusion starts to count.
@@ -122,7 +124,7 @@ class View:
         total[chosen] = scores
         return total
 
-    def best(self, method: str, terms: list[str], counts: np.ndarray, k: int, max_df_ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    def best(self, method: str, terms: Sequence[str], counts: np.ndarray, k: int, max_df_ratio: float) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best entries and their scores."""
         size, numbers = len(self.places), [self.corpus.numbers.get(term) for term in terms]
         known = [i for i, number in enumerate(numbers) if number is not None]
@@ -153,14 +155,14 @@ def _answers(rows: pa.Table, entries: pa.Table, corpus: Corpus, method: str, k:
     count = len(entries)
     ranked = entries["ranked"].to_numpy() if "ranked" in entries.column_names else np.ones(count, bool)
     if timed:
-        asked = rows["asked_at"].cast(pa.int64()).to_numpy()
-        since, until = (entries[name].cast(pa.int64()).to_numpy() for name in ("since", "until"))
+        asked = rows["asked_at"].to_numpy()
+        since, until = (entries[name].to_numpy() for name in ("since", "until"))
     view, low, high = None, 0, 0
     carried = entries["entry"].combine_chunks()
     for start in range(0, len(rows), ANSWER_ROWS):
         part = rows.slice(start, ANSWER_ROWS)
         found = []
-        for i, (terms, counts) in enumerate(zip(part["terms"].to_pylist(), part["counts"].to_pylist()), start):
+        for i, words in enumerate(part["terms"].to_pylist(), start):
             if view is None or timed and not low <= asked[i] < high:
                 held = np.ones(count, bool)
                 if timed:
@@ -169,7 +171,8 @@ def _answers(rows: pa.Table, entries: pa.Table, corpus: Corpus, method: str, k:
                     low = changes[changes <= asked[i]].max(initial=np.iinfo(np.int64).min)
                     high = changes[changes > asked[i]].min(initial=np.iinfo(np.int64).max)
                 view = View(corpus, held, ranked, k1, b)
-            found.append(view.best(method, terms.split(" "), np.array(counts, float), k, max_df_ratio))
+            terms, counts = zip(*sorted(Counter(words.split(" ")).items()))
+            found.append(view.best(method, terms, np.array(counts, float), k, max_df_ratio))
         sizes = [len(places) for places, _ in found]
         hits = pa.StructArray.from_arrays(
             [pa.array(np.concatenate([np.arange(1, n + 1) for n in sizes]), pa.int32()),
@@ -179,9 +182,14 @@ def _answers(rows: pa.Table, entries: pa.Table, corpus: Corpus, method: str, k:
         yield pa.RecordBatch.from_arrays([part["query"].combine_chunks(), lists], names=["query", "hits"])
 
 
-def group_count(queries: DataFrame) -> int:
-    """How many groups to deal ``queries`` to."""
-    return max(1, -(-queries.count() // GROUP_QUERIES))
+def stored_entries(files: Sequence[str], keys: Sequence[str], asked: tuple[int, int] | None = None) -> pa.Table:
+    """The entries in ``files``, sorted by ``keys``: all, or those held at some time
+    between the first and the last moment ``asked`` for."""
+    store, _ = fs.FileSystem.from_uri(files[0])
+    held = None if asked is None else (ds.field("since") <= asked[1]) & (ds.field("until") > asked[0])
+    table = ds.dataset([fs.FileSystem.from_uri(file)[1] for file in files], format="parquet", filesystem=store).to_table(filter=held)
+    names = pa.table({key: pc.struct_field(table["entry"], key) for key in keys})
+    return table.take(pc.sort_indices(names, [(key, "ascending") for key in keys], null_placement="at_start"))
 
 
 def best_entries(queries: DataFrame, entries: DataFrame, keys: Sequence[str], method: str, k: int,
@@ -190,43 +198,29 @@ def best_entries(queries: DataFrame, entries: DataFrame, keys: Sequence[str], me
     row of ``queries``: by cosine, by cosine with common terms left out where a
     bound allows it, or by reciprocal-rank fusion of cosine and BM25.
 
-    ``queries`` has ``query`` (a struct of anything) and ``entries`` has ``entry``
-    (a struct with ``keys``, by which ties are broken); both have the ``terms``
-    and ``counts`` of :func:`gathered`. Queries with ``asked_at`` see the entries
-    with ``since <= asked_at < until``. Entries that aren't ``ranked`` count for
-    the corpus statistics only."""
+    ``queries`` has ``query`` (a struct of anything) and ``terms``, its words with
+    blanks between; each of its partitions is answered by one task. ``entries`` has
+    ``entry`` (a struct with ``keys``, by which ties are broken, and without times)
+    and the ``terms`` and ``counts`` of :func:`gathered`. Queries with ``asked_at``
+    see the entries with ``since <= asked_at < until``. Entries that aren't
+    ``ranked`` count for the corpus statistics only."""
     ship_package(queries.sparkSession)
-    queries = materialize(queries, "search-queries")
-    groups = group_count(queries)
-    order = [F.col("entry").isNull(), *[F.col(f"entry.{key}") for key in keys]]
-    if "asked_at" in queries.columns:
-        # Groups follow each other in time, so that each needs the entries of its time.
-        bounds = queries.select(F.percentile_approx("asked_at", [i / groups for i in range(1, groups)] or [0.5])).first()[0][:groups - 1]
-
-        def group(time: str) -> Column:
-            return sum(((F.col(time) >= F.lit(bound)).cast("int") for bound in bounds), F.lit(0))
-
-        queries, seen = queries.withColumn("group", group("asked_at")), F.sequence(group("since"), group("until"))
-        order.append(F.col("asked_at"))
-    else:
-        queries = queries.withColumn("group", F.pmod(F.xxhash64("query"), F.lit(groups)).cast("int"))
-        seen = F.sequence(F.lit(0), F.lit(groups - 1))
-    entries = entries.withColumn("group", F.explode(seen))
-    both = entries.unionByName(queries, allowMissingColumns=True)
-    dealt = both.repartitionById(groups, F.col("group")).sortWithinPartitions(*order)
-    asked_columns, entry_columns = queries.columns, entries.columns
+    timed = "asked_at" in queries.columns
+    if timed:
+        entries = entries.withColumns({name: F.unix_micros(name) for name in ("since", "until")})
+        # Tasks follow each other in time, so that each needs the entries of its time.
+        queries = queries.withColumn("asked_at", F.unix_micros("asked_at")).repartitionByRange(
+            shuffle_partitions(queries.sparkSession), "asked_at").sortWithinPartitions("asked_at")
+    files = materialize(entries, "search-entries").inputFiles()
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, table, corpus = [], None, None
-        for batch in batches:
-            first = batch["entry"].is_valid().sum().as_py() if len(batch) else 0
-            held.append(batch.slice(0, first).select(entry_columns))
-            if first < len(batch):
-                if corpus is None:
-                    table = pa.Table.from_batches(held)
-                    corpus = Corpus(table)
-                rows = pa.Table.from_batches([batch.slice(first).select(asked_columns)])
-                yield from _answers(rows, table, corpus, method, k, max_df_ratio, k1, b)
+        table = corpus = None
+        for batch in filter(len, batches):
+            if timed or corpus is None:
+                times = pc.min_max(batch["asked_at"]).as_py() if timed else None
+                table = stored_entries(files, keys, times and (times["min"], times["max"]))
+                corpus = Corpus(table)
+            yield from _answers(pa.Table.from_batches([batch]), table, corpus, method, k, max_df_ratio, k1, b)
 
     hit = StructType().add("rank", "integer").add("score", "double").add("entry", entries.schema["entry"].dataType)
-    return dealt.mapInArrow(answer, StructType().add("query", queries.schema["query"].dataType).add("hits", ArrayType(hit)))
+    return queries.mapInArrow(answer, StructType().add("query", queries.schema["query"].dataType).add("hits", ArrayType(hit)))

@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vulnlake.session import shuffle_partitions
+
 TERM_PATTERN = r"[\p{L}\p{N}]+"
 
 
@@ -50,6 +52,15 @@ def query_terms(queries: DataFrame, text: str = "query_text") -> DataFrame:
                         ["query_id"], text)
 
 
+def query_words(queries: DataFrame, text: str = "query_text") -> DataFrame:
+    """Per searchable ``query_id`` its ``terms``, repeated ones too, with blanks
+    between, spread over the shuffle partitions."""
+    words = F.flatten(F.collect_list(terms_of(F.col(text))))
+    return (queries.where(F.col(text).isNotNull()).select("query_id", text)
+            .repartition(shuffle_partitions(queries.sparkSession), "query_id")
+            .groupBy("query_id").agg(F.array_join(words, " ").alias("terms")).where("terms != ''"))
+
+
 def rank_within_query(scored: DataFrame, score: str, keys: Sequence[str], places: int,
                       k: int | None = None, rank: str = "rank") -> DataFrame:
     """Rank per query by ``score`` rounded half up to ``places`` (descending),

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.operators.ranking import COSINE, FUSED, best_entries, gathered
-from vulnlake.operators.textindex import query_terms
+from vulnlake.operators.ranking import COSINE, FUSED, best_entries
+from vulnlake.operators.textindex import query_words
 from vulnlake.plans.catalog import CatalogRun
 from vulnlake.plans.dataset_quality import code_digest, parsed_lines
 from vulnlake.plans.scoring import score_snippets
@@ -57,8 +57,8 @@ def search_evaluation(samples: DataFrame, silver: DataFrame, k: int = 10) -> Dat
     sought = samples.where("label = '1'").select(F.col("digest").alias("query_id"), F.col("code").alias("query_text"),
                                                  named_weakness(F.col("cwe")).alias("weakness_id"))
     sought = materialize(sought.where("weakness_id is not null"), "sought-weaknesses")
-    asked = gathered(query_terms(sought), ["query_id"]).join(sought.select("query_id", "weakness_id"), "query_id").select(
-        F.struct("query_id", "weakness_id").alias("query"), "terms", "counts")
+    asked = query_words(sought).join(sought.select("query_id", "weakness_id"), "query_id").select(
+        F.struct("query_id", "weakness_id").alias("query"), "terms")
     counts = sought.groupBy("weakness_id").agg(F.count("*").alias("samples"))
     known = silver.select("weakness_id").distinct().withColumn("in_catalog", F.lit(True))
     reports = []

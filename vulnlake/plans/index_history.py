@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.operators.keyed_table import content_digest
 from vulnlake.operators.ranking import COSINE, FUSED, best_entries, gathered
-from vulnlake.operators.textindex import query_terms, term_vectors
+from vulnlake.operators.textindex import query_words, term_vectors
 from vulnlake.plans.catalog import CONTENT
 from vulnlake.plans.catalog_job import last_step_id, synced_warehouse
 from vulnlake.plans.search import KEYS, listed
@@ -71,9 +71,9 @@ def index_versions(spark: SparkSession, lake: str) -> DataFrame:
 def _search_as_of(requests: DataFrame, versions: DataFrame, postings: DataFrame, entry: list[Column | str], ranked: Column,
                   method: str, k: int, **options: float) -> DataFrame:
     """The best of the ``ranked`` entries per request, among those held when it was asked."""
-    asked = gathered(query_terms(requests), ["query_id"]).join(requests.select("query_id", "asked_at"), "query_id").where("asked_at is not null")
+    asked = query_words(requests).join(requests.select("query_id", "asked_at"), "query_id").where("asked_at is not null")
     held = gathered(postings, VERSION).join(versions, VERSION).where("since is not null")
-    return best_entries(asked.select(F.struct("query_id").alias("query"), "asked_at", "terms", "counts"),
+    return best_entries(asked.select(F.struct("query_id").alias("query"), "asked_at", "terms"),
                         held.select(F.struct(*KEYS, *entry).alias("entry"), F.coalesce(ranked, F.lit(False)).alias("ranked"), "since", "until", "terms", "counts"),
                         KEYS, method, k, **options)
 
@@ -98,10 +98,10 @@ def outdated_answers(requests: DataFrame, changes: DataFrame, postings: DataFram
     now = changes.groupBy(*KEYS).agg(F.max_by(F.struct(F.col("gone").alias("retired"), F.col("content").alias("last")), "commit_seq").alias("now"))
     found = changes.where("not gone and since < until").join(now.select(*KEYS, "now.*"), KEYS)
     rewritten = (~F.col("retired") & (F.col("content") != F.col("last"))).alias("rewritten")
-    answers = _search_as_of(requests, found, postings, ["until", "retired", rewritten], F.lit(True), COSINE, k).where(F.size("hits") > 0)
+    answers = _search_as_of(requests, found, postings, [F.unix_micros("until").alias("until"), "retired", rewritten], F.lit(True), COSINE, k).where(F.size("hits") > 0)
     counted = answers.select("query.query_id", F.size("hits").cast("long").alias("hits"), *[
         F.size(F.filter(f"hits.entry.{name}", lambda value: value)).cast("long").alias(count)
-        for name, count in (("retired", "retired_hits"), ("rewritten", "changed_hits"))], F.array_min("hits.entry.until").alias("until"))
+        for name, count in (("retired", "retired_hits"), ("rewritten", "changed_hits"))], F.timestamp_micros(F.array_min("hits.entry.until")).alias("until"))
     return counted.select("query_id", "hits", "retired_hits", "changed_hits",
                           F.when(F.col("retired_hits") + F.col("changed_hits") > 0, F.col("until")).alias("outdated_at"))
 

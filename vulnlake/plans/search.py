@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions.catalog import is_deprecated
 from vulnlake.operators.ranking import COSINE, FUSED, PRUNED, best_entries, gathered
-from vulnlake.operators.textindex import keyword_and_cosine_scores, query_terms, rank_within_query, term_vectors
+from vulnlake.operators.textindex import keyword_and_cosine_scores, query_terms, query_words, rank_within_query, term_vectors
 from vulnlake.plans.catalog import CatalogRun
 from vulnlake.sources.tables import read_table
 
@@ -52,7 +52,7 @@ def best_matches(queries: DataFrame, silver: DataFrame, method: str, k: int, sho
                  **options: float) -> DataFrame:
     """Per searchable query (``query.query_id``) its ``hits``: rank, score and
     ``entry``, the keys and the ``shown`` values of a silver entry."""
-    asked = gathered(query_terms(queries), ["query_id"]).select(F.struct("query_id").alias("query"), "terms", "counts")
+    asked = query_words(queries).select(F.struct("query_id").alias("query"), "terms")
     return best_entries(asked, indexed(silver, shown), KEYS, method, k, **options)
 
 
