@@ -74,55 +74,57 @@ class View:
         self.starts = np.searchsorted(word, np.arange(len(corpus.numbers) + 1))
         self.parts = {"cosine": tf / corpus.norm[entry],
                       "bm25": idf[word] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * corpus.length[entry] / mean))}
+        self.backwards = np.arange(len(self.places))[::-1].copy()
+        self.greatest = np.zeros(len(corpus.numbers))
+        np.maximum.at(self.greatest, word, self.parts["cosine"])
         self.rows: dict = {}
 
+    def _row(self, part: str, term: int) -> np.ndarray:
+        """What a term adds to the score of every entry. Terms of many entries are
+        faster as full rows, of which there are only a few times the mean number
+        of terms."""
+        if (part, term) not in self.rows:
+            at = slice(self.starts[term], self.starts[term + 1])
+            self.rows[part, term] = np.zeros(len(self.places))
+            self.rows[part, term][self.entry[at]] = self.parts[part][at]
+        return self.rows[part, term]
+
     def _scores(self, part: str, terms: list[int], weights: np.ndarray) -> np.ndarray:
         total = np.zeros(len(self.places))
         for term, weight in zip(terms, weights):
             at = slice(self.starts[term], self.starts[term + 1])
             if 4 * (at.stop - at.start) < len(total):
                 total[self.entry[at]] += weight * self.parts[part][at]
-                continue
-            # Terms of many entries are faster as full rows, of which there are
-            # at most four times the mean number of terms.
-            if (part, term) not in self.rows:
-                self.rows[part, term] = np.zeros(len(total))
-                self.rows[part, term][self.entry[at]] = self.parts[part][at]
-            total += weight * self.rows[part, term]
+            else:
+                total += weight * self._row(part, term)
         return total
 
-    def _order(self, scores: np.ndarray) -> np.ndarray:
+    def _order(self, scores: np.ndarray, places: np.ndarray | None = None) -> np.ndarray:
         """Distinct numbers that rise with the score, rounded to 6 decimals, and at
         equal scores with an earlier place; -1 for entries that match nothing."""
-        size = len(scores)
-        order = (scores * MILLION + 0.5).astype(np.int64) * size + np.arange(size)[::-1]
+        size = len(self.places)
+        order = (scores * MILLION + 0.5).astype(np.int64) * size + (self.backwards if places is None else self.backwards[places])
         order[scores <= 0] = -1
         return order
 
     def _places(self, order: np.ndarray) -> np.ndarray:
         return len(self.places) - 1 - order[order >= 0] % len(self.places)
 
-    def _pruned(self, terms: list[int], weights: np.ndarray, k: int, max_df_ratio: float) -> np.ndarray | None:
-        """Cosines of the entries that share a selective term, one that at most
-        this share of the entries hold, with the query. None unless these surely
-        include the ``k`` best: all others score at most the sum of the common
-        terms' greatest contributions."""
-        postings = [slice(self.starts[term], self.starts[term + 1]) for term in terms]
-        common = [at.stop - at.start > max_df_ratio * len(self.places) for at in postings]
-        bound = sum(weight * self.parts["cosine"][at].max() for at, weight, often in zip(postings, weights, common) if often)
-        chosen = [self.entry[at] for at, often in zip(postings, common) if not often]
-        chosen = np.unique(np.concatenate(chosen)) if chosen else np.zeros(0, int)
-        if bound and len(chosen) < k:
-            return None
-        scores = np.zeros(len(chosen))
-        for at, weight in zip(postings, weights):
-            near = np.minimum(np.searchsorted(self.entry[at], chosen), at.stop - at.start - 1)
-            scores += weight * np.where(self.entry[at][near] == chosen, self.parts["cosine"][at][near], 0) if at.stop > at.start else 0
-        if bound and np.partition(scores, -k)[-k] <= bound + 2 / MILLION:
-            return None
-        total = np.zeros(len(self.places))
-        total[chosen] = scores
-        return total
+    def _pruned(self, terms: list[int], weights: np.ndarray, k: int, max_df_ratio: float) -> np.ndarray:
+        """:meth:`_order` by cosine of the entries that share a selective term, one
+        that at most this share of the entries hold, with the query, if these surely
+        include the ``k`` best: all others score at most the sum of the common terms'
+        greatest contributions. Otherwise, of all entries."""
+        often = np.diff(self.starts)[terms] > max_df_ratio * len(self.places)
+        common = [(weight, self._row("cosine", term)) for term, weight in zip(np.array(terms)[often], weights[often])]
+        total = self._scores("cosine", np.array(terms)[~often], weights[~often])
+        chosen = np.flatnonzero(total)
+        bound = (weights[often] * self.greatest[np.array(terms)[often]]).sum()
+        if not bound or len(chosen) >= k:
+            scores = total[chosen] + sum(weight * row[chosen] for weight, row in common)
+            if not bound or np.partition(scores, -k)[-k] > bound + 2 / MILLION:
+                return self._order(scores, chosen)
+        return self._order(total + sum(weight * row for weight, row in common))
 
     def best(self, method: str, terms: Sequence[str], counts: np.ndarray, k: int, max_df_ratio: float) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best entries and their scores."""
@@ -131,10 +133,12 @@ class View:
         if not size or not known:
             return self.places[:0], np.zeros(0)
         numbers, weights = [numbers[i] for i in known], (counts / np.sqrt((counts * counts).sum()))[known]
-        scores = self._pruned(numbers, weights, k, max_df_ratio) if method == PRUNED else None
-        cosine = self._order(self._scores("cosine", numbers, weights) if scores is None else scores)
+        if method == PRUNED:
+            cosine = self._pruned(numbers, weights, k, max_df_ratio)
+        else:
+            cosine = self._order(self._scores("cosine", numbers, weights))
         if method != FUSED:
-            top = np.sort(np.partition(cosine, max(size - k, 0))[max(size - k, 0):])[::-1]
+            top = np.sort(np.partition(cosine, -k)[-k:] if len(cosine) > k else cosine)[::-1]
             top = top[top >= 0]
             return self.places[self._places(top)], top // size / MILLION
         orders = cosine, self._order(self._scores("bm25", numbers, np.ones(len(numbers))))
