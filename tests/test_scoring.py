@@ -197,3 +197,14 @@ def test_importance_of_the_model_pass_equals_that_of_its_attributions(spark, sni
     assert sorted(analysis.tokens.collect()) == sorted(want.collect())
     # Per-token attributions are not stored or shuffled.
     assert "attributions" not in analysis.model_pass.columns
+
+
+def test_prompts_and_report_store_and_join_nothing(spark, snippets):
+    silver = spark.createDataFrame([("s", str(i), f"title {i}", "d", None, "High", "m", f"cwe {i} code") for i in range(3)],
+                                   "source_id string, weakness_id string, title string, description string, extended_description string, "
+                                   "likelihood_of_exploit string, potential_mitigations string, search_text string")
+    analysis = S.CodeAnalysis(snippets, silver)
+    for found in (analysis.prompts, analysis.report()):
+        assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == 3
+    assert all("- Title: title 0" in r.messages[1].content and r.related[0].title == "title 0" for r in analysis.report().collect())

@@ -36,9 +36,9 @@ def explanation_grounding_query(spark: SparkSession, base_dir: str) -> DataFrame
     run = CatalogRun(read_table(spark, base_dir, "catalog_releases"), materialize=True)
     bronze = materialize(run.bronze, "catalog-bronze")
     snippets = accepted_snippets(read_table(spark, base_dir, "intake_requests"))
-    analysis = CodeAnalysis(snippets, run.silver, materialize=True)
-    answers = materialize(generate_explanations(analysis.prompts).select("request_id", "answer"), "explanations")
+    prompts = CodeAnalysis(snippets, run.silver).explained.where("question is not null").withColumn("context_ids", F.col("hits.entry.weakness_id"))
+    found = materialize(generate_explanations(prompts, kept=["context_ids"]).drop("error"), "explanations")
     # Submissions that got no prompt have no explanation.
-    answers = snippets.select("request_id").join(answers, "request_id", "left")
-    context = analysis.related.select(F.col("query_id").alias("request_id"), "weakness_id")
+    answers = snippets.select("request_id").join(found.select("request_id", "answer"), "request_id", "left")
+    context = found.select("request_id", F.explode("context_ids").alias("weakness_id"))
     return explanation_grounding(answers, context, bronze, run.silver)

@@ -12,21 +12,23 @@ the model's input is scored in overlapping windows that cover all of it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vulnlake.models.classifier import StandInClassifier, softmax
 from vulnlake.models.generator import ExtractiveGenerator
-from vulnlake.operators.ranking import COSINE
-from vulnlake.plans.attribution import ATTENTION, IG, SALIENCY, importance_bands, snippet_importance
+from vulnlake.operators.ranking import COSINE, best_entries
+from vulnlake.operators.textindex import terms_of
+from vulnlake.plans.attribution import ATTENTION, IG, SALIENCY, band_of, snippet_importance
 from vulnlake.plans.catalog import CatalogRun
-from vulnlake.plans.search import best_matches, context_of, document, listed
-from vulnlake.session import materialize
+from vulnlake.plans.search import KEYS, context_of, document, indexed
+from vulnlake.session import shuffle_partitions
 from vulnlake.sources.intake import validate_submissions
 from vulnlake.sources.tables import read_table
 from vulnlake.workers import ship_package
@@ -41,8 +43,7 @@ def spread(snippets: DataFrame, key: str = "request_id") -> DataFrame:
     stage: model time per row dwarfs the cost of moving the code text, and
     a few large input files would otherwise leave most cores idle."""
     ship_package(snippets.sparkSession)
-    n = int(snippets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return snippets.select(key, "code").repartition(n)
+    return snippets.select(key, "code").repartition(shuffle_partitions(snippets.sparkSession))
 
 
 def _labelled(logits: np.ndarray) -> tuple[str, float, float]:
@@ -188,7 +189,7 @@ def analyze_snippets(snippets: DataFrame, model=None, methods: list[str] | None
     attributions of :func:`attribute`, so a job needing both tokenises,
     embeds and classifies once. ``combined`` returns the ``tokens`` that
     :func:`token_importance` makes of the attributions in place of these, which
-    are many times as large."""
+    are many times as large, and the ``code``."""
     model = model or StandInClassifier()
     methods = methods or [SALIENCY, IG, ATTENTION]
 
@@ -211,10 +212,12 @@ def analyze_snippets(snippets: DataFrame, model=None, methods: list[str] | None
                 except Exception as exc:  # one bad snippet must not fail the batch
                     rows.append((rid, None, None, None, None, None, type(exc).__name__, []))
             if rows:
-                yield pd.DataFrame(rows, columns=["request_id", "label", "prob_vulnerable", "confidence", "logits",
-                                                  "token_count", "error", "tokens" if combined else "attributions"])
+                found = pd.DataFrame(rows, columns=["request_id", "label", "prob_vulnerable", "confidence", "logits",
+                                                    "token_count", "error", "tokens" if combined else "attributions"])
+                yield found.assign(code=pdf["code"]) if combined else found
 
-    return spread(snippets).mapInPandas(run, f"request_id bigint, {SCORE_DDL}, {IMPORTANCE if combined else ATTRIBUTIONS}")
+    return spread(snippets).mapInPandas(
+        run, f"request_id bigint, {SCORE_DDL}, {IMPORTANCE + ', code string' if combined else ATTRIBUTIONS}")
 
 
 def accepted_snippets(requests: DataFrame) -> DataFrame:
@@ -230,37 +233,28 @@ VULNERABLE_QUESTION = ("Which CWE weakness does this code most likely contain, a
 SAFE_QUESTION = "Why is this code likely safe from common CWE weaknesses? Key tokens: {tokens}."
 
 
-def build_questions(scores: DataFrame, tokens: DataFrame, top: int = 5) -> DataFrame:
-    """Per scored snippet: the question chosen by the verdict, naming its
-    most important tokens. The question is also the search query."""
-    w_tokens = (tokens.groupBy("request_id")
-                .agg(F.slice(F.array_sort(F.collect_set(
-                    F.struct((-F.col("importance")).alias("k"), "first_pos", "token"))), 1, top)
-                     .alias("top")))
-    joined = scores.filter(F.col("label").isNotNull()).join(w_tokens, "request_id", "left")
-    names = F.array_join(F.transform(F.coalesce(F.col("top"), F.array()), lambda t: t["token"]), ", ")
-    question = F.when(F.col("label") == "VULNERABLE",
-                      F.format_string(VULNERABLE_QUESTION.replace("{tokens}", "%s"), names)) \
-        .otherwise(F.format_string(SAFE_QUESTION.replace("{tokens}", "%s"), names))
-    return joined.select("request_id", "label", F.col("request_id").alias("query_id"),
-                         question.alias("query_text"))
-
-
-def build_prompts(questions: DataFrame, contexts: DataFrame, snippets: DataFrame) -> DataFrame:
-    """System and user messages per snippet: question, code and context."""
-    j = (questions.join(snippets, "request_id", "inner")
-         .join(contexts.select(F.col("query_id").alias("request_id"), "context"), "request_id", "left"))
-    user = F.concat(F.col("query_text"), F.lit("\n\nCode:\n```\n"), F.col("code"), F.lit("\n```\n\n"),
-                    F.coalesce(F.col("context"), F.lit("")))
+def question_about(label: Column, tokens: Column, top: int = 5) -> Column:
+    """The question chosen by a snippet's verdict, naming its most important
+    tokens; NULL without a verdict. It is also the search query."""
+    ranked = F.array_sort(F.transform(tokens, lambda t: F.struct(
+        (-t["importance"]).alias("k"), t["first_pos"].alias("first_pos"), t["token"].alias("token"))))
+    names = F.array_join(F.slice(ranked, 1, top)["token"], ", ")
+    return F.when(label == "VULNERABLE", F.format_string(VULNERABLE_QUESTION.replace("{tokens}", "%s"), names)).when(
+        label.isNotNull(), F.format_string(SAFE_QUESTION.replace("{tokens}", "%s"), names))
+
+
+def prompt(question: Column, code: Column, context: Column) -> Column:
+    """System and user messages about a snippet: question, code and context."""
+    user = F.concat(question, F.lit("\n\nCode:\n```\n"), code, F.lit("\n```\n\n"), context)
     messages = F.array(F.struct(F.lit("system").alias("role"), F.lit(SYSTEM_PROMPT).alias("content")),
                        F.struct(F.lit("user").alias("role"), user.alias("content")))
-    return j.select("request_id", "label", F.col("query_text").alias("question"), messages.alias("messages"))
+    return F.when(question.isNotNull(), messages)
 
 
 def generate_explanations(prompts: DataFrame, generator=None, max_tokens: int = 1024,
-                          temperature: float = 0.7) -> DataFrame:
+                          temperature: float = 0.7, kept: Sequence[str] = ()) -> DataFrame:
     """One answer per prompt from ``generator``; a failing prompt gets a
-    NULL answer and its error."""
+    NULL answer and its error. ``kept`` names further columns to return."""
     generator = generator or ExtractiveGenerator()
 
     def ask(convs: list) -> list:
@@ -282,84 +276,63 @@ def generate_explanations(prompts: DataFrame, generator=None, max_tokens: int =
                 # Some prompt of the batch fails; ask one by one to keep the others.
                 found = [ask_alone(conv) for conv in convs]
             answers, errors = zip(*found) if found else ((), ())
-            yield pd.DataFrame({"request_id": pdf["request_id"], "answer": answers, "error": errors})
+            yield pd.DataFrame({"request_id": pdf["request_id"], "answer": answers, "error": errors} | {name: pdf[name] for name in kept})
 
     ship_package(prompts.sparkSession)
-    return prompts.select("request_id", "messages").mapInPandas(
-        run, "request_id bigint, answer string, error string")
+    schema = StructType().add("request_id", "long").add("answer", "string").add("error", "string")
+    for name in kept:
+        schema.add(prompts.schema[name])
+    return prompts.select("request_id", "messages", *kept).mapInPandas(run, schema)
 
 
 class CodeAnalysis:
-    """The analysis job over accepted submissions. Stages are lazy
-    DataFrames; with ``materialize`` the model outputs (with the importance
-    of every token) and the search hits are written once to the shared checkpoint folder, so
-    the later branches (prompts, report) never run the model or the search
-    again."""
-
-    def __init__(self, snippets: DataFrame, silver: DataFrame, model=None, generator=None, k: int = 10,
-                 materialize: bool = False):
+    """The analysis job over accepted submissions. What the model made of a
+    snippet goes along with its question through the search, so each result
+    comes from one pass over the snippets that stores and joins nothing."""
+
+    def __init__(self, snippets: DataFrame, silver: DataFrame, model=None, generator=None, k: int = 10):
         self.snippets = snippets
         self.silver = silver
         self.model = model or StandInClassifier()
         self.generator = generator
         self.k = k
-        self.materialize = materialize
-
-    def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        return materialize(df, name) if self.materialize else df
 
     @cached_property
     def model_pass(self) -> DataFrame:
-        return self._keep(analyze_snippets(self.snippets, self.model, combined=True), "analysis-model")
-
-    @cached_property
-    def scores(self) -> DataFrame:
-        return self.model_pass.drop("tokens")
+        return analyze_snippets(self.snippets, self.model, combined=True)
 
     @cached_property
     def tokens(self) -> DataFrame:
         return self.model_pass.select("request_id", F.inline("tokens"))
 
     @cached_property
-    def important(self) -> DataFrame:
-        return importance_bands(self.tokens, "first_pos")
-
-    @cached_property
-    def questions(self) -> DataFrame:
-        return build_questions(self.scores, self.tokens)
-
-    @cached_property
-    def found(self) -> DataFrame:
-        """Related entries per question, with the context that they make."""
-        found = best_matches(self.questions.select("query_id", "query_text"), self.silver, COSINE, self.k, ["title", document()])
-        related = F.transform("hits", lambda hit: hit.withField("entry", hit["entry"].dropFields("document")))
-        return self._keep(found.select("query", related.alias("hits"), context_of(F.col("hits")).alias("context")), "analysis-related")
-
-    @cached_property
-    def related(self) -> DataFrame:
-        return listed(self.found)
+    def explained(self) -> DataFrame:
+        """The rows of the model pass with their question, related entries
+        (``hits``) and prompt (``messages``); a snippet that the model could not
+        score has neither."""
+        asked = self.model_pass.withColumn("question", question_about(F.col("label"), F.col("tokens")))
+        asked = asked.select(F.struct(*asked.columns).alias("query"), F.array_join(terms_of(F.col("question")), " ").alias("terms"))
+        found = best_entries(asked, indexed(self.silver, ["title", document()]), KEYS, COSINE, self.k)
+        return found.select("query.*", "hits", prompt(F.col("query.question"), F.col("query.code"), context_of(F.col("hits"))).alias("messages"))
 
     @cached_property
     def prompts(self) -> DataFrame:
-        return build_prompts(self.questions, self.found.select("query.query_id", "context"), self.snippets)
+        return self.explained.where("question is not null").select("request_id", "label", "question", "messages")
 
     def report(self) -> DataFrame:
-        tokens = (self.important.groupBy("request_id").agg(F.array_sort(F.collect_set(
-            F.struct("first_pos", "token", "importance", "band"))).alias("important_tokens")))
-        related = (self.related.groupBy("query_id").agg(F.array_sort(F.collect_list(
-            F.struct("rank", "source_id", "weakness_id", "title", "score"))).alias("related"))
-            .withColumnRenamed("query_id", "request_id"))
-        prompts = self.prompts.select("request_id", "question", "messages")
-        return (self.scores.join(tokens, "request_id", "left").join(related, "request_id", "left")
-                .join(prompts, "request_id", "left")
-                .select("request_id", "label", "prob_vulnerable", "confidence", "error",
-                        "important_tokens", "related", "question", "messages"))
+        tokens = F.array_sort(F.transform("tokens", lambda t: F.struct(
+            t["first_pos"].alias("first_pos"), t["token"].alias("token"), t["importance"].alias("importance"),
+            band_of(t["importance"]).alias("band"))))
+        related = F.transform("hits", lambda hit: F.struct(
+            hit["rank"].alias("rank"), *[hit["entry"][name].alias(name) for name in (*KEYS, "title")], hit["score"].alias("score")))
+        return self.explained.select("request_id", "label", "prob_vulnerable", "confidence", "error",
+                                     F.when(F.size("tokens") > 0, tokens).alias("important_tokens"),
+                                     F.when(F.size("hits") > 0, related).alias("related"), "question", "messages")
 
 
 def _analysis(spark: SparkSession, base_dir: str) -> CodeAnalysis:
     snippets = accepted_snippets(read_table(spark, base_dir, "intake_requests"))
-    silver = CatalogRun(read_table(spark, base_dir, "catalog_releases"), materialize=True).silver
-    return CodeAnalysis(snippets, silver, materialize=True)
+    return CodeAnalysis(snippets, CatalogRun(read_table(spark, base_dir, "catalog_releases"), materialize=True).silver)
 
 
 def score_snippets_query(spark, base_dir):

@@ -20,7 +20,7 @@ def analysis_stream(spark: SparkSession, source: str, schema: StructType, silver
     catalog = materialize(silver, "analysis-catalog")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        report = CodeAnalysis(accepted_snippets(batch), catalog, model=model, materialize=True).report()
+        report = CodeAnalysis(accepted_snippets(batch), catalog, model=model).report()
         write_batch(report, out_dir, batch_id)
 
     run_until_caught_up(stream, on_batch, checkpoint)
