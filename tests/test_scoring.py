@@ -208,3 +208,11 @@ def test_prompts_and_report_store_and_join_nothing(spark, snippets):
         assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
         assert found.count() == 3
     assert all("- Title: title 0" in r.messages[1].content and r.related[0].title == "title 0" for r in analysis.report().collect())
+
+
+def test_explanations_keep_further_columns(spark):
+    # Chat turns made up for the test.
+    prompts = spark.createDataFrame([(1, [("user", "u")], ["79", "9"]), (2, [("user", "v")], [])],
+                                    "request_id long, messages array<struct<role:string,content:string>>, context_ids array<string>")
+    found = S.generate_explanations(prompts, lambda convs, **_: [c[0]["content"] for c in convs], kept=["context_ids"])
+    assert sorted(tuple(r) for r in found.collect()) == [(1, "u", None, ["79", "9"]), (2, "v", None, [])]

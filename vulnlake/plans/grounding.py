@@ -34,11 +34,11 @@ def explanation_grounding(answers: DataFrame, context: DataFrame, bronze: DataFr
 def explanation_grounding_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Analyses and explains all accepted submissions, then checks the answers."""
     run = CatalogRun(read_table(spark, base_dir, "catalog_releases"), materialize=True)
-    bronze = materialize(run.bronze, "catalog-bronze")
+    run.bronze = materialize(run.bronze, "catalog-bronze")
     snippets = accepted_snippets(read_table(spark, base_dir, "intake_requests"))
     prompts = CodeAnalysis(snippets, run.silver).explained.where("question is not null").withColumn("context_ids", F.col("hits.entry.weakness_id"))
     found = materialize(generate_explanations(prompts, kept=["context_ids"]).drop("error"), "explanations")
     # Submissions that got no prompt have no explanation.
     answers = snippets.select("request_id").join(found.select("request_id", "answer"), "request_id", "left")
     context = found.select("request_id", F.explode("context_ids").alias("weakness_id"))
-    return explanation_grounding(answers, context, bronze, run.silver)
+    return explanation_grounding(answers, context, run.bronze, run.silver)
