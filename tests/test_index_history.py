@@ -95,3 +95,15 @@ def test_no_row_per_matching_pair(spark, search):
     found = search(requests, versions, postings)
     assert "Join [term" not in found._jdf.queryExecution().executedPlan().toString()
     assert found.select("query_id").distinct().count() == 20
+
+
+def test_entries_are_not_copied_for_requests_of_different_times(spark):
+    requests = spark.createDataFrame([(i, "2026-01-02", "cwe") for i in range(3)], "query_id long, asked_at string, query_text string")
+    changes = spark.createDataFrame([("s", "1", 1, 0, "2026-01-01", "2026-01-03", 1, False, "old"), ("s", "1", 2, 0, "2026-01-03", "9999-01-01", 2, False, "new")],
+                                    "source_id string, weakness_id string, release_id long, step long, since string, until string, commit_seq int, gone boolean, content string")
+    postings = spark.createDataFrame([("s", "1", release, 0, "cwe", 1) for release in (1, 2)],
+                                     "source_id string, weakness_id string, release_id long, step long, term string, tf int")
+    times = {name: F.col(name).cast("timestamp") for name in ("since", "until")}
+    found = outdated_answers(requests.withColumn("asked_at", F.col("asked_at").cast("timestamp")), changes.withColumns(times), postings)
+    assert "Union" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((*r[:4], str(r[4])) for r in found.collect()) == [(i, 1, 0, 1, "2026-01-03 00:00:00") for i in range(3)]
