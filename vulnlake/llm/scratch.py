@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vulnlake.session import scratch_path
+from vulnlake.session import free_shuffles, scratch_path
 
 
 BATCH_BYTES = 8 << 20
@@ -43,10 +43,7 @@ class Scratch:
         return kept
 
     def free_shuffles(self) -> None:
-        """Let executors delete the shuffle files of finished steps. Spark does
-        so once the driver's garbage collector finds that no plan needs them,
-        which on a driver with little to do can take very long."""
-        self.spark._jvm.System.gc()
+        free_shuffles(self.spark)
 
     def drop(self, *tables: DataFrame) -> None:
         jvm = self.spark._jvm
