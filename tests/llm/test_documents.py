@@ -174,3 +174,15 @@ def test_words_encoded_in_a_row_keep_their_own_ids():
     # A tokenizer that doesn't mark the ends of words.
     memo.ends[:] = False
     assert memo._encode_plain(words) == memo._encode_each(words)
+
+
+def test_texts_are_encoded_like_the_tokenizer_does():
+    memo = WordTokens(default_tokenizer())
+    # Texts made up for the test. A text's words come to Python once, however often they are repeated.
+    texts = [None, "", " ", "\n", "a\n\nb", "Ünï ñandú, ÉTÉ!", "ΑΣ ΟΔΟΣ", "İstanbul", "<|endoftext|> x", "한국어 韓国", "don't\tI'm", "ªº ß ǅ", "one two " * 999]
+    learned = []
+    learn = memo._learn
+    memo._learn = lambda words: (learned.extend(words), learn(words))
+    expected = [np.array(memo.tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert memo.encode(texts) == memo.encode(texts) == expected and memo.encode([]) == []
+    assert len(learned) == len(set(learned))

@@ -37,6 +37,7 @@ def stem_and_marks(word: str) -> tuple[str, str]:
 
 MEMO_WORDS = 1_500_000
 PLAIN_PARTS = 2000
+SLICE_BYTES = 4_000_000
 
 
 class WordTokens(dict):
@@ -56,7 +57,7 @@ class WordTokens(dict):
         self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def _encode_plain(self, parts: list[str]) -> list[bytes]:
-        """Ids of parts of ASCII letters only. They are encoded in a row, much faster
+        """Ids of parts of letters only. They are encoded in a row, much faster
         than one by one, where the ids tell at which of them a word ends."""
         row = np.array(self.tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids, "<u4")
         ends = ((np.flatnonzero(self.ends[row]) + 1) * ID_BYTES).tolist()
@@ -68,21 +69,36 @@ class WordTokens(dict):
     def _encode_each(self, parts: list[str]) -> list[bytes]:
         return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self) > self.limit:
-            self.clear()
-        new = {word: stem_and_marks(word) for word in set(chain.from_iterable(split)).difference(self)}
-        parts = set(chain.from_iterable(new.values())).difference(self)
-        plain = [part for part in parts if part.isascii() and part.isalpha()]
+    def _learn(self, words: list[str]) -> None:
+        new = [(word, *stem_and_marks(word)) for word in words]
+        parts = {part for _, stem, marks in new for part in (stem, marks)}.difference(self)
+        plain = [part for part in parts if part.isalpha() and part.islower()]
         for start in range(0, len(plain), PLAIN_PARTS):
             some = plain[start:start + PLAIN_PARTS]
             self.update(zip(some, self._encode_plain(some)))
         others = list(parts.difference(plain))
         self.update(zip(others, self._encode_each(others)))
-        for word, (stem, marks) in new.items():
+        for word, stem, marks in new:
             self[word] = self[stem] + self[marks]
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
+        """Ids of each text; null is empty. Arrow splits the texts and puts the ids
+        in a row, so Python sees each word of ``texts`` once."""
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self) > self.limit:
+            self.clear()
+        known = list(map(self.get, words))
+        new = [i for i, ids in enumerate(known) if ids is None]
+        self._learn([words[i] for i in new])
+        for i in new:
+            known[i] = self[words[i]]
+        ids = pa.array(known, pa.large_binary()).take(coded.indices)
+        ends = np.r_[0, np.cumsum(pc.binary_length(ids).to_numpy())][np.r_[0, np.cumsum(split.value_lengths().to_numpy())]].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        return [bytes(data[start:end]) for start, end in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -117,9 +133,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, memo_words: int
         memo = word_tokens(tokenizer, memo_words)
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
-            for part in slices(sizes, 2_000_000):
+            for part in slices(sizes, SLICE_BYTES):
                 rows = batch.slice(part.start, part.stop - part.start)
-                encoded = [ids + END for ids in memo.encode(rows["text"].to_pylist())]
+                encoded = [ids + END for ids in memo.encode(rows["text"])]
                 counts = np.array([-(-len(ids) // step) for ids in encoded])
                 owner = np.repeat(np.arange(len(encoded)), counts)
                 piece = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
